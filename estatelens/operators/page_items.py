@@ -160,7 +160,7 @@ def _first_int(text: Column) -> Column:
 
 
 def _first_number(text: Column) -> Column:
-    n = F.regexp_extract(text, r"([0-9]+(?:[.,][0-9]+)?)", F.lit(1))
+    n = F.regexp_extract(text, r"([0-9]+(?:[.,][0-9]+)?)", 1)
     return F.when(n != "", F.replace(n, F.lit(","), F.lit(".")).try_cast("double"))
 
 
