@@ -212,7 +212,7 @@ RO_MONTHS = [
     "ianuarie", "februarie", "martie", "aprilie", "mai", "iunie",
     "iulie", "august", "septembrie", "octombrie", "noiembrie", "decembrie",
 ]
-_DAY_MONTH_YEAR = r"(?U)([0-9]{1,2})\s+(\p{L}+)\s+([0-9]{4})"
+DAY_MONTH_YEAR = r"(?U)([0-9]{1,2})\s+(\p{L}+)\s+([0-9]{4})"
 
 
 def month_number(name: Column) -> Column:
@@ -223,10 +223,10 @@ def month_number(name: Column) -> Column:
 def extract_dates(fields: DataFrame) -> DataFrame:
     """Update date from the 'Actualizat la' text: day, Romanian month name, year."""
     text = first_text(F.col("update_text"))
-    found = F.coalesce(text.rlike(_DAY_MONTH_YEAR), F.lit(False))
-    day = F.when(found, F.regexp_extract(text, _DAY_MONTH_YEAR, 1).cast("int"))
-    month_name = F.when(found, F.lower(F.regexp_extract(text, _DAY_MONTH_YEAR, 2)))
-    year = F.when(found, F.regexp_extract(text, _DAY_MONTH_YEAR, 3).cast("int"))
+    found = F.coalesce(text.rlike(DAY_MONTH_YEAR), F.lit(False))
+    day = F.when(found, F.regexp_extract(text, DAY_MONTH_YEAR, 1).cast("int"))
+    month_name = F.when(found, F.lower(F.regexp_extract(text, DAY_MONTH_YEAR, 2)))
+    year = F.when(found, F.regexp_extract(text, DAY_MONTH_YEAR, 3).cast("int"))
     month = month_number(month_name)
     date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
     return fields.select(

@@ -173,8 +173,8 @@ def floor_number(text: Column) -> Column:
     )
 
 
-def extract_spec_table(fields: DataFrame) -> DataFrame:
-    """Specification map, then typed rooms, baths, areas, floors, year, upkeep and text attributes."""
+def spec_columns() -> dict[str, Column]:
+    """Typed rooms, baths, areas, floors, year, upkeep and text attributes from exact labels."""
     m = spec_map()
     floor_text = _spec(m, "floor")
     cols = {
@@ -189,8 +189,12 @@ def extract_spec_table(fields: DataFrame) -> DataFrame:
         "year_built": _first_int(_spec(m, "year_built")),
         "utilities_cost": F.regexp_replace(_spec(m, "utilities_cost"), "[^0-9]", "").try_cast("int"),
     }
-    text_cols = {c: _spec(m, c) for c in SPEC_TEXT}
-    return fields.select("seq", m.alias("spec"), *[v.alias(k) for k, v in {**cols, **text_cols}.items()])
+    return {**cols, **{c: _spec(m, c) for c in SPEC_TEXT}}
+
+
+def extract_spec_table(fields: DataFrame) -> DataFrame:
+    """Specification map, then typed rooms, baths, areas, floors, year, upkeep and text attributes."""
+    return fields.select("seq", spec_map().alias("spec"), *[v.alias(k) for k, v in spec_columns().items()])
 
 
 def _last_matching(labels: Column, values: Column, hints: list[str]) -> Column:
@@ -206,7 +210,7 @@ def _contains_any(text: Column, words: list[str]) -> Column:
     return cond
 
 
-def extract_labelled_features(fields: DataFrame) -> DataFrame:
+def labelled_columns() -> dict[str, Column]:
     """Feature values picked by substring-matched labels; a later match overwrites an earlier one.
 
     Plain feature items (no label) count as their own label, so ``Loc de
@@ -216,23 +220,26 @@ def extract_labelled_features(fields: DataFrame) -> DataFrame:
     labels = F.concat(F.col("feature_labels"), items)
     values = F.concat(F.col("feature_values"), items)
     out = {k: _last_matching(labels, values, hints) for k, hints in LABEL_HINTS.items()}
-    return fields.select(
-        "seq",
-        _first_number(out["square_meters"]).cast("int").alias("square_meters"),
-        _first_int(out["room_count"]).alias("room_count"),
-        floor_number(out["floor"]).alias("floor"),
-        _first_int(out["year_built"]).alias("year_built"),
-        _first_int(out["bathrooms"]).alias("bathrooms"),
-        _first_int(out["balcony_count"]).alias("balcony_count"),
-        F.coalesce(_first_int(out["parking_spaces"]), F.when(out["parking_spaces"].isNotNull(), F.lit(1))).alias(
-            "parking_spaces"
+    return {
+        "square_meters": _first_number(out["square_meters"]).cast("int"),
+        "room_count": _first_int(out["room_count"]),
+        "floor": floor_number(out["floor"]),
+        "year_built": _first_int(out["year_built"]),
+        "bathrooms": _first_int(out["bathrooms"]),
+        "balcony_count": _first_int(out["balcony_count"]),
+        "parking_spaces": F.coalesce(
+            _first_int(out["parking_spaces"]), F.when(out["parking_spaces"].isNotNull(), F.lit(1))
         ),
-        out["comfort_level"].alias("comfort_level"),
-        out["partitioning"].alias("partitioning"),
-    )
+        "comfort_level": out["comfort_level"],
+        "partitioning": out["partitioning"],
+    }
 
 
-def flag_amenities(fields: DataFrame) -> DataFrame:
+def extract_labelled_features(fields: DataFrame) -> DataFrame:
+    return fields.select("seq", *[v.alias(k) for k, v in labelled_columns().items()])
+
+
+def amenity_columns() -> dict[str, Column]:
     """Nine amenity flags from feature and description text; balcony count; parking spaces.
 
     Parking is the number stated on a parking item, else 1 if parking is
@@ -242,19 +249,21 @@ def flag_amenities(fields: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", F.array_join(items, " "), F.array_join(F.col("description"), " ")))
     balcony_item = F.try_element_at(F.filter(items, lambda x: F.lower(x).contains("balcoane")), F.lit(1))
     parking_item = F.try_element_at(F.filter(items, lambda x: F.lower(x).contains("parcare")), F.lit(1))
-    flags = [_contains_any(text, words).alias(name) for name, words in AMENITY_WORDS.items()]
-    return fields.select(
-        "seq",
-        *flags,
-        _first_int(balcony_item).alias("balcony_count"),
-        F.when(parking_item.isNotNull(), F.coalesce(_first_int(parking_item), F.lit(1)))
+    flags = {name: _contains_any(text, words) for name, words in AMENITY_WORDS.items()}
+    return {
+        **flags,
+        "balcony_count": _first_int(balcony_item),
+        "parking_spaces": F.when(parking_item.isNotNull(), F.coalesce(_first_int(parking_item), F.lit(1)))
         .when(text.contains("parcare"), F.lit(1))
-        .otherwise(F.lit(0))
-        .alias("parking_spaces"),
-    )
+        .otherwise(F.lit(0)),
+    }
 
 
-def extract_location(fields: DataFrame) -> DataFrame:
+def flag_amenities(fields: DataFrame) -> DataFrame:
+    return fields.select("seq", *[v.alias(k) for k, v in amenity_columns().items()])
+
+
+def location_columns() -> dict[str, Column]:
     """Address, city (own element, else the last breadcrumb), county (else city), state, area, postcode.
 
     Coordinates are kept only as a pair.
@@ -265,17 +274,20 @@ def extract_location(fields: DataFrame) -> DataFrame:
     lat = _first("map_lat").try_cast("double")
     lng = _first("map_lng").try_cast("double")
     pair = lat.isNotNull() & lng.isNotNull()
-    return fields.select(
-        "seq",
-        _nonempty(_first("address")).alias("address"),
-        city.alias("city"),
-        county.alias("county"),
-        county.alias("state"),
-        _nonempty(_first("neighborhood_text")).alias("neighborhood"),
-        _nonempty(_first("zip_text")).alias("zip_code"),
-        F.when(pair, lat).alias("latitude"),
-        F.when(pair, lng).alias("longitude"),
-    )
+    return {
+        "address": _nonempty(_first("address")),
+        "city": city,
+        "county": county,
+        "state": county,
+        "neighborhood": _nonempty(_first("neighborhood_text")),
+        "zip_code": _nonempty(_first("zip_text")),
+        "latitude": F.when(pair, lat),
+        "longitude": F.when(pair, lng),
+    }
+
+
+def extract_location(fields: DataFrame) -> DataFrame:
+    return fields.select("seq", *[v.alias(k) for k, v in location_columns().items()])
 
 
 def native_status_columns(pages: DataFrame) -> DataFrame:
@@ -288,10 +300,10 @@ def native_status_columns(pages: DataFrame) -> DataFrame:
     )
 
 
-def classify_status(fields: DataFrame) -> DataFrame:
+def status_columns() -> dict[str, Column]:
     """Whole cascade: response rules, content rules, record completeness, default active; plus a label.
 
-    ``fields`` carries the parsed arrays plus ``profile``, ``external_id``,
+    Reads the parsed arrays plus ``profile``, ``external_id``,
     ``response_status`` and ``phrase_status``.
     """
     selector_status = F.when(F.get(F.col("removed_marker"), 0).isNotNull(), F.lit(st.NON_ACTIVE)).when(
@@ -310,4 +322,8 @@ def classify_status(fields: DataFrame) -> DataFrame:
         .when(record.isNotNull(), "record")
         .otherwise("default")
     )
-    return fields.select("seq", status.alias("status"), stage.alias("stage"), st.status_label(status).alias("label"))
+    return {"status": status, "stage": stage, "label": st.status_label(status)}
+
+
+def classify_status(fields: DataFrame) -> DataFrame:
+    return fields.select("seq", *[v.alias(k) for k, v in status_columns().items()])

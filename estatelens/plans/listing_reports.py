@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import reports
+from estatelens.operators.listings import evolve_schema
 from estatelens.sources.tables import read_listing_store, read_table
 
 STORE_AS_OF = "2026-06-16 00:00:00"
@@ -193,3 +194,8 @@ def headline_metrics(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS
 
 def listings_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.listings_by_job(read_listing_store(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs"))
+
+
+def evolve_listing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing table with every tracking column present (missing ones added with defaults)."""
+    return evolve_schema(read_listing_store(spark, tables_dir))

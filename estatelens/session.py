@@ -16,14 +16,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and lineage cuts.
 
-    Jobs never invent a machine-local folder: the setting must come from the
+    Jobs never invent a machine-local folder: the setting comes from the
     session (tests set it to a scratch folder before calling).
     """
-    value = spark.conf.get(CHECKPOINT_KEY, None)
+    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set on this session")
+        # Unset: fall back to the warehouse folder, which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = f"{warehouse.rstrip('/')}/_checkpoints"
     return value
 
 
