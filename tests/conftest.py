@@ -11,10 +11,8 @@ from estatelens.session import local_session
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd (required, no default)."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
