@@ -51,6 +51,21 @@ PAGE_FIELDS: dict[str, FieldSpec] = {
 }
 
 
+# Rows per Arrow batch for the page parse: pages run to ~40 KB, so 512 rows keep a batch near 20 MB.
+PAGE_BATCH_ROWS = 512
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input arrives in fewer splits than cores.
+
+    A large table already has many splits and is left alone (no shuffle); a
+    small single-file table would otherwise parse on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def extract_fields(
     pages: DataFrame,
     fields: list[str] | None = None,
@@ -88,8 +103,11 @@ def extract_fields(
             arrays += [pa.array(out[f], type=pa.list_(pa.string())) for f in fields]
             yield pa.RecordBatch.from_arrays(arrays, names=["seq", *keep, *fields])
 
+    spark = pages.sparkSession
+    if int(spark.conf.get(_BATCH_KEY, "10000")) > PAGE_BATCH_ROWS:
+        spark.conf.set(_BATCH_KEY, str(PAGE_BATCH_ROWS))
     inputs = ["seq", "url", "html"] + [c for c in keep if c not in ("url", "html")]
-    return pages.select(*inputs).mapInArrow(run, schema)
+    return spread(pages.select(*inputs)).mapInArrow(run, schema)
 
 
 def first_text(arr: Column) -> Column:

@@ -173,9 +173,13 @@ def floor_number(text: Column) -> Column:
     )
 
 
-def spec_columns() -> dict[str, Column]:
-    """Typed rooms, baths, areas, floors, year, upkeep and text attributes from exact labels."""
-    m = spec_map()
+def spec_columns(m: Column | None = None) -> dict[str, Column]:
+    """Typed rooms, baths, areas, floors, year, upkeep and text attributes from exact labels.
+
+    ``m`` is the specification map; pass a column computed in an earlier
+    projection so it is built once per page.
+    """
+    m = spec_map() if m is None else m
     floor_text = _spec(m, "floor")
     cols = {
         "room_count": _first_int(_spec(m, "room_count")),
@@ -210,13 +214,13 @@ def _contains_any(text: Column, words: list[str]) -> Column:
     return cond
 
 
-def labelled_columns() -> dict[str, Column]:
+def labelled_columns(items: Column | None = None) -> dict[str, Column]:
     """Feature values picked by substring-matched labels; a later match overwrites an earlier one.
 
     Plain feature items (no label) count as their own label, so ``Loc de
     parcare 2`` or ``balcoane: 1`` give a number too.
     """
-    items = ex.clean_values(F.col("features"))
+    items = ex.clean_values(F.col("features")) if items is None else items
     labels = F.concat(F.col("feature_labels"), items)
     values = F.concat(F.col("feature_values"), items)
     out = {k: _last_matching(labels, values, hints) for k, hints in LABEL_HINTS.items()}
@@ -239,13 +243,13 @@ def extract_labelled_features(fields: DataFrame) -> DataFrame:
     return fields.select("seq", *[v.alias(k) for k, v in labelled_columns().items()])
 
 
-def amenity_columns() -> dict[str, Column]:
+def amenity_columns(items: Column | None = None) -> dict[str, Column]:
     """Nine amenity flags from feature and description text; balcony count; parking spaces.
 
     Parking is the number stated on a parking item, else 1 if parking is
     mentioned, else 0.
     """
-    items = ex.clean_values(F.col("features"))
+    items = ex.clean_values(F.col("features")) if items is None else items
     text = F.lower(F.concat_ws(" ", F.array_join(items, " "), F.array_join(F.col("description"), " ")))
     balcony_item = F.try_element_at(F.filter(items, lambda x: F.lower(x).contains("balcoane")), F.lit(1))
     parking_item = F.try_element_at(F.filter(items, lambda x: F.lower(x).contains("parcare")), F.lit(1))
@@ -292,12 +296,14 @@ def extract_location(fields: DataFrame) -> DataFrame:
 
 def native_status_columns(pages: DataFrame) -> DataFrame:
     """Status rules that read the raw page, evaluated before parsing so the HTML need not travel further."""
-    return pages.withColumns(
+    # Lower-case the page once in its own projection; the phrase rules read it many times.
+    lowered = pages.withColumn("_lower_html", F.lower(F.col("html")))
+    return lowered.withColumns(
         {
             "response_status": st.status_from_response(),
-            "phrase_status": st.status_from_content("classic"),
+            "phrase_status": st.status_from_content("classic", lowered=F.col("_lower_html")),
         }
-    )
+    ).drop("_lower_html")
 
 
 def status_columns() -> dict[str, Column]:

@@ -41,7 +41,7 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
     removed listing is seen even when its page is not a 200).  Only ``seq``,
     ``url`` and the natively derived columns travel with the parsed fields.
     """
-    profiled = with_profile(pages, jobs)
+    profiled = with_profile(ex.spread(pages), jobs)
     ld = F.try_parse_json(ex.json_ld_text(F.col("html")))
     gate = F.coalesce(
         F.when(F.col("profile") == "sitemap", st.gate_reason("sitemap"))
@@ -65,14 +65,16 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
         "url", "request_url", "http_status", "fetched_at", "job_id", "profile", "gate_reason", "external_id",
         "response_status", "phrase_status", "ld_description", "ld_price", "ld_currency", "embedded", "type_hint",
     ]
-    fields = ex.extract_fields(native, PAGE_SIGHTING_FIELDS, keep=keep)
+    parsed = ex.extract_fields(native, PAGE_SIGHTING_FIELDS, keep=keep)
+    # Build the shared intermediate values once per page in their own projection.
+    fields = parsed.withColumns({"_spec": items.spec_map(), "_items": ex.clean_values(F.col("features"))})
 
     price = items.resolve_price(F.col("ld_price"), F.col("ld_currency"), F.col("embedded"), F.col("profile"))
     dates_text = F.get(F.col("dates_text"), 0)
     parts: dict[str, Column] = {
-        **items.spec_columns(),
-        **{f"_l_{k}": v for k, v in items.labelled_columns().items()},
-        **items.amenity_columns(),
+        **items.spec_columns(F.col("_spec")),
+        **{f"_l_{k}": v for k, v in items.labelled_columns(F.col("_items")).items()},
+        **items.amenity_columns(F.col("_items")),
         **items.location_columns(),
         "_status": items.status_columns()["status"],
         "_amount": price["amount"],

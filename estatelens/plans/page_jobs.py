@@ -93,7 +93,8 @@ FROM s
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "captured_pages")
+    """Captured pages, spread over all cores when the files give fewer splits than cores."""
+    return ex.spread(read_table(spark, tables_dir, "captured_pages"))
 
 
 def _fields(spark: SparkSession, tables_dir: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
