@@ -139,60 +139,74 @@ def price_decreases(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS_
 
 
 def recent_price_drops(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS_OF) -> DataFrame:
+    """All active listings whose last change fell strictly below ``below`` percent in the last ``days``."""
     return reports.recent_price_drops(read_listing_store(spark, tables_dir), as_of)
 
 
 def price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings with the drop alert set, latest change first."""
     return reports.price_alerts(read_listing_store(spark, tables_dir))
 
 
 def recent_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest listings with their RON-equivalent price."""
     return reports.recent_listings(read_listing_store(spark, tables_dir))
 
 
 def frequent_repricers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose price changed more than ``min_changes`` times, most changes first."""
     return reports.frequent_repricers(read_listing_store(spark, tables_dir))
 
 
 def price_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored prices of each listing with its decoded price history."""
     return reports.price_profiles(read_listing_store(spark, tables_dir))
 
 
 def price_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price summary of each listing with a trend label from its last change percent."""
     return reports.price_trends(read_listing_store(spark, tables_dir))
 
 
 def explode_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per object entry of each stored history: position, date text, RON and EUR."""
     return reports.explode_price_history(read_listing_store(spark, tables_dir))
 
 
 def price_stats_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and type, over active listings with a recorded change: drops, rises, mean, min, max percent."""
     return reports.price_stats_by_city(read_listing_store(spark, tables_dir))
 
 
 def inventory_counts(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS_OF) -> DataFrame:
+    """Total listings and those created within the last 24 hours and 7 days (one pass)."""
     return reports.inventory_counts(read_listing_store(spark, tables_dir), as_of)
 
 
 def daily_new_listings(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS_OF) -> DataFrame:
+    """Listings created per UTC day after ``as_of - days``, newest day first."""
     return reports.daily_new_listings(read_listing_store(spark, tables_dir), as_of)
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities by listing count; the null city is one group shown as ``Unknown``."""
     return reports.top_cities(read_listing_store(spark, tables_dir))
 
 
 def distinct_tracked(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS_OF) -> DataFrame:
+    """Distinct portal ids among listings created after ``as_of - months``."""
     return reports.distinct_tracked(read_listing_store(spark, tables_dir), as_of)
 
 
 def headline_metrics(spark: SparkSession, tables_dir: str, as_of: str = STORE_AS_OF) -> DataFrame:
+    """One dashboard row: total, new in the last day, flagship report size, hours since the last run."""
     return reports.headline_metrics(
         read_listing_store(spark, tables_dir), read_table(spark, tables_dir, "task_runs"), as_of
     )
 
 
 def listings_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored listing with the crawl run that last touched it (null when no run matches)."""
     return reports.listings_by_job(read_listing_store(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs"))
 
 

@@ -107,46 +107,57 @@ def scan_pages(spark: SparkSession, tables_dir: str, url: str | None = None) ->
 
 
 def gate_pages(spark: SparkSession, tables_dir: str, profile: str = "sitemap") -> DataFrame:
+    """The first reason each page cannot be parsed (bad status, challenge, too short), or null."""
     return st.gate_pages(_pages(spark, tables_dir), profile)
 
 
 def page_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, which structural and price markers (title, body, site name, price texts, snapshot) its HTML carries."""
     return st.page_signals(_pages(spark, tables_dir))
 
 
 def status_from_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps 1-3: HTTP code, redirect chain, challenge text; null when none applies."""
     return _pages(spark, tables_dir).select("seq", st.status_from_response().alias("status"))
 
 
 def extract_json_ld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, description, offer price and currency, and address of the first JSON-LD object."""
     return ex.extract_json_ld(_pages(spark, tables_dir))
 
 
 def extract_embedded_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and currency carried in page scripts: the data layer first, then the snapshot attribute."""
     return ex.extract_embedded_price(_pages(spark, tables_dir))
 
 
 def extract_url_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portal id, fingerprint, deal type and slug city from each page's final URL."""
     return ex.extract_url_attributes(_pages(spark, tables_dir))
 
 
 def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount and currency of each page's first price element."""
     return ex.parse_prices(_fields(spark, tables_dir, ["price_text"]))
 
 
 def extract_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update date from the 'Actualizat la' text: day, Romanian month name, year."""
     return ex.extract_dates(_fields(spark, tables_dir, ["update_text"]))
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listing link of each page: position in the page and the absolute URL."""
     return ex.extract_links(_fields(spark, tables_dir, ["links"]))
 
 
 def extract_media_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gallery photo count and trimmed agency name of each page."""
     return ex.extract_media_agency(_fields(spark, tables_dir, ["photos", "agency"]))
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature texts of each page trimmed of (Unicode) whitespace, empties dropped."""
     return ex.clean_text_fields(_fields(spark, tables_dir, ["features"]))
 
 
@@ -156,6 +167,7 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse each page once and return ``seq``, the ``keep`` columns and one text array per field."""
     pages = _pages(spark, tables_dir).withColumns(
         {
             "external_id": last_path_segment(F.col("url")),
@@ -198,19 +210,23 @@ def resolve_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_spec_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Specification map, then typed rooms, baths, areas, floors, year, upkeep and text attributes."""
     fields = _fields(spark, tables_dir, ["feature_labels", "feature_values", "spec_terms", "spec_values"])
     return items.extract_spec_table(fields)
 
 
 def extract_labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature values picked by substring-matched labels, typed per field."""
     return items.extract_labelled_features(_fields(spark, tables_dir, ["features", "feature_labels", "feature_values"]))
 
 
 def flag_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine amenity flags, balcony count and parking spaces from feature and description text."""
     return items.flag_amenities(_fields(spark, tables_dir, ["features", "description"]))
 
 
 def extract_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address, city, county, state, area and postcode of each page, with breadcrumb fallbacks."""
     fields = _fields(
         spark, tables_dir,
         ["address", "city_text", "county_text", "neighborhood_text", "zip_text", "breadcrumb", "map_lat", "map_lng"],
@@ -226,6 +242,7 @@ def status_from_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing status of every page by the whole cascade: response, content, completeness, default."""
     return _classified(spark, tables_dir)
 
 

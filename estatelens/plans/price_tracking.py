@@ -100,12 +100,15 @@ def track_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sighting where a listing's RON or EUR price takes a new non-null value."""
     return tracking.price_change_log(read_sightings(spark, tables_dir))
 
 
 def field_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per changing sighting, a map of field to ``{old, new}`` (as text) and the change count."""
     return tracking.field_change_log(read_sightings(spark, tables_dir))
 
 
 def price_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each sighting's RON price against the previous sighting of its listing."""
     return tracking.price_deltas(read_sightings(spark, tables_dir))

@@ -158,14 +158,17 @@ LIMIT 100
 
 
 def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the first missing required field of each sighting; empty strings pass."""
     return validate.validate_required(_one_per_seq(spark, tables_dir))
 
 
 def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default type, deal, status and country when null or empty; other values are kept."""
     return validate.apply_defaults(_one_per_seq(spark, tables_dir))
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The constraints each sighting breaks, in a fixed order; empty when none."""
     return validate.check_constraints(_one_per_seq(spark, tables_dir))
 
 
@@ -177,58 +180,72 @@ def validate_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comfort level to an integer and thermal insulation to a flag."""
     return normalize.coerce_columns(_one_per_seq(spark, tables_dir))
 
 
 def convert_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the missing currency at ``rate``; report price in RON equivalent at ``report_rate``."""
     return normalize.convert_currency(_one_per_seq(spark, tables_dir))
 
 
 def estimate_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bedroom estimate from the room count, by the classic rule and the studio-aware rule."""
     return normalize.estimate_bedrooms(_one_per_seq(spark, tables_dir))
 
 
 def add_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default numeric-suffix listing key, equal for every spider's rows of one listing."""
     return normalize.add_fingerprint(_one_per_seq(spark, tables_dir))
 
 
 def classify_deal_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale or rent of each sighting, read from the words of its listing URL."""
     return normalize.classify_deal_types(_one_per_seq(spark, tables_dir))
 
 
 def standardize_property_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free-text property type of each sighting mapped to one of the standard classes."""
     return normalize.standardize_property_types(_one_per_seq(spark, tables_dir))
 
 
 def filter_age_price(spark: SparkSession, tables_dir: str, as_of: str = CRAWL_AS_OF) -> DataFrame:
+    """Drop sightings listed before ``as_of`` minus the age limit or priced outside the range."""
     return validate.filter_age_price(_one_per_seq(spark, tables_dir), as_of).select("seq")
 
 
 def split_new_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct non-null sighted fingerprint, flagged ``known`` when the store has it."""
     return keys.split_new_known(read_sightings(spark, tables_dir), read_listing_store(spark, tables_dir))
 
 
 def reconcile_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portal listings that carry two or more distinct fingerprints, with their sighting count."""
     return keys.reconcile_fingerprints(read_sightings(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile RON asking price per city and deal type."""
     return market.approx_price_quantiles(read_sightings(spark, tables_dir))
 
 
 def approx_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null fingerprints per city (null city is a group)."""
     return market.approx_distinct_listings(read_sightings(spark, tables_dir))
 
 
 def count_price_decreases(spark: SparkSession, tables_dir: str, as_of: str = CRAWL_AS_OF) -> DataFrame:
+    """Steps within the window where a listing's RON-equivalent price fell (a null is not skipped)."""
     return windows.count_price_decreases(read_sightings(spark, tables_dir), as_of)
 
 
 def top_step_drops(spark: SparkSession, tables_dir: str, as_of: str = CRAWL_AS_OF) -> DataFrame:
+    """Per URL with a falling RON step: highest earlier price against lowest later price; top k by percent."""
     return windows.top_step_drops(read_sightings(spark, tables_dir), as_of)
 
 
 def first_vs_latest_drops(spark: SparkSession, tables_dir: str, as_of: str = CRAWL_AS_OF) -> DataFrame:
+    """Per id, the latest sighting against the earliest strictly older one; falls only, top k by amount."""
     return windows.first_vs_latest_drops(read_sightings(spark, tables_dir), as_of)
 
 

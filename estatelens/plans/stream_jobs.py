@@ -61,20 +61,24 @@ def _source(tables_dir: str, name: str) -> str:
 
 
 def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the sightings as a stream and return every price-drop alert event so far."""
     source = _source(tables_dir, "sightings")
     return jobs.stream_price_alerts(spark, source, store.state_dir(spark, "stream_price_alerts", source))
 
 
 def stream_new_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the sightings as a stream and return new-listing counts per UTC day and per 7-day window."""
     source = _source(tables_dir, "sightings")
     return jobs.stream_new_listing_counts(spark, source, store.state_dir(spark, "stream_new_listing_counts", source))
 
 
 def stream_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the request log as a stream and return running request, response and latency totals per run."""
     source = _source(tables_dir, "fetch_log")
     return jobs.stream_run_metrics(spark, source, store.state_dir(spark, "stream_run_metrics", source))
 
 
 def stream_upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the sightings as a stream, keeping the price-tracking snapshot current; return the newest one."""
     source = _source(tables_dir, "sightings")
     return jobs.stream_upsert_listings(spark, source, store.state_dir(spark, "stream_upsert_listings", source))
