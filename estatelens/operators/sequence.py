@@ -10,6 +10,14 @@ and runs the window per ``(key, chunk)``.  A small per-chunk summary (the last
 value of each chunk) is carried forward across chunks with a second window over
 the summaries only, then joined back.  The result equals the plain window over
 the whole key, but no task ever holds more than one key-chunk of rows.
+
+A key can also be dense in time (many rows within one day).  Before the
+exchange, rows are counted per ``(key, day)`` with a map-side partial
+aggregate; a day holding more than ``max_chunk_rows`` rows is cut into equal
+time slices, enough that each slice holds about ``max_chunk_rows`` rows.  The
+list of such hot days is small by construction (at most rows / max_chunk_rows
+entries); it is broadcast only after its size is checked, and joined by a
+shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -18,9 +26,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DAY_SECONDS = 86_400
 CHUNK = "_chunk"
+# Rows per (key, chunk) above which a chunk is cut into time slices.
+MAX_CHUNK_ROWS = 1_000_000
+# Hot chunks broadcast to the row scan at most; a longer list is joined by a shuffle.
+BROADCAST_HOT_LIMIT = 200_000
+# Chunk ids are ``period * SLICES + slice``; a hot period is cut into at most this many slices.
+SLICES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -39,6 +54,48 @@ def chunk_of(ts_col: str, chunk_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
 
 
+def group_columns(df: DataFrame, keys: list[str]) -> tuple[list[Column], list[str]]:
+    """Non-null stand-ins for ``keys``: the value with nulls filled, and a null flag.
+
+    Grouping on them equals grouping on ``keys`` with null as one group, while
+    joins on them stay plain equi-joins that keep the rows' partitioning.
+    """
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        filler = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        cols += [F.coalesce(F.col(k), filler).alias(f"_key{i}"), F.col(k).isNull().alias(f"_key{i}_null")]
+        names += [f"_key{i}", f"_key{i}_null"]
+    return cols, names
+
+
+def with_chunks(
+    df: DataFrame, keys: list[str], ts_col: str, chunk_seconds: int, max_chunk_rows: int = MAX_CHUNK_ROWS
+) -> DataFrame:
+    """Add ``CHUNK``: ``period * SLICES + slice``, ordered like ``ts_col`` within each key.
+
+    ``keys`` must be non-null columns (see :func:`group_columns`).
+    ``period`` is the ``chunk_seconds`` period of the row; ``slice`` is 0 unless
+    the key holds more than ``max_chunk_rows`` rows in that period, in which case
+    the period is cut into equal time slices.
+    """
+    period = "_period"
+    rows = df.withColumn(period, chunk_of(ts_col, chunk_seconds))
+    counts = rows.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("_n"))
+    slices = F.least(F.ceil(F.col("_n") / F.lit(max_chunk_rows)), F.lit(SLICES)).cast("bigint")
+    hot = counts.filter(F.col("_n") > F.lit(max_chunk_rows)).select(*keys, period, slices.alias("_slices"))
+    found = hot.limit(BROADCAST_HOT_LIMIT + 1).collect()
+    if not found:
+        return rows.withColumn(CHUNK, F.col(period) * F.lit(SLICES)).drop(period)
+    if len(found) <= BROADCAST_HOT_LIMIT:
+        hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    joined = rows.join(hot, [*keys, period], "left")
+    span = chunk_seconds * 1_000_000
+    offset = F.unix_micros(F.col(ts_col)) - F.col(period) * F.lit(span)
+    slice_ = F.coalesce(F.floor(offset * F.col("_slices") / F.lit(span)).cast("bigint"), F.lit(0).cast("bigint"))
+    return joined.withColumn(CHUNK, F.col(period) * F.lit(SLICES) + slice_).drop(period, "_slices")
+
+
 def drop_copies(df: DataFrame, unique: str = "seq") -> DataFrame:
     """Rows equal in ``unique`` are copies of one event; keep one."""
     return df.dropDuplicates([unique])
@@ -53,20 +110,23 @@ def with_prior(
     chunk_seconds: int = DAY_SECONDS,
     dedupe: bool = True,
     first_flag: str | None = None,
+    max_chunk_rows: int = MAX_CHUNK_ROWS,
 ) -> DataFrame:
     """Add one column per entry of ``priors`` holding the value from earlier rows.
 
     Rows are ordered per key by ``(ts_col, tie_col)``.  With ``dedupe`` the copies
     of one row (same key and ``tie_col``) are dropped inside the same exchange.
     ``first_flag`` names an optional boolean column: true on each key's first row.
+    ``max_chunk_rows`` bounds the rows of one key in one window partition.
     """
-    part = [*keys, CHUNK]
-    rows = df.withColumn(CHUNK, chunk_of(ts_col, chunk_seconds))
-    # One exchange on (key, chunk) serves the de-duplication, the window and the
-    # chunk summary; the hot key is spread over its chunks.
-    rows = rows.repartition(*part)
+    key_cols, group = group_columns(df, keys)
+    part = [*group, CHUNK]
+    chunked = with_chunks(df.select("*", *key_cols), group, ts_col, chunk_seconds, max_chunk_rows)
+    # One exchange on (key, chunk) serves the de-duplication and the window; the
+    # hot key is spread over its chunks.
+    rows = chunked.repartition(*part)
     if dedupe:
-        rows = rows.dropDuplicates([*part, tie_col])
+        rows = rows.dropDuplicates([*part, *keys, tie_col])
 
     order = F.struct(F.col(ts_col), F.col(tie_col))
     w = Window.partitionBy(*part).orderBy(ts_col, tie_col)
@@ -80,9 +140,11 @@ def with_prior(
             )
         else:
             summary_aggs.append(F.max_by(F.struct(F.col(p.source).alias("v")), order).alias(f"_last_{name}"))
-    summary = rows.groupBy(*part).agg(*summary_aggs)
+    # The chunk summary aggregates straight from the scan, partially before its
+    # exchange; copies of a row carry equal values, so they need no dedupe here.
+    summary = chunked.groupBy(*part).agg(*summary_aggs)
 
-    ws = Window.partitionBy(*keys).orderBy(CHUNK)
+    ws = Window.partitionBy(*group).orderBy(CHUNK)
     ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.lag(F.lit(True)).over(ws).alias("_earlier_chunk")]
     for name, p in priors.items():

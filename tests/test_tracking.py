@@ -12,6 +12,7 @@ from estatelens import schemas
 from estatelens.operators import tracking
 from estatelens.operators.listings import upsert_listings
 from estatelens.operators.reports import trend_label
+from estatelens.operators.sequence import Prior, with_prior
 
 T0 = datetime(2026, 6, 1)
 ROW_FIELDS = ["fingerprint", "observed_at", "seq", "price_ron", "price_eur", "job_id"]
@@ -196,3 +197,39 @@ def test_upsert_in_batches_equals_one_merge(spark):
     assert merged["a"]["city"] == "Iasi" and merged["a"]["title"] == "A"
     assert merged["b"]["id"] is None and merged["b"]["currency"] == "RON"
     assert merged["b"]["updated_at"] == T0 + timedelta(days=1)
+
+
+def prior_model(rows):
+    """Per row (by seq): the last non-null earlier RON price and the previous row's EUR price."""
+    out = {}
+    by_key = {}
+    for r in {r[2]: r for r in rows}.values():
+        by_key.setdefault(r[0], []).append(r)
+    for seen in by_key.values():
+        seen.sort(key=lambda r: (r[1], r[2]))
+        last_ron, prev_eur = None, None
+        for i, (_, _, seq, ron, eur) in enumerate(seen):
+            out[seq] = (last_ron, prev_eur if i else None, i == 0)
+            if ron is not None:
+                last_ron = ron
+            prev_eur = eur
+    return out
+
+
+@pytest.mark.parametrize("max_chunk_rows", [1, 3, 1_000_000])
+def test_with_prior_splits_hot_days_without_changing_results(spark, max_chunk_rows):
+    rows = random_rows(11)
+    # A burst: the hot key seen many times within one minute, and a null key.
+    rows += [("hot", T0 + timedelta(days=3, seconds=s), 5000 + s, float(900 + s), None) for s in range(50)]
+    rows += [(None, T0 + timedelta(hours=h), 6000 + h, 10.0 * h, None) for h in range(5)]
+    got = with_prior(
+        sightings_frame(spark, rows),
+        ["fingerprint"],
+        {"old_ron": Prior("price_ron"), "prev_eur": Prior("price_eur", skip_nulls=False)},
+        first_flag="first",
+        max_chunk_rows=max_chunk_rows,
+    ).collect()
+    want = prior_model(rows)
+    assert len(got) == len(want)
+    for r in got:
+        assert (r["old_ron"], r["prev_eur"], r["first"]) == want[r["seq"]], r["seq"]
