@@ -16,6 +16,7 @@ from estatelens.operators import extract as ex
 from estatelens.operators import listings as lst
 from estatelens.operators import normalize as norm
 from estatelens.operators import page_items as items
+from estatelens.operators import pipeline
 from estatelens.operators import runs, tracking, validate
 from estatelens.operators import status as st
 from estatelens.operators.discover import url_external_id
@@ -89,9 +90,9 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
         "property_type": norm.property_class(F.nullif(F.col("type_hint"), F.lit(""))),
         "deal_type": ex.url_deal_type(F.col("url")),
         "listing_date": ex.parse_numeric_date(F.regexp_extract(dates_text, r"Publicat:\s*([0-9.]+)", 1)),
-        "available_date": F.when(F.lower(dates_text).contains("disponibil: imediat"), F.to_date("fetched_at")).otherwise(
-            ex.parse_numeric_date(F.regexp_extract(dates_text, r"Disponibil:\s*([0-9.]+)", 1))
-        ),
+        "available_date": F.when(
+            F.lower(dates_text).contains("disponibil: imediat"), F.to_date("fetched_at")
+        ).otherwise(ex.parse_numeric_date(F.regexp_extract(dates_text, r"Disponibil:\s*([0-9.]+)", 1))),
         "photo_count": F.nullif(F.size("photos"), F.lit(0)).cast("int"),
         "agency": F.nullif(strip_unicode(F.get(F.col("agency"), 0)), F.lit("")),
         "observed_at": F.col("fetched_at"),
@@ -156,7 +157,13 @@ def _sighting_column(name: str, data_type) -> Column:
 
 def pages_to_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sightings extracted from every captured page, with validation results."""
-    return sightings_from_pages(read_table(spark, tables_dir, "captured_pages"), read_table(spark, tables_dir, "scrape_jobs"))
+    pages = read_table(spark, tables_dir, "captured_pages")
+    return sightings_from_pages(pages, read_table(spark, tables_dir, "scrape_jobs"))
+
+
+def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, how captured pages fare through the ingest stages: gated, rejected, quarantined, accepted."""
+    return pipeline.funnel(pages_to_sightings(spark, tables_dir))
 
 
 def refresh(listings: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -224,7 +231,11 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
     work = store.state_dir(spark, "crawl_run_ingest", tables_dir)
     run_jobs = jobs.filter(F.col("job_id") == job_id)
     pages = read_table(spark, tables_dir, "captured_pages").filter(F.col("job_id") == job_id)
-    validated = sightings_from_pages(pages, jobs)
+    # The page parse runs once: its output is written, and every later step
+    # (observations, quarantine, ledger) reads the written rows.
+    validated_dir = f"{work}/validated/job_id={job_id}"
+    sightings_from_pages(pages, jobs).write.mode("overwrite").parquet(validated_dir)
+    validated = spark.read.parquet(validated_dir)
     accepted, quarantined = validate.split_validated(validated)
     accepted.select(*schemas.SIGHTINGS.fieldNames()).write.mode("overwrite").parquet(
         f"{work}/observations/job_id={job_id}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import reports
 from estatelens.operators.listings import evolve_schema
+from estatelens.sources.export import export_records
 from estatelens.sources.tables import read_listing_store, read_table
 
 STORE_AS_OF = "2026-06-16 00:00:00"
@@ -213,3 +214,8 @@ def listings_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evolve_listing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing table with every tracking column present (missing ones added with defaults)."""
     return evolve_schema(read_listing_store(spark, tables_dir))
+
+
+def export_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing table as export records: text columns except id, run id and the two timestamps."""
+    return export_records(read_listing_store(spark, tables_dir))
