@@ -75,7 +75,8 @@ def extract_fields(
     """Parse each page once and return ``seq``, the ``keep`` columns and one text array per field.
 
     Columns derived natively from the raw HTML should be computed before this
-    step and listed in ``keep``, so the HTML itself is dropped here.
+    step and listed in ``keep``, so the HTML itself is dropped here.  Pass
+    pages through :func:`spread` at the scan so the parse uses every core.
     """
     specs = specs or PAGE_FIELDS
     fields = fields or list(specs)
@@ -107,7 +108,7 @@ def extract_fields(
     if int(spark.conf.get(_BATCH_KEY, "10000")) > PAGE_BATCH_ROWS:
         spark.conf.set(_BATCH_KEY, str(PAGE_BATCH_ROWS))
     inputs = ["seq", "url", "html"] + [c for c in keep if c not in ("url", "html")]
-    return spread(pages.select(*inputs)).mapInArrow(run, schema)
+    return pages.select(*inputs).mapInArrow(run, schema)
 
 
 def first_text(arr: Column) -> Column:

@@ -99,11 +99,7 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
     }
     # One projection over the parsed pages: no joins, no second parse.
     staged = fields.select("seq", "job_id", *[v.alias(f"_p_{k}") for k, v in parts.items()], "gate_reason", "profile")
-    typed = staged.select(
-        *[_sighting_column(f.name, f.dataType) for f in schemas.SIGHTINGS.fields],
-        "gate_reason",
-        "profile",
-    )
+    typed = staged.select(*_sighting_columns(), "gate_reason", "profile")
     return validate.validate_sightings(typed)
 
 
@@ -118,8 +114,8 @@ def _update_date() -> Column:
     return F.when(found, F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"))
 
 
-def _sighting_column(name: str, data_type) -> Column:
-    """One sightings column from the staged page parts (spec table first, then labelled features)."""
+def _sighting_columns() -> list[Column]:
+    """Every sightings column from the staged page parts (spec table first, then labelled features)."""
 
     def p(column: str) -> Column:
         return F.col(f"_p_{column}")
@@ -146,13 +142,16 @@ def _sighting_column(name: str, data_type) -> Column:
         "orientation", "energy_certificate", "heating_type", "furnished",
         *items.AMENITY_WORDS,
     }
-    if name in derived:
-        expr = derived[name]
-    elif name in staged:
-        expr = p(name)
-    else:
-        expr = F.lit(None)
-    return expr.cast(data_type).alias(name)
+    out = []
+    for field in schemas.SIGHTINGS.fields:
+        if field.name in derived:
+            expr = derived[field.name]
+        elif field.name in staged:
+            expr = p(field.name)
+        else:
+            expr = F.lit(None)
+        out.append(expr.cast(field.dataType).alias(field.name))
+    return out
 
 
 def pages_to_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
