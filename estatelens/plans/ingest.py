@@ -68,7 +68,14 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
     ]
     parsed = ex.extract_fields(native, PAGE_SIGHTING_FIELDS, keep=keep)
     # Build the shared intermediate values once per page in their own projection.
-    fields = parsed.withColumns({"_spec": items.spec_map(), "_items": ex.clean_values(F.col("features"))})
+    fields = parsed.withColumns(
+        {
+            "_spec": items.spec_map(),
+            "_items": ex.clean_values(F.col("features")),
+            "_type_hint": F.nullif(F.col("type_hint"), F.lit("")),
+            "_type_text": norm.type_text(F.nullif(F.col("type_hint"), F.lit(""))),
+        }
+    )
 
     price = items.resolve_price(F.col("ld_price"), F.col("ld_currency"), F.col("embedded"), F.col("profile"))
     dates_text = F.get(F.col("dates_text"), 0)
@@ -87,7 +94,7 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
         "fingerprint": norm.numeric_suffix_key(F.lit(source), F.col("external_id")),
         "title": items.page_title(F.col("external_id")),
         "description": items.page_description(F.col("ld_description")),
-        "property_type": norm.property_class(F.nullif(F.col("type_hint"), F.lit(""))),
+        "property_type": norm.class_of_type_text(F.col("_type_text"), F.col("_type_hint")),
         "deal_type": ex.url_deal_type(F.col("url")),
         "listing_date": ex.parse_numeric_date(F.regexp_extract(dates_text, r"Publicat:\s*([0-9.]+)", 1)),
         "available_date": F.when(

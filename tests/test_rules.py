@@ -129,3 +129,14 @@ def test_price_band_edges(spark):
     )
     got = {r["band"]: r["listings"] for r in price_bands(df).collect()}
     assert got == {"0-1000": 1, "1000-2000": 1, "2000-3000": 0, "3000-5000": 0, "5000+": 1}
+
+
+def test_standardize_in_two_projections_equals_single_expression(spark, sf_dir, odd_dir):
+    from estatelens.sources.tables import read_sightings
+
+    for folder in [sf_dir, odd_dir]:
+        sightings = read_sightings(spark, folder)
+        staged = {r["seq"]: r["property_class"] for r in norm.standardize_property_types(sightings).collect()}
+        single_expr = sightings.select("seq", norm.property_class(F.col("property_type")).alias("c"))
+        single = {r["seq"]: r["c"] for r in single_expr.collect()}
+        assert staged == single
