@@ -11,11 +11,14 @@ value of each chunk) is carried forward across chunks with a second window over
 the summaries only, then joined back.  The result equals the plain window over
 the whole key, but no task ever holds more than one key-chunk of rows.
 
-A key can also be dense in time (many rows within one day).  Before the
-exchange, rows are counted per ``(key, day)`` with a map-side partial
-aggregate; a day holding more than ``max_chunk_rows`` rows is cut into equal
-time slices, enough that each slice holds about ``max_chunk_rows`` rows.  The
-list of such hot days is small by construction (at most rows / max_chunk_rows
+A key can also be dense in time (many rows within one day).  Such days are
+found before the exchange, the way Spark's range partitioner finds its bounds:
+from a row sample of about ``SAMPLE_ROWS_PER_CHUNK`` rows per ``max_chunk_rows``
+rows, counted per ``(key, day)``.  A day estimated to hold more than
+``max_chunk_rows`` rows is cut into equal time slices, enough that each holds
+about ``max_chunk_rows`` rows.  The sample only places split points: every row
+is kept and the result is exact whatever the sample holds.  The list of hot
+days is small by construction (at most sample size / ``SAMPLE_ROWS_PER_CHUNK``
 entries); it is broadcast only after its size is checked, and joined by a
 shuffle beyond that.
 """
@@ -32,6 +35,8 @@ DAY_SECONDS = 86_400
 CHUNK = "_chunk"
 # Rows per (key, chunk) above which a chunk is cut into time slices.
 MAX_CHUNK_ROWS = 1_000_000
+# Expected sampled rows of a chunk of ``max_chunk_rows`` rows (1,000 gives a ~3% count error).
+SAMPLE_ROWS_PER_CHUNK = 1_000
 # Hot chunks broadcast to the row scan at most; a longer list is joined by a shuffle.
 BROADCAST_HOT_LIMIT = 200_000
 # Chunk ids are ``period * SLICES + slice``; a hot period is cut into at most this many slices.
@@ -76,14 +81,20 @@ def with_chunks(
 
     ``keys`` must be non-null columns (see :func:`group_columns`).
     ``period`` is the ``chunk_seconds`` period of the row; ``slice`` is 0 unless
-    the key holds more than ``max_chunk_rows`` rows in that period, in which case
-    the period is cut into equal time slices.
+    the key holds (by the sample estimate) more than ``max_chunk_rows`` rows in
+    that period, in which case the period is cut into equal time slices.
     """
     period = "_period"
     rows = df.withColumn(period, chunk_of(ts_col, chunk_seconds))
-    counts = rows.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("_n"))
-    slices = F.least(F.ceil(F.col("_n") / F.lit(max_chunk_rows)), F.lit(SLICES)).cast("bigint")
-    hot = counts.filter(F.col("_n") > F.lit(max_chunk_rows)).select(*keys, period, slices.alias("_slices"))
+    fraction = min(1.0, SAMPLE_ROWS_PER_CHUNK / max_chunk_rows)
+    # Only the keys and the period are read for the estimate (the scan prunes the rest).
+    probe = rows.select(*keys, period)
+    if fraction < 1.0:
+        probe = probe.sample(fraction=fraction, seed=20_240_601)
+    counts = probe.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("_n"))
+    estimate = F.col("_n") / F.lit(fraction)
+    slices = F.least(F.ceil(estimate / F.lit(max_chunk_rows)), F.lit(SLICES)).cast("bigint")
+    hot = counts.filter(estimate > F.lit(max_chunk_rows)).select(*keys, period, slices.alias("_slices"))
     found = hot.limit(BROADCAST_HOT_LIMIT + 1).collect()
     if not found:
         return rows.withColumn(CHUNK, F.col(period) * F.lit(SLICES)).drop(period)
