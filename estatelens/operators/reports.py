@@ -341,3 +341,32 @@ def listings_by_job(listings: DataFrame, jobs: DataFrame) -> DataFrame:
     return listings.select("id", "fingerprint", "job_id").join(runs, "job_id", "left").select(
         "id", "fingerprint", "job_id", "scraper_name", "started_at"
     )
+
+
+def stale_active_listings(listings: DataFrame, sightings: DataFrame, jobs: DataFrame, runs: int = 3) -> DataFrame:
+    """Active listings that none of the last ``runs`` crawl runs sighted: candidates for a recheck.
+
+    Runs are ordered by start (ties by id).  One partially aggregated pass over
+    the sightings gives each listing's last sighting and whether a recent run
+    saw it; the recent-run list has at most ``runs`` rows, so it is broadcast.
+    """
+    recent = (
+        jobs.orderBy(F.col("started_at").desc(), F.col("job_id").desc())
+        .limit(runs)
+        .select("job_id", F.lit(True).alias("_recent"))
+    )
+    per_listing = (
+        sightings.filter(F.col("fingerprint").isNotNull())
+        .join(F.broadcast(recent), "job_id", "left")
+        .groupBy("fingerprint")
+        .agg(
+            F.max("observed_at").alias("last_seen"),
+            F.bool_or(F.coalesce(F.col("_recent"), F.lit(False))).alias("_seen_recently"),
+        )
+    )
+    return (
+        _active(listings)
+        .join(per_listing, "fingerprint", "left")
+        .filter(~F.coalesce(F.col("_seen_recently"), F.lit(False)))
+        .select("fingerprint", "external_id", "external_url", "city", "price_ron", "created_at", "last_seen")
+    )

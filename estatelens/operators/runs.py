@@ -239,3 +239,26 @@ def recent_logs(logs: DataFrame, streams: int = 2, k: int = 20, task_id: str | N
         kept, ["stream"], [F.col("ts").desc(), F.col("seq").desc()], per_stream, unique_col="seq"
     )
     return latest.select("stream", "ts", "seq", "message").orderBy(F.col("ts").desc(), F.col("seq").desc())
+
+
+def route_latency_quantiles(fetch_log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per run and route: responses, approximate median and 95th-percentile response time, and the slowest (ms).
+
+    Copies of a request (equal ``seq``) count once.  The quantiles are
+    mergeable sketches built map-side, so a route that carries most of the
+    traffic is summarised in parallel, not in one task.
+    """
+    rows = drop_copies(fetch_log.filter(F.col("latency_s").isNotNull()).select("seq", "job_id", "route", "latency_s"))
+    ms = F.col("latency_s") * 1000.0
+    return rows.groupBy("job_id", "route").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.percentile_approx(ms, [0.5, 0.95], accuracy).alias("_q"),
+        F.max(ms).alias("max_ms"),
+    ).select(
+        "job_id",
+        "route",
+        "responses",
+        round2(F.col("_q")[0]).alias("p50_ms"),
+        round2(F.col("_q")[1]).alias("p95_ms"),
+        round2("max_ms").alias("max_ms"),
+    )

@@ -219,3 +219,28 @@ def evolve_listing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing table as export records: text columns except id, run id and the two timestamps."""
     return export_records(read_listing_store(spark, tables_dir))
+
+
+STALE_ACTIVE_LISTINGS_SQL = """
+WITH recent AS (
+  SELECT job_id FROM scrape_jobs ORDER BY started_at DESC, job_id DESC LIMIT 3
+),
+per_listing AS (
+  SELECT fingerprint, max(observed_at) AS last_seen,
+         bool_or(job_id IN (SELECT job_id FROM recent)) AS seen_recently
+  FROM sightings WHERE fingerprint IS NOT NULL GROUP BY fingerprint
+)
+SELECT l.fingerprint, l.external_id, l.external_url, l.city, l.price_ron, l.created_at, p.last_seen
+FROM listing_store l LEFT JOIN per_listing p USING (fingerprint)
+WHERE l.status = 'ad_active' AND NOT coalesce(p.seen_recently, false)
+"""
+
+
+def stale_active_listings(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Active listings that none of the last three crawl runs sighted, with their last sighting: recheck candidates."""
+    return reports.stale_active_listings(
+        read_listing_store(spark, tables_dir),
+        read_table(spark, tables_dir, "sightings"),
+        read_table(spark, tables_dir, "scrape_jobs"),
+        runs,
+    )

@@ -158,3 +158,8 @@ def recent_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest lines of the most recently active streams, newest first; or up to 500 lines of one task."""
     return runs.recent_logs(read_table(spark, tables_dir, "log_lines"))
+
+
+def route_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and route: responses, approximate median and 95th-percentile response time, and the slowest (ms)."""
+    return runs.route_latency_quantiles(read_table(spark, tables_dir, "fetch_log"))
