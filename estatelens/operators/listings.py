@@ -97,7 +97,10 @@ def upsert_listings(
         F.lit(None).cast("int").alias("owner_id"),
         F.lit(None).cast("timestamp").alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
-    ).dropDuplicates(["fingerprint", "seq"])
+    )
+    # Copies of a sighting come whole with the same seq, so every rule below
+    # gives the same result with or without them; no separate de-duplication
+    # shuffle is needed.
     rows = stored.unionByName(fresh)
     # Stored rows sort first: give them the smallest order key.
     order = F.struct((1 - F.col("_stored").cast("int")).alias("s"), "observed_at", "seq")
@@ -108,7 +111,10 @@ def upsert_listings(
         F.min_by(F.struct("latitude", "longitude"), order).alias("_first_pair"),
         F.min_by(F.struct("latitude", "longitude"), F.when(both_coords, order)).alias("_full_pair"),
         F.max_by(F.struct("observed_at", "job_id"), order).alias("_latest"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.when(~F.col("_stored"), F.lit(1))).alias("_fresh"),
+        F.min(F.when(~F.col("_stored"), F.col("seq"))).alias("_lo_seq"),
+        F.max(F.when(~F.col("_stored"), F.col("seq"))).alias("_hi_seq"),
+        F.max(F.when(~F.col("_stored"), F.col("seq").isNull().cast("int"))).alias("_null_seq"),
         F.max("id").alias("id"),
         F.max("owner_id").alias("owner_id"),
         F.min(F.when(F.col("_stored"), F.col("created_at")).otherwise(F.col("observed_at"))).alias("created_at"),
@@ -119,11 +125,15 @@ def upsert_listings(
     first_pair_full = F.col("_first_pair.latitude").isNotNull() & F.col("_first_pair.longitude").isNotNull()
     pair = F.when(first_pair_full, F.col("_first_pair")).otherwise(F.coalesce(F.col("_full_pair"), F.col("_first_pair")))
     was_stored = F.col("_was_stored") == 1
-    new_sightings = F.col("_rows") - F.col("_was_stored")
+    has_fresh = F.col("_fresh").isNotNull()
+    # Two or more distinct new sightings (a null seq counts as one of them).
+    several_fresh = (F.col("_lo_seq") < F.col("_hi_seq")) | (
+        (F.col("_null_seq") == 1) & F.col("_hi_seq").isNotNull()
+    )
     updated_at = (
-        F.when(was_stored & (new_sightings > 0), F.col("_latest.observed_at"))
+        F.when(was_stored & has_fresh, F.col("_latest.observed_at"))
         .when(was_stored, F.col("_stored_updated"))
-        .when(F.col("_rows") > 1, F.col("_latest.observed_at"))
+        .when(several_fresh, F.col("_latest.observed_at"))
     )
     base = merged.select(
         "fingerprint",

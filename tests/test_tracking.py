@@ -199,6 +199,22 @@ def test_upsert_in_batches_equals_one_merge(spark):
     assert merged["b"]["updated_at"] == T0 + timedelta(days=1)
 
 
+def test_upsert_ignores_whole_copies_of_sightings(spark):
+    rows = [("a", T0 + timedelta(days=d), d, p, None) for d, p in enumerate([1000.0, 900.0, 1200.0])]
+    rows += [("c", T0, 20, 700.0, None)]
+    # A sighting with a null seq still counts as one of the new sightings.
+    rows += [("d", T0, None, 300.0, None), ("d", T0 + timedelta(days=1), 31, 300.0, None)]
+    store = _store_row(spark, "a", 1000.0)
+    once = upsert_listings(store, sightings_frame(spark, rows))
+    twice = upsert_listings(store, sightings_frame(spark, rows + rows[1:4] + rows[4:5]))
+    merged = {r["fingerprint"]: r for r in twice.collect()}
+    assert {r["fingerprint"]: r for r in once.collect()} == merged
+    # A new listing seen once, even with a copy of that sighting, has not been updated yet.
+    assert merged["c"]["updated_at"] is None
+    assert merged["d"]["updated_at"] == T0 + timedelta(days=1)
+    assert merged["a"]["price_change_count"] == 2
+
+
 def prior_model(rows):
     """Per row (by seq): the last non-null earlier RON price and the previous row's EUR price."""
     out = {}
