@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatelens.session import checkpoint_root
 
@@ -33,3 +35,45 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def whole_text(name: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def text_slices(texts, most_bytes: int = 4_000_000) -> Iterable[tuple[int, list[bytes]]]:
+    """An Arrow column of texts as lists of UTF-8 texts (null: empty) of bounded size, each with its first row."""
+    import pyarrow as pa
+
+    binary = texts.cast(pa.binary())
+    at, size, held = 0, 0, []
+    for i, text in enumerate(binary):
+        held.append(text.as_py() or b"")
+        size += len(held[-1])
+        if size >= most_bytes:
+            yield at, held
+            at, size, held = i + 1, 0, []
+    if held:
+        yield at, held
+
+
+def map_texts(docs: DataFrame, keep: list[str], fields: str, open_worker: Callable[[], Callable[[list[bytes]], list]], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``fields`` worked out from the texts, one row per row.
+
+    ``open_worker`` runs once per task and gives the function from a list of UTF-8 texts (null: empty) to one
+    sequence of values per field. A field takes the place of a kept column of the same name.
+    """
+    new = StructType.fromDDL(fields)
+    keep = [c for c in keep if c not in new.names]
+    schema = StructType([*(docs.schema[c] for c in keep), *new])
+    kinds = [f.dataType.simpleString() for f in new]
+
+    def run(batches):
+        import pyarrow as pa
+
+        arrow = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}
+        work = None
+        for batch in batches:
+            work = work or open_worker()
+            for at, texts in text_slices(batch.column(len(keep))):
+                found = [pa.array(v, arrow[k]) for v, k in zip(work(texts), kinds)]
+                kept = [c.slice(at, len(texts)) for c in batch.columns[: len(keep)]]
+                yield pa.RecordBatch.from_arrays([*kept, *found], schema.names)
+
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, schema)

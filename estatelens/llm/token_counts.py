@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.llm.common import table
+from estatelens.llm.common import map_texts, table
 
 CONTEXT_TOKENS = 2048
 
@@ -25,28 +25,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = CONTEXT_TOKE
     A null text counts as empty: 0 bytes, 0 tokens. Repeated rows and null ids stay as they are; other columns are left out.
     """
 
-    def count(batches):
-        import pyarrow as pa
-
-        from estatelens.llm.word_pieces import text_slices, word_pieces
+    def open_worker():
+        from estatelens.llm.word_pieces import word_pieces
 
         pieces = word_pieces(tokenizer_path, len)
-        for batch in batches:
-            for at, texts in text_slices(batch.column(1)):
-                tokens = [sum(found) for found in pieces.measures([t.split() for t in texts])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(at, len(texts)),
-                        pa.array([len(t) for t in texts], pa.int64()),
-                        pa.array(tokens, pa.int64()),
-                        pa.array([n > limit for n in tokens], pa.bool_()),
-                    ],
-                    ["id", "n_bytes", "n_tokens", "over_limit"],
-                )
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    counted = docs.select(id_col, text_col).mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long, over_limit boolean")
-    return counted.withColumnRenamed("id", id_col)
+
+        def count(texts):
+            tokens = [sum(found) for found in pieces.measures([t.split() for t in texts])]
+            return [len(t) for t in texts], tokens, [n > limit for n in tokens]
+
+        return count
+
+    return map_texts(docs, [id_col], "n_bytes long, n_tokens long, over_limit boolean", open_worker, text_col)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import new_folder, table
+from estatelens.llm.common import new_folder, table, text_slices
 
 #: A block ends with the document that brings it to this many ids.
 BLOCK_TOKENS = 1_000_000
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         from pyspark import TaskContext
 
         from estatelens.llm import elias_fano
-        from estatelens.llm.word_pieces import text_slices, word_pieces
+        from estatelens.llm.word_pieces import word_pieces
         from tokenizers import Tokenizer
 
         id_bytes = 2 if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else 4

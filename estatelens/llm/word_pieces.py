@@ -11,12 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
-#: Distinct words, and distinct pre-tokens, that a worker remembers between batches (about 60 MB each at most).
-REMEMBERED = 400_000
+#: Distinct words, and distinct pre-tokens, that a worker remembers between batches (about 40 MB each at most).
+REMEMBERED = 250_000
 #: Longer words are looked up anew in each batch.
 REMEMBERED_BYTES = 48
 #: Pre-tokens encoded by one call of the tokenizer library.
-ENCODED_AT_ONCE = 20_000
+ENCODED_AT_ONCE = 4_000
 #: Below this code point every Unicode version agrees on what is a letter.
 LATIN_END = "ƀ"
 
@@ -93,19 +93,3 @@ def word_pieces(path: str, measure: Callable[[list[int]], object]) -> WordPieces
     if key not in _open:
         _open[key] = WordPieces(path, measure)
     return _open[key]
-
-
-def text_slices(texts, most_bytes: int = 4_000_000) -> Iterable[tuple[int, list[bytes]]]:
-    """An Arrow column of texts as lists of UTF-8 texts (null: empty) of bounded size, each with its first row."""
-    import pyarrow as pa
-
-    binary = texts.cast(pa.binary())
-    at, size, held = 0, 0, []
-    for i, text in enumerate(binary):
-        held.append(text.as_py() or b"")
-        size += len(held[-1])
-        if size >= most_bytes:
-            yield at, held
-            at, size, held = i + 1, 0, []
-    if held:
-        yield at, held
