@@ -69,9 +69,12 @@ class Items:
         self.fingerprints = np.packbits(bits, axis=1)
         # Fingerprints within the radius differ by at most this many bits in one of the blocks at least.
         near = RADIUS // FINGERPRINT_BLOCKS
-        values = np.arange(256, dtype=np.uint8)
-        #: [block][value]: the items whose block is near the value.
-        self.blocks = [[np.flatnonzero(np.bitwise_count(self.fingerprints[:, b] ^ v) <= near) for v in values] for b in range(FINGERPRINT_BLOCKS)]
+        values = np.arange(256, dtype=np.uint8)[:, None]
+        #: By item length, the items and, for each block, whether (value, item) are near.
+        self.blocks = {}
+        for length in np.unique(self.lengths).tolist():
+            own = np.flatnonzero(self.lengths == length)
+            self.blocks[length] = own, [np.bitwise_count(self.fingerprints[own, b] ^ values) <= near for b in range(FINGERPRINT_BLOCKS)]
 
     def _number(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter((self.numbers.get(w, 0) for w in words), np.uint64, len(words))
@@ -96,7 +99,7 @@ class Items:
             hashes = _hashes(numbers, width)
             hit = np.zeros(len(hashes) + 1, dtype=np.int64)
             places = np.flatnonzero(full)
-            hit[places + 1] = np.isin(hashes[places], known)
+            hit[places + 1] = known[np.minimum(known.searchsorted(hashes[places]), len(known) - 1)] == hashes[places]
             hits = np.cumsum(hit)
             if not hits[-1]:
                 continue
@@ -109,20 +112,28 @@ class Items:
                 if signs is None:
                     signs = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_signs(hashes), axis=0, dtype=np.int32)])
                 prints = np.packbits(signs[starts + size] - signs[starts] > 0, axis=1)
-                for start, fingerprint in zip(starts.tolist(), prints):
-                    self._verify(best, hashes[start : start + size], fingerprint, start, size + width - 1, length)
+                for at, item, distance in self._near(prints, length):
+                    self._verify(best, hashes[starts[at] : starts[at] + size], item, distance, int(starts[at]), size + width - 1)
         return [(i, *found) for i, found in best.items()]
 
-    def _verify(self, best: dict, hashes: np.ndarray, fingerprint: np.ndarray, start: int, n_words: int, length: int) -> None:
-        near = np.unique(np.concatenate([self.blocks[b][v] for b, v in enumerate(fingerprint)]))
-        near = near[self.lengths[near] == length]
-        bits = np.bitwise_count(self.fingerprints[near] ^ fingerprint).sum(axis=1)
+    def _near(self, prints: np.ndarray, length: int) -> list[tuple[int, int, int]]:
+        """(fingerprint, item, distance) of all items of one length within the radius, looked up by the blocks."""
+        items, blocks = self.blocks[length]
+        near = blocks[0][prints[:, 0]]
+        for b in range(1, FINGERPRINT_BLOCKS):
+            near = near | blocks[b][prints[:, b]]
+        at, item = near.nonzero()
+        item = items[item]
+        distance = np.bitwise_count(self.fingerprints[item] ^ prints[at]).sum(axis=1)
+        inside = distance <= RADIUS
+        return list(zip(at[inside].tolist(), item[inside].tolist(), distance[inside].tolist()))
+
+    def _verify(self, best: dict, hashes: np.ndarray, item: int, distance: int, start: int, n_words: int) -> None:
         own = Counter(hashes.tolist())
-        for i, distance in zip(near[bits <= RADIUS].tolist(), bits[bits <= RADIUS].tolist()):
-            shared = (own & self.shingles[i]).total()
-            similarity = shared / (own.total() + self.shingles[i].total() - shared)
-            if similarity >= self.similarity and similarity > best.get(i, (0,))[0]:
-                best[i] = (similarity, distance, start, n_words)
+        shared = (own & self.shingles[item]).total()
+        similarity = shared / (own.total() + self.shingles[item].total() - shared)
+        if similarity >= self.similarity and similarity > best.get(item, (0,))[0]:
+            best[item] = (similarity, distance, start, n_words)
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

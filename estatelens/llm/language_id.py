@@ -23,6 +23,8 @@ SMOOTHING = 0.5
 #: Odd multipliers that spread characters over the buckets.
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 UNDETERMINED = "und"
+#: For texts with letters when no language was learned.
+UNKNOWN = "mis"
 
 #: ASCII letters in lower case; every other ASCII character as a blank, since it says nothing about the language.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -54,7 +56,7 @@ def ngram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from every row with a language. Raises ``ValueError`` if there is none.
+    """Learn from every row with a language. Without any, the model knows no language.
 
     Only the counts per language and bucket reach the driver.
     """
@@ -82,8 +84,6 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
 
     labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col), F.col(text_col))
     rows = labelled.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    if rows.empty:
-        raise ValueError("no row has a language to learn from")
     languages = sorted(rows["lang"].unique())
     counts = np.full((len(languages), 1 << BUCKET_BITS), SMOOTHING)
     documents = np.zeros(len(languages))
@@ -99,7 +99,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``keep`` with ``lang_pred``, a language of the model, and ``score``, its share of the probability.
 
-    A text that is null or has no letter gets ``und`` and score 0. Equally likely languages: the first by name.
+    A text that is null or has no letter gets ``und`` and score 0; if the model knows no language,
+    others get ``mis`` and score 0. Equally likely languages: the first by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -107,6 +108,9 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
         learned = shared.value
 
         def predict(texts):
+            letters = [any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
+            if not learned.languages:
+                return [UNKNOWN if known else UNDETERMINED for known in letters], [0.0] * len(texts)
             buckets, starts = ngram_buckets(texts)
             totals = np.empty((len(texts), len(learned.languages)))
             for i, row in enumerate(learned.log_probability):
@@ -118,7 +122,6 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
             share = np.exp(totals - totals.max(axis=1, keepdims=True))
             share /= share.sum(axis=1, keepdims=True)
             best = share.argmax(axis=1)
-            letters = [any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
             names = [learned.languages[b] if known else UNDETERMINED for b, known in zip(best, letters)]
             return names, np.where(letters, share.max(axis=1), 0.0)
 

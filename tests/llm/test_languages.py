@@ -34,8 +34,8 @@ def test_odd_texts(odd_documents, no_documents, model):
     assert [found[i].lang_pred for i in (-3, 4, 11)] == ["und"] * 3
     assert all(r.lang_pred in ("aa", "bb") and 0 <= r.score <= 1 for i, r in found.items() if i > 11)
     assert language_id.identify(no_documents, model, ["doc_id"]).count() == 0
-    with pytest.raises(ValueError):
-        language_id.fit(no_documents)
+    untaught = language_id.identify(odd_documents, language_id.fit(no_documents), ["doc_id"]).collect()
+    assert {r.lang_pred for r in untaught} == {"und", "mis"}
 
 
 def test_a_text_is_judged_alone(spark, model):
