@@ -86,8 +86,8 @@ def as_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFFFF))), 10, "0"))), "")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the row with the next ``doc_id``; the first row follows the last.
+def stretches(docs: DataFrame) -> DataFrame:
+    """The rows by stretches of ids, for :func:`with_next`: adds ``_stretch`` and ``_copy``.
 
     Rows are dealt to stretches of ids, as for a sort, and each stretch also gets the first row of the one after it.
     Rows with equal ids follow each other by text; rows without an id come first, but do not follow the last.
@@ -101,7 +101,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     before = F.coalesce(F.lag("_stretch").over(order), F.max("_stretch").over(Window.partitionBy()))
     heads = heads.select("_head", before.alias("_to"))
     copies = dealt.join(F.broadcast(heads), F.col("doc_id") == F.col("_head")).withColumn("_stretch", F.col("_to")).drop("_head", "_to")
-    rows = dealt.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True)))
+    return dealt.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True)))
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` from the row with the next ``doc_id``; the first row follows the last."""
     following = Window.partitionBy("_stretch").orderBy("_copy", "doc_id", "text")
     return rows.select("*", *(F.lead(c).over(following).alias(f"next_{c}") for c in columns)).where(~F.col("_copy")).drop("_copy", "_stretch")
 
@@ -112,8 +116,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edit replaces the last half of the characters by as many from the start of the next document, or all it has.
     A null text counts as empty.
     """
-    own = docs.select("doc_id", whole_text().alias("text")).withColumn("signature", signature(F.col("text")))
-    pairs = with_next(own, ["text", "signature"]).withColumn("n_chars", F.char_length("text"))
+    own = stretches(docs.select("doc_id", whole_text().alias("text")))
+    # Only now, so that looking for the copies works out no signatures.
+    pairs = with_next(own.withColumn("signature", signature(F.col("text"))), ["text", "signature"]).withColumn("n_chars", F.char_length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
     pairs = pairs.withColumn("edited", edited).withColumn("edited_signature", signature(F.col("edited")))
