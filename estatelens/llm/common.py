@@ -37,7 +37,7 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def text_slices(texts, most_bytes: int = 4_000_000) -> Iterable[tuple[int, list[bytes]]]:
+def text_slices(texts, most_bytes: int = 1_000_000) -> Iterable[tuple[int, list[bytes]]]:
     """An Arrow column of texts as lists of UTF-8 texts (null: empty) of bounded size, each with its first row."""
     import pyarrow as pa
 
