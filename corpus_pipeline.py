@@ -16,9 +16,8 @@ from estatelens.llm.common import table, written
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the documents' own labels teach; texts without letters go."""
-    marked = docs.withColumn("_doc", F.struct(*docs.columns))
-    found = language_id.identify(marked, language_id.fit(docs), ["_doc"])
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_doc.*")
+    found = language_id.identify(docs, language_id.fit(docs), ["doc_id"]).where(F.col("lang_pred") == language_id.UNDETERMINED)
+    return docs.join(written(found.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
