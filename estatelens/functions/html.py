@@ -223,6 +223,14 @@ class FieldSpec:
     limit: int | None = None
 
 
+def _absolute(page_url: str, href: str) -> str | None:
+    """The absolute form of a link, or None for one that is no URL at all."""
+    try:
+        return urljoin(page_url, href)
+    except ValueError:
+        return None
+
+
 def run_field(root: Node, spec: FieldSpec, compiled: list[list[Step]], page_url: str | None) -> list[str]:
     results: list[str] = []
     for steps in compiled:
@@ -241,7 +249,7 @@ def run_field(root: Node, spec: FieldSpec, compiled: list[list[Step]], page_url:
         if spec.contains is not None:
             values = [v for v in values if spec.contains in v]
         if spec.resolve and page_url:
-            values = [urljoin(page_url, v) for v in values]
+            values = [link for v in values if (link := _absolute(page_url, v)) is not None]
         if spec.first_hit:
             if any(v.strip() for v in values):
                 results = values

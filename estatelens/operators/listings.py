@@ -208,13 +208,17 @@ def _continue_tracking(listings: DataFrame, obs: DataFrame, chunk_seconds: int)
     def pick(column: str) -> Column:
         return F.when(changed | ~known, F.col(column)).otherwise(F.col(f"_s_{column}"))
 
+    def pick_or_stored(column: str) -> Column:
+        """A change in one currency leaves what is stored for the other."""
+        return F.coalesce(pick(column), F.col(f"_s_{column}"))
+
     return j.select(
         "fingerprint",
         history.alias("_new_price_history"),
-        pick("previous_price_ron").alias("_new_previous_price_ron"),
-        pick("previous_price_eur").alias("_new_previous_price_eur"),
-        pick("price_change_ron").alias("_new_price_change_ron"),
-        pick("price_change_eur").alias("_new_price_change_eur"),
+        pick_or_stored("previous_price_ron").alias("_new_previous_price_ron"),
+        pick_or_stored("previous_price_eur").alias("_new_previous_price_eur"),
+        pick_or_stored("price_change_ron").alias("_new_price_change_ron"),
+        pick_or_stored("price_change_eur").alias("_new_price_change_eur"),
         pick("price_change_percentage").alias("_new_price_change_percentage"),
         round2(F.greatest(F.col("_s_highest_price_ron"), F.col("highest_price_ron"))).alias("_new_highest_price_ron"),
         round2(F.least(F.col("_s_lowest_price_ron"), F.col("lowest_price_ron"))).alias("_new_lowest_price_ron"),

@@ -32,12 +32,12 @@ def approx_price_quantiles(sightings: DataFrame, accuracy: int = QUANTILE_ACCURA
 
 
 def approx_distinct_listings(sightings: DataFrame) -> DataFrame:
-    """Distinct non-null fingerprints per city (null city is a group).
+    """Distinct non-null fingerprints per city (null city is a group; a city without any has 0).
 
     Two-level distinct: (city, fingerprint) pairs are reduced map-side and
     shuffled once by pair, then counted per city.  A listing seen millions of
     times collapses to one pair before the shuffle.  The count is exact, which
     small cities need, and costs one row per (city, listing).
     """
-    pairs = sightings.filter(F.col("fingerprint").isNotNull()).select("city", "fingerprint").distinct()
-    return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("distinct_listings"))
+    pairs = sightings.select("city", "fingerprint").distinct()
+    return pairs.groupBy("city").agg(F.count("fingerprint").alias("distinct_listings"))

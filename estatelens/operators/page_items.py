@@ -184,7 +184,7 @@ def spec_columns(m: Column | None = None) -> dict[str, Column]:
     cols = {
         "room_count": _first_int(_spec(m, "room_count")),
         "bathrooms": _first_int(_spec(m, "bathrooms")),
-        "square_meters": _first_number(_spec(m, "square_meters")).cast("int"),
+        "square_meters": _first_number(_spec(m, "square_meters")).try_cast("int"),
         "lot_size": _first_number(_spec(m, "lot_size")),
         "floor": floor_number(floor_text),
         "total_floors": F.coalesce(
@@ -225,7 +225,7 @@ def labelled_columns(items: Column | None = None) -> dict[str, Column]:
     values = F.concat(F.col("feature_values"), items)
     out = {k: _last_matching(labels, values, hints) for k, hints in LABEL_HINTS.items()}
     return {
-        "square_meters": _first_number(out["square_meters"]).cast("int"),
+        "square_meters": _first_number(out["square_meters"]).try_cast("int"),
         "room_count": _first_int(out["room_count"]),
         "floor": floor_number(out["floor"]),
         "year_built": _first_int(out["year_built"]),

@@ -164,14 +164,20 @@ def _history_objects(text: Column) -> Column:
     return F.coalesce(objects, F.array().cast("array<variant>"))
 
 
+def _number_at(element: Column, path: str) -> Column:
+    """The number at a path; null if it is missing or of another JSON type."""
+    kind = F.schema_of_variant(F.try_variant_get(element, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(element, path, "double"))
+
+
 def decode_price_history(text: Column) -> Column:
     """Stored history text to ``array<struct<date, ron, eur>>``, never null."""
     return F.transform(
         _history_objects(text),
         lambda e: F.struct(
             F.try_variant_get(e, "$.date", "string").try_cast("timestamp").alias("date"),
-            F.try_variant_get(e, "$.ron", "double").alias("ron"),
-            F.try_variant_get(e, "$.eur", "double").alias("eur"),
+            _number_at(e, "$.ron").alias("ron"),
+            _number_at(e, "$.eur").alias("eur"),
         ),
     )
 

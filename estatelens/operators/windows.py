@@ -91,7 +91,7 @@ def first_vs_latest_drops(sightings: DataFrame, as_of: str | datetime, k: int =
             old.alias("old_price"),
             new.alias("new_price"),
             (old - new).alias("drop_amount"),
-            round2((old - new) / old * 100.0).alias("drop_percentage"),
+            round2(F.try_divide(old - new, old) * 100.0).alias("drop_percentage"),
             F.col("earliest.observed_at").alias("first_seen"),
             F.col("latest.observed_at").alias("last_seen"),
         )

@@ -107,7 +107,8 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
     # One projection over the parsed pages: no joins, no second parse.
     staged = fields.select("seq", "job_id", *[v.alias(f"_p_{k}") for k, v in parts.items()], "gate_reason", "profile")
     typed = staged.select(*_sighting_columns(), "gate_reason", "profile")
-    return validate.validate_sightings(typed)
+    # A page that the gate turns away has no listing's text or price on it.
+    return validate.validate_sightings(typed).withColumn("accepted", F.col("accepted") & F.col("gate_reason").isNull())
 
 
 def _update_date() -> Column:
@@ -181,6 +182,12 @@ def refresh(listings: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataF
     )
 
 
+def accepted_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored sightings that pass validation, with defaults applied; only these may change a listing."""
+    accepted, _ = validate.split_validated(validate.validate_sightings(read_sightings(spark, tables_dir)))
+    return accepted.select(*schemas.SIGHTINGS.fieldNames())
+
+
 def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all sightings into the stored listings and write the snapshot and both change logs.
 
@@ -188,7 +195,7 @@ def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrites them); the written snapshot is returned.
     """
     work = store.state_dir(spark, "refresh_listings", tables_dir)
-    snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), read_sightings(spark, tables_dir))
+    snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), accepted_sightings(spark, tables_dir))
     price_log.write.mode("overwrite").parquet(f"{work}/price_changes")
     field_log.write.mode("overwrite").parquet(f"{work}/field_changes")
     path = store.write_version(snapshot, f"{work}/listings", 0)
@@ -202,7 +209,7 @@ def upsert_listings(spark: SparkSession, tables_dir: str, batches: int = 4) -> D
     stays one batch deep.
     """
     work = store.state_dir(spark, "upsert_listings", tables_dir)
-    sightings = read_sightings(spark, tables_dir)
+    sightings = accepted_sightings(spark, tables_dir)
     bounds = sightings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     current = read_listing_store(spark, tables_dir)
     if bounds["lo"] is None:

@@ -107,7 +107,7 @@ HAVING count(DISTINCT fingerprint) FILTER (WHERE fingerprint IS NOT NULL AND fin
 
 APPROX_DISTINCT_LISTINGS_SQL = """
 SELECT city, count(DISTINCT fingerprint) AS distinct_listings
-FROM sightings WHERE fingerprint IS NOT NULL GROUP BY city
+FROM sightings GROUP BY city
 """
 
 COUNT_PRICE_DECREASES_SQL = f"""
