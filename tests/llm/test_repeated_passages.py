@@ -44,7 +44,7 @@ def test_removes_what_counting_finds(spark, odd_documents):
 def test_long_texts_are_cut_into_pieces_without_loss(monkeypatch):
     rng = random.Random(7)
     text = bytes(rng.choice(b"abcdef") for _ in range(5000))
-    covered = lambda: sorted(s for a, n in zip(*(x.tolist() for x in repeated_passages.stretches([b"x", text])[3:])) for s in range(a, a + n))
+    covered = lambda: sorted(s for a, n in zip(*(x.tolist() for x in repeated_passages.stretches([b"x", text])[-2:])) for s in range(a, a + n))
     whole = covered()
     monkeypatch.setattr(repeated_passages, "PIECE_BYTES", 700)
     assert covered() == whole == list(range(4801))
