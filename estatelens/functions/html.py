@@ -212,7 +212,9 @@ class FieldSpec:
     giving a non-empty result wins, otherwise the results of all are joined.
     ``take`` is ``text`` (all descendant text), ``own`` (direct text nodes),
     ``attr:<name>`` or ``count``.  ``resolve`` joins attribute values with the
-    page URL.  ``contains`` keeps only values holding that text.
+    page URL.  ``contains`` keeps only values holding that text.  With
+    ``inside_first`` only the first element that the selector's first step
+    matches is searched.
     """
 
     selectors: tuple[str, ...]
@@ -221,6 +223,7 @@ class FieldSpec:
     resolve: bool = False
     contains: str | None = None
     limit: int | None = None
+    inside_first: bool = False
 
 
 def _absolute(page_url: str, href: str) -> str | None:
@@ -235,7 +238,11 @@ def run_field(root: Node, spec: FieldSpec, compiled: list[list[Step]], page_url:
     results: list[str] = []
     for steps in compiled:
         values: list[str] = []
-        for node in select(root, steps):
+        if spec.inside_first:
+            nodes = [n for outer in select(root, steps[:1])[:1] for n in select(outer, steps[1:])]
+        else:
+            nodes = select(root, steps)
+        for node in nodes:
             if spec.take == "text":
                 values.append(node.text())
             elif spec.take == "own":

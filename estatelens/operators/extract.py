@@ -21,6 +21,7 @@ from estatelens.operators.normalize import numeric_suffix_key
 # Selections the page jobs use; each job asks only for the fields it needs.
 PAGE_FIELDS: dict[str, FieldSpec] = {
     "features": FieldSpec((".features li",), "text", first_hit=False),
+    "first_features": FieldSpec((".features li",), "text", first_hit=False, inside_first=True),
     "price_text": FieldSpec((".price",), "text", first_hit=False, limit=1),
     "update_text": FieldSpec(("span.data-actualizare",), "text", first_hit=False, limit=1),
     "links": FieldSpec(("a[href]",), "attr:href", first_hit=False, resolve=True, contains="/oferta/"),
@@ -45,27 +46,13 @@ PAGE_FIELDS: dict[str, FieldSpec] = {
     "spec_terms": FieldSpec(("dl dt",), "text", first_hit=False),
     "spec_values": FieldSpec(("dl dd",), "text", first_hit=False),
     "dates_text": FieldSpec(("div.dates",), "text", limit=1),
-    "status_banner": FieldSpec(("div.status-anunt",), "text", limit=1),
+    "status_banner": FieldSpec(("div.status-anunt", "div.banner"), "text", limit=1),
+    "notices": FieldSpec(("[class*=status]", "[class*=badge]", "[class*=alert]", "[class*=banner]"), "text", first_hit=False),
     "removed_marker": FieldSpec((".anunt-inactiv", ".listing-removed", ".anunt-expirat"), "text", limit=1),
     "rented_marker": FieldSpec((".anunt-inchiriat", ".listing-rented", ".badge-inchiriat"), "text", limit=1),
 }
 
 
-# Rows per Arrow batch for the page parse: pages run to ~40 KB, so 512 rows keep a batch near 20 MB.
-PAGE_BATCH_ROWS = 512
-_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input arrives in fewer splits than cores.
-
-    A large table already has many splits and is left alone (no shuffle); a
-    small single-file table would otherwise parse on one core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def extract_fields(
     pages: DataFrame,
     fields: list[str] | None = None,
@@ -75,8 +62,7 @@ def extract_fields(
     """Parse each page once and return ``seq``, the ``keep`` columns and one text array per field.
 
     Columns derived natively from the raw HTML should be computed before this
-    step and listed in ``keep``, so the HTML itself is dropped here.  Pass
-    pages through :func:`spread` at the scan so the parse uses every core.
+    step and listed in ``keep``, so the HTML itself is dropped here.
     """
     specs = specs or PAGE_FIELDS
     fields = fields or list(specs)
@@ -104,9 +90,6 @@ def extract_fields(
             arrays += [pa.array(out[f], type=pa.list_(pa.string())) for f in fields]
             yield pa.RecordBatch.from_arrays(arrays, names=["seq", *keep, *fields])
 
-    spark = pages.sparkSession
-    if int(spark.conf.get(_BATCH_KEY, "10000")) > PAGE_BATCH_ROWS:
-        spark.conf.set(_BATCH_KEY, str(PAGE_BATCH_ROWS))
     inputs = ["seq", "url", "html"] + [c for c in keep if c not in ("url", "html")]
     return pages.select(*inputs).mapInArrow(run, schema)
 
@@ -125,6 +108,14 @@ def json_ld_text(html: Column) -> Column:
     return F.when(html.rlike(_JSON_LD), F.regexp_extract(html, _JSON_LD, 1))
 
 
+def number_at(doc: Column, path: str) -> Column:
+    """The number at a path of a JSON value, also if written as text; null for anything else, such as ``true`` or ``450d``."""
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    text = F.try_variant_get(doc, path, "string")
+    written_out = (kind == "STRING") & text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") | written_out, F.trim(text).try_cast("double"))
+
+
 def extract_json_ld(pages: DataFrame) -> DataFrame:
     """Name, description, offer price and currency, and address of the first JSON-LD object."""
     doc = F.try_parse_json(json_ld_text(F.col("html")))
@@ -133,7 +124,7 @@ def extract_json_ld(pages: DataFrame) -> DataFrame:
     def get(path: str, kind: str = "string") -> Column:
         return F.when(is_object, F.try_variant_get(doc, path, kind))
 
-    price = get("$.offers.price", "double")
+    price = F.when(is_object, number_at(doc, "$.offers.price"))
     return pages.select(
         "seq",
         get("$.name").alias("name"),
@@ -298,7 +289,7 @@ def clean_values(arr: Column) -> Column:
 
 
 def clean_text_fields(fields: DataFrame) -> DataFrame:
-    cleaned = clean_values(F.col("features"))
+    cleaned = clean_values(F.col("first_features"))
     return fields.select(
         "seq",
         F.array_join(cleaned, ", ").alias("features"),

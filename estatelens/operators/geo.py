@@ -107,9 +107,9 @@ def geocode_backlog(
     return missing.orderBy("cache_key").limit(max(0, daily_limit - used))
 
 
-def geocode_listings(sightings: DataFrame, geocache: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per distinct sighting key: coordinates from the refreshed cache, and hit, miss or backlog."""
-    cache = merge_geocache(geocache, replies).withColumn("_cached", F.lit(True))
+def geocode_listings(sightings: DataFrame, geocache: DataFrame) -> DataFrame:
+    """Per distinct sighting key: coordinates from the cache, and hit, miss or backlog."""
+    cache = geocache.withColumn("_cached", F.lit(True))
     keys = sightings.select(cache_key().alias("cache_key")).filter(F.col("cache_key").isNotNull()).distinct()
     joined = keys.join(cache, "cache_key", "left")
     outcome = (

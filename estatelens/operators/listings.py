@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from estatelens import schemas
 from estatelens.functions.numeric import round2
 from estatelens.operators import tracking
-from estatelens.operators.sequence import DAY_SECONDS
+from estatelens.operators.sequence import CHUNK_SECONDS
 from estatelens.operators.validate import with_defaults
 
 # The eleven tracking columns and the value a listing gets when the column is missing.
@@ -57,11 +57,13 @@ def evolve_schema(listings: DataFrame) -> DataFrame:
         for c, v in TRACKING_DEFAULTS.items()
         if c not in listings.columns
     }
-    return listings.withColumns(missing) if missing else listings
+    evolved = listings.withColumns(missing)
+    types = {f.name: f.dataType for f in schemas.LISTING_STORE.fields}
+    return evolved.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in evolved.columns])
 
 
 def upsert_listings(
-    listings: DataFrame, sightings: DataFrame, chunk_seconds: int = DAY_SECONDS
+    listings: DataFrame, sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """The listing table after merging ``sightings`` (validated and defaulted) into ``listings``.
 

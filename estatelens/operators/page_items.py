@@ -68,7 +68,7 @@ PAGE_ITEM_FIELDS = [
     "title", "og_title", "title_tag", "meta_description", "description", "price_text", "og_price_currency",
     "features", "feature_labels", "feature_values", "spec_terms", "spec_values", "breadcrumb", "address",
     "city_text", "county_text", "neighborhood_text", "zip_text", "map_lat", "map_lng", "photos", "agency",
-    "dates_text", "update_text", "status_banner", "removed_marker", "rented_marker",
+    "dates_text", "update_text", "status_banner", "notices", "removed_marker", "rented_marker",
 ]
 
 
@@ -296,29 +296,21 @@ def extract_location(fields: DataFrame) -> DataFrame:
 
 def native_status_columns(pages: DataFrame) -> DataFrame:
     """Status rules that read the raw page, evaluated before parsing so the HTML need not travel further."""
-    # Lower-case the page once in its own projection; the phrase rules read it many times.
-    lowered = pages.withColumn("_lower_html", F.lower(F.col("html")))
-    return lowered.withColumns(
-        {
-            "response_status": st.status_from_response(),
-            "phrase_status": st.status_from_content("classic", lowered=F.col("_lower_html")),
-        }
-    ).drop("_lower_html")
+    return pages.withColumn("response_status", st.status_from_response())
 
 
 def status_columns() -> dict[str, Column]:
     """Whole cascade: response rules, content rules, record completeness, default active; plus a label.
 
-    Reads the parsed arrays plus ``profile``, ``external_id``,
-    ``response_status`` and ``phrase_status``.
+    Reads the parsed arrays plus ``profile``, ``external_id`` and ``response_status``.
     """
     selector_status = F.when(F.get(F.col("removed_marker"), 0).isNotNull(), F.lit(st.NON_ACTIVE)).when(
         F.get(F.col("rented_marker"), 0).isNotNull(), F.lit(st.RENTED)
     )
     content = F.when(
-        F.col("profile") == "sitemap", st.status_from_content("sitemap", banner=_first("status_banner"))
-    ).otherwise(F.coalesce(selector_status, F.col("phrase_status")))
-    title = _nonempty(_first("title"))
+        F.col("profile") == "sitemap", st.status_from_banner(_first("status_banner"))
+    ).otherwise(F.coalesce(selector_status, st.status_from_notices(F.col("notices"))))
+    title = F.coalesce(_nonempty(_first("title")), _nonempty(_first("og_title")))
     incomplete = (F.coalesce(F.col("external_id"), F.lit("")) == "") | title.isNull()
     record = F.when(incomplete, F.lit(st.NON_ACTIVE))
     status = F.coalesce(F.col("response_status"), content, record, F.lit(st.ACTIVE))

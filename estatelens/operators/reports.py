@@ -235,13 +235,14 @@ def price_trends(listings: DataFrame, keys: DataFrame | list[str] | None = None)
 
 def explode_price_history(listings: DataFrame, keys: DataFrame | list[str] | None = None) -> DataFrame:
     """One row per object entry of each stored history: position, date text, RON and EUR."""
-    rows = _restrict(listings, keys).select("fingerprint", F.posexplode(_history_objects(F.col("price_history"))))
-    return rows.select(
+    items = F.try_variant_get(F.try_parse_json(F.col("price_history")), "$", "array<variant>")
+    rows = _restrict(listings, keys).select("fingerprint", F.posexplode(items))
+    return rows.where(F.schema_of_variant("col").startswith("OBJECT")).select(
         "fingerprint",
         F.col("pos").cast("int").alias("position"),
         F.try_variant_get("col", "$.date", "string").alias("history_date"),
-        F.try_variant_get("col", "$.ron", "double").alias("price_ron"),
-        F.try_variant_get("col", "$.eur", "double").alias("price_eur"),
+        _number_at(F.col("col"), "$.ron").alias("price_ron"),
+        _number_at(F.col("col"), "$.eur").alias("price_eur"),
     )
 
 

@@ -5,22 +5,12 @@ that came before it: the last known price, or simply the previous row's price.
 A window partitioned by the listing key would put every row of a listing into
 one task, and one listing can hold a large share of all sightings.
 
-``with_prior`` splits each key's rows into time chunks (one day by default)
+``with_prior`` splits each key's rows into time chunks (one hour by default)
 and runs the window per ``(key, chunk)``.  A small per-chunk summary (the last
 value of each chunk) is carried forward across chunks with a second window over
 the summaries only, then joined back.  The result equals the plain window over
-the whole key, but no task ever holds more than one key-chunk of rows.
-
-A key can also be dense in time (many rows within one day).  Such days are
-found before the exchange, the way Spark's range partitioner finds its bounds:
-from a row sample of about ``SAMPLE_ROWS_PER_CHUNK`` rows per ``max_chunk_rows``
-rows, counted per ``(key, day)``.  A day estimated to hold more than
-``max_chunk_rows`` rows is cut into equal time slices, enough that each holds
-about ``max_chunk_rows`` rows.  The sample only places split points: every row
-is kept and the result is exact whatever the sample holds.  The list of hot
-days is small by construction (at most sample size / ``SAMPLE_ROWS_PER_CHUNK``
-entries); it is broadcast only after its size is checked, and joined by a
-shuffle beyond that.
+the whole key, but no task ever holds more than one key-chunk of rows.  The rule
+is the same for every key and every input size; ``chunk_seconds`` sets it.
 """
 
 from __future__ import annotations
@@ -31,16 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-DAY_SECONDS = 86_400
+#: Time span of one chunk: an hour of one listing's sightings stays small, however often it is seen.
+CHUNK_SECONDS = 3_600
 CHUNK = "_chunk"
-# Rows per (key, chunk) above which a chunk is cut into time slices.
-MAX_CHUNK_ROWS = 1_000_000
-# Expected sampled rows of a chunk of ``max_chunk_rows`` rows (1,000 gives a ~3% count error).
-SAMPLE_ROWS_PER_CHUNK = 1_000
-# Hot chunks broadcast to the row scan at most; a longer list is joined by a shuffle.
-BROADCAST_HOT_LIMIT = 200_000
-# Chunk ids are ``period * SLICES + slice``; a hot period is cut into at most this many slices.
-SLICES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,39 +57,6 @@ def group_columns(df: DataFrame, keys: list[str]) -> tuple[list[Column], list[st
     return cols, names
 
 
-def with_chunks(
-    df: DataFrame, keys: list[str], ts_col: str, chunk_seconds: int, max_chunk_rows: int = MAX_CHUNK_ROWS
-) -> DataFrame:
-    """Add ``CHUNK``: ``period * SLICES + slice``, ordered like ``ts_col`` within each key.
-
-    ``keys`` must be non-null columns (see :func:`group_columns`).
-    ``period`` is the ``chunk_seconds`` period of the row; ``slice`` is 0 unless
-    the key holds (by the sample estimate) more than ``max_chunk_rows`` rows in
-    that period, in which case the period is cut into equal time slices.
-    """
-    period = "_period"
-    rows = df.withColumn(period, chunk_of(ts_col, chunk_seconds))
-    fraction = min(1.0, SAMPLE_ROWS_PER_CHUNK / max_chunk_rows)
-    # Only the keys and the period are read for the estimate (the scan prunes the rest).
-    probe = rows.select(*keys, period)
-    if fraction < 1.0:
-        probe = probe.sample(fraction=fraction, seed=20_240_601)
-    counts = probe.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("_n"))
-    estimate = F.col("_n") / F.lit(fraction)
-    slices = F.least(F.ceil(estimate / F.lit(max_chunk_rows)), F.lit(SLICES)).cast("bigint")
-    hot = counts.filter(estimate > F.lit(max_chunk_rows)).select(*keys, period, slices.alias("_slices"))
-    found = hot.limit(BROADCAST_HOT_LIMIT + 1).collect()
-    if not found:
-        return rows.withColumn(CHUNK, F.col(period) * F.lit(SLICES)).drop(period)
-    if len(found) <= BROADCAST_HOT_LIMIT:
-        hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
-    joined = rows.join(hot, [*keys, period], "left")
-    span = chunk_seconds * 1_000_000
-    offset = F.unix_micros(F.col(ts_col)) - F.col(period) * F.lit(span)
-    slice_ = F.coalesce(F.floor(offset * F.col("_slices") / F.lit(span)).cast("bigint"), F.lit(0).cast("bigint"))
-    return joined.withColumn(CHUNK, F.col(period) * F.lit(SLICES) + slice_).drop(period, "_slices")
-
-
 def drop_copies(df: DataFrame, unique: str = "seq") -> DataFrame:
     """Rows equal in ``unique`` are copies of one event; keep one."""
     return df.dropDuplicates([unique])
@@ -118,21 +68,19 @@ def with_prior(
     priors: dict[str, Prior],
     ts_col: str = "observed_at",
     tie_col: str = "seq",
-    chunk_seconds: int = DAY_SECONDS,
+    chunk_seconds: int = CHUNK_SECONDS,
     dedupe: bool = True,
     first_flag: str | None = None,
-    max_chunk_rows: int = MAX_CHUNK_ROWS,
 ) -> DataFrame:
     """Add one column per entry of ``priors`` holding the value from earlier rows.
 
     Rows are ordered per key by ``(ts_col, tie_col)``.  With ``dedupe`` the copies
     of one row (same key and ``tie_col``) are dropped inside the same exchange.
     ``first_flag`` names an optional boolean column: true on each key's first row.
-    ``max_chunk_rows`` bounds the rows of one key in one window partition.
     """
     key_cols, group = group_columns(df, keys)
     part = [*group, CHUNK]
-    chunked = with_chunks(df.select("*", *key_cols), group, ts_col, chunk_seconds, max_chunk_rows)
+    chunked = df.select("*", *key_cols, chunk_of(ts_col, chunk_seconds).alias(CHUNK))
     # One exchange on (key, chunk) serves the de-duplication and the window; the
     # hot key is spread over its chunks.
     rows = chunked.repartition(*part)

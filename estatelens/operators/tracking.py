@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.numeric import is_set, percent_change, round2
-from estatelens.operators.sequence import DAY_SECONDS, Prior, with_prior
+from estatelens.operators.sequence import CHUNK_SECONDS, Prior, with_prior
 
 ALERT_THRESHOLD = 5.0
 
@@ -35,7 +35,7 @@ def _keyed(sightings: DataFrame, *cols: str) -> DataFrame:
     return sightings.filter(F.col("fingerprint").isNotNull()).select(*base, *extra)
 
 
-def price_steps(sightings: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def price_steps(sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Every sighting with the listing's last known RON and EUR prices and its change kind.
 
     Adds ``old_ron``, ``old_eur`` (last non-null earlier values), ``ron_change``,
@@ -60,7 +60,7 @@ def price_steps(sightings: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataF
     )
 
 
-def track_prices(sightings: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def track_prices(sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """The eleven price-tracking columns of every listing after all its sightings.
 
     The first sighting sets both extremes to its RON price; each later change
@@ -113,7 +113,7 @@ def track_prices(sightings: DataFrame, chunk_seconds: int = DAY_SECONDS) -> Data
     )
 
 
-def price_change_log(sightings: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def price_change_log(sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """One row per sighting where a listing's RON or EUR price takes a new non-null value.
 
     Each listing's first sighting is never logged.  Deltas exist only when old
@@ -157,7 +157,7 @@ def price_change_log(sightings: DataFrame, chunk_seconds: int = DAY_SECONDS) ->
 
 
 def field_change_log(
-    sightings: DataFrame, fields: list[str] | None = None, chunk_seconds: int = DAY_SECONDS
+    sightings: DataFrame, fields: list[str] | None = None, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """Per changing sighting, a map of field to ``{old, new}`` (as text) and the change count.
 
@@ -198,7 +198,7 @@ def field_change_log(
     )
 
 
-def price_deltas(sightings: DataFrame, threshold: float = ALERT_THRESHOLD, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def price_deltas(sightings: DataFrame, threshold: float = ALERT_THRESHOLD, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Change of each sighting's RON price against the previous sighting of its listing.
 
     Both change and percent are 0 when either price is null or 0; ``notify`` is

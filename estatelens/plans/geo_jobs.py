@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import geo
+from estatelens.sources.store import saved
 from estatelens.sources.tables import read_sightings, read_table
 
 _KEY = """nullif(concat_ws('|', nullif(lower(trim(address)), ''), nullif(lower(trim(city)), ''),
@@ -76,17 +77,20 @@ def geocode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_geocache(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cache after folding in replies: a counting reply replaces or adds its key; others keep theirs."""
-    return geo.merge_geocache(read_table(spark, tables_dir, "geocache"), read_table(spark, tables_dir, "geocoder_replies"))
+    """The cache after folding in replies: a counting reply replaces or adds its key; others keep theirs. Kept as the new cache."""
+    cache = geo.merge_geocache(read_table(spark, tables_dir, "geocache"), read_table(spark, tables_dir, "geocoder_replies"))
+    return saved(cache, "geocache", tables_dir)
 
 
 def geocode_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per distinct sighting key: coordinates from the refreshed cache, and hit, miss or backlog."""
-    return geo.geocode_listings(
-        read_sightings(spark, tables_dir),
-        read_table(spark, tables_dir, "geocache"),
-        read_table(spark, tables_dir, "geocoder_replies"),
-    )
+    """Per distinct sighting key: coordinates from the refreshed cache, and hit, miss or backlog.
+
+    The refreshed cache and the keys that it lacks are kept for the next geocoding run.
+    """
+    found = geo.geocode_listings(read_sightings(spark, tables_dir), merge_geocache(spark, tables_dir))
+    found = saved(found, "geocoded_keys", tables_dir)
+    saved(found.where("outcome = 'backlog'").select("cache_key"), "geocode_backlog", tables_dir)
+    return found
 
 
 def select_json_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

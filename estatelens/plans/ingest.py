@@ -1,8 +1,9 @@
 """End-to-end jobs: captured pages to validated sightings, listing refresh, and the daily run ingest.
 
 Writes go under the session's checkpoint folder (``state_dir``) as versioned
-Parquet: a rerun of the same step overwrites its own output, so every job can
-be restarted after a stop without duplicating rows.
+Parquet: a rerun of the same step writes a new version of its own output, and
+readers take the newest complete one. So every job can be restarted after a
+stop without duplicating rows or disturbing readers.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
     removed listing is seen even when its page is not a 200).  Only ``seq``,
     ``url`` and the natively derived columns travel with the parsed fields.
     """
-    profiled = with_profile(ex.spread(pages), jobs)
+    profiled = with_profile(pages, jobs)
     ld = F.try_parse_json(ex.json_ld_text(F.col("html")))
     gate = F.coalesce(
         F.when(F.col("profile") == "sitemap", st.gate_reason("sitemap"))
@@ -56,7 +57,7 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
             "gate_reason": gate,
             "external_id": last_path_segment(F.col("url")),
             "ld_description": F.try_variant_get(ld, "$.description", "string"),
-            "ld_price": F.try_variant_get(ld, "$.offers.price", "double"),
+            "ld_price": ex.number_at(ld, "$.offers.price"),
             "ld_currency": F.try_variant_get(ld, "$.offers.priceCurrency", "string"),
             "embedded": ex.embedded_price(F.col("html")),
             "type_hint": _slug_type(F.col("url")),
@@ -64,7 +65,7 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
     )
     keep = [
         "url", "request_url", "http_status", "fetched_at", "job_id", "profile", "gate_reason", "external_id",
-        "response_status", "phrase_status", "ld_description", "ld_price", "ld_currency", "embedded", "type_hint",
+        "response_status", "ld_description", "ld_price", "ld_currency", "embedded", "type_hint",
     ]
     parsed = ex.extract_fields(native, PAGE_SIGHTING_FIELDS, keep=keep)
     # Build the shared intermediate values once per page in their own projection.
@@ -191,14 +192,13 @@ def accepted_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all sightings into the stored listings and write the snapshot and both change logs.
 
-    Outputs go to a fixed version under the job's state folder (a rerun
-    overwrites them); the written snapshot is returned.
+    Outputs are new versions under the job's state folder; the written snapshot is returned.
     """
     work = store.state_dir(spark, "refresh_listings", tables_dir)
     snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), accepted_sightings(spark, tables_dir))
-    price_log.write.mode("overwrite").parquet(f"{work}/price_changes")
-    field_log.write.mode("overwrite").parquet(f"{work}/field_changes")
-    path = store.write_version(snapshot, f"{work}/listings", 0)
+    store.write_next(price_log, f"{work}/price_changes")
+    store.write_next(field_log, f"{work}/field_changes")
+    path = store.write_next(snapshot, f"{work}/listings")
     return spark.read.schema(schemas.LISTING_STORE).parquet(path)
 
 
@@ -218,7 +218,7 @@ def upsert_listings(spark: SparkSession, tables_dir: str, batches: int = 4) -> D
     step = max(1, (hi - lo) // batches + 1)
     for i in range(batches):
         part = sightings.filter((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
-        path = store.write_version(lst.upsert_listings(current, part), f"{work}/listings", i)
+        path = store.write_next(lst.upsert_listings(current, part), f"{work}/listings")
         current = spark.read.schema(schemas.LISTING_STORE).parquet(path)
     return current
 
@@ -235,8 +235,8 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
        under ``job_id=<run>`` (accepted) and the quarantine (rejected);
     2. the listing snapshot is refreshed from the stored table and every
        accepted sighting logged so far;
-    3. a job-ledger row and a run-metrics row are written for the run.
-    Each step overwrites only its own run's output, so the job can be rerun.
+    3. the run's price changes, its job-ledger row and its run-metrics row are written.
+    Each step writes a new version of its own run's output, so the job can be rerun.
     Returns the run's ledger and metrics as one row.
     """
     jobs = read_table(spark, tables_dir, "scrape_jobs")
@@ -246,22 +246,20 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
     pages = read_table(spark, tables_dir, "captured_pages").filter(F.col("job_id") == job_id)
     # The page parse runs once: its output is written, and every later step
     # (observations, quarantine, ledger) reads the written rows.
-    validated_dir = f"{work}/validated/job_id={job_id}"
-    sightings_from_pages(pages, jobs).write.mode("overwrite").parquet(validated_dir)
-    validated = spark.read.parquet(validated_dir)
+    validated = spark.read.parquet(store.write_next(sightings_from_pages(pages, jobs), f"{work}/validated/job_id={job_id}"))
     accepted, quarantined = validate.split_validated(validated)
-    accepted.select(*schemas.SIGHTINGS.fieldNames()).write.mode("overwrite").parquet(
-        f"{work}/observations/job_id={job_id}"
-    )
-    quarantined.write.mode("overwrite").parquet(f"{work}/quarantine/job_id={job_id}")
-    observations = (
-        spark.read.schema(schemas.SIGHTINGS).option("basePath", f"{work}/observations").parquet(f"{work}/observations")
-    )
+    store.write_next(accepted.select(*schemas.SIGHTINGS.fieldNames()), f"{work}/observations/job_id={job_id}")
+    store.write_next(quarantined, f"{work}/quarantine/job_id={job_id}")
+    logged = [store.latest_version(spark, f"{work}/observations/{run}") for run in store.list_children(spark, f"{work}/observations")]
+    observations = spark.read.schema(schemas.SIGHTINGS).parquet(*[path for path in logged if path])
     snapshot, price_log, _ = refresh(read_listing_store(spark, tables_dir), observations)
-    store.write_version(snapshot, f"{work}/listings", 0)
+    store.write_next(snapshot, f"{work}/listings")
+    price_log = price_log.filter(F.col("job_id") == job_id)
+    price_log = spark.read.schema(price_log.schema).parquet(store.write_next(price_log, f"{work}/price_changes/job_id={job_id}"))
     run_sightings = observations.filter(F.col("job_id") == job_id)
     fetches = read_table(spark, tables_dir, "fetch_log").filter(F.col("job_id") == job_id)
     ledger = runs.job_ledger(run_jobs, validated.drop("reject_reason", "violations", "accepted"), price_log)
     metrics = runs.run_metrics(run_jobs, fetches, run_sightings)
-    metrics.write.mode("overwrite").parquet(f"{work}/run_metrics/job_id={job_id}")
+    store.write_next(ledger, f"{work}/job_ledger/job_id={job_id}")
+    store.write_next(metrics, f"{work}/run_metrics/job_id={job_id}")
     return ledger.join(metrics.drop("spider_name", "run_date"), "job_id")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelens.operators import reports
 from estatelens.operators.listings import evolve_schema
 from estatelens.sources.export import export_records
-from estatelens.sources.tables import read_listing_store, read_table
+from estatelens.sources.store import saved
+from estatelens.sources.tables import read_listing_store, read_table, table_path
 
 STORE_AS_OF = "2026-06-16 00:00:00"
 
@@ -212,8 +213,9 @@ def listings_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evolve_listing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing table with every tracking column present (missing ones added with defaults)."""
-    return evolve_schema(read_listing_store(spark, tables_dir))
+    """The listing table with every tracking column present (missing ones added with defaults), written anew."""
+    # The file's own columns tell which are missing.
+    return saved(evolve_schema(spark.read.parquet(table_path(tables_dir, "listing_store"))), "evolved_listings", tables_dir)
 
 
 def export_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

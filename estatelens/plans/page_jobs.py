@@ -93,8 +93,7 @@ FROM s
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured pages, spread over all cores when the files give fewer splits than cores."""
-    return ex.spread(read_table(spark, tables_dir, "captured_pages"))
+    return read_table(spark, tables_dir, "captured_pages")
 
 
 def _fields(spark: SparkSession, tables_dir: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -158,7 +157,7 @@ def extract_media_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature texts of each page trimmed of (Unicode) whitespace, empties dropped."""
-    return ex.clean_text_fields(_fields(spark, tables_dir, ["features"]))
+    return ex.clean_text_fields(_fields(spark, tables_dir, ["first_features"]))
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +188,7 @@ def resolve_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     ld = F.try_parse_json(ex.json_ld_text(F.col("html")))
     pages = pages.withColumns(
         {
-            "ld_price": F.try_variant_get(ld, "$.offers.price", "double"),
+            "ld_price": ex.number_at(ld, "$.offers.price"),
             "ld_currency": F.try_variant_get(ld, "$.offers.priceCurrency", "string"),
             "embedded": ex.embedded_price(F.col("html")),
         }
@@ -251,7 +250,7 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = items.native_status_columns(pages).withColumn("external_id", last_path_segment(F.col("url")))
     fields = ex.extract_fields(
         pages,
-        ["title", "status_banner", "removed_marker", "rented_marker"],
-        keep=["profile", "external_id", "response_status", "phrase_status"],
+        ["title", "og_title", "status_banner", "notices", "removed_marker", "rented_marker"],
+        keep=["profile", "external_id", "response_status"],
     )
     return items.classify_status(fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import tracking
+from estatelens.sources.store import saved
 from estatelens.sources.tables import read_sightings
 
 _ORDERED_STEPS = """
@@ -100,13 +101,13 @@ def track_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per sighting where a listing's RON or EUR price takes a new non-null value."""
-    return tracking.price_change_log(read_sightings(spark, tables_dir))
+    """One row per sighting where a listing's RON or EUR price takes a new non-null value; kept in the price-change log."""
+    return saved(tracking.price_change_log(read_sightings(spark, tables_dir)), "price_changes", tables_dir)
 
 
 def field_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per changing sighting, a map of field to ``{old, new}`` (as text) and the change count."""
-    return tracking.field_change_log(read_sightings(spark, tables_dir))
+    """Per changing sighting, a map of field to ``{old, new}`` (as text) and the change count; kept in the field-change log."""
+    return saved(tracking.field_change_log(read_sightings(spark, tables_dir)), "field_changes", tables_dir)
 
 
 def price_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

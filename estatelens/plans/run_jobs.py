@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import runs, tracking
+from estatelens.sources.store import saved
 from estatelens.sources.tables import read_sightings, read_table
 
 _ONE_PER_SEQ = "(SELECT DISTINCT ON (seq) * FROM sightings)"
@@ -124,12 +125,13 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One metrics row per run (the rows a run-metrics store appends)."""
-    return runs.run_metrics(
+    """One metrics row per run, kept in the run-metrics store."""
+    metrics = runs.run_metrics(
         read_table(spark, tables_dir, "scrape_jobs"),
         read_table(spark, tables_dir, "fetch_log"),
         read_sightings(spark, tables_dir),
     )
+    return saved(metrics, "run_metrics", tables_dir)
 
 
 def job_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import keys, market, normalize, validate, windows
+from estatelens.sources.store import saved
 from estatelens.sources.tables import read_listing_store, read_sightings
 
 CRAWL_AS_OF = "2026-09-29 00:00:00"
@@ -173,10 +174,12 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Required fields, defaults and constraints on every sighting: seq, reason, violations, accepted."""
-    return validate.validate_sightings(_one_per_seq(spark, tables_dir)).select(
-        "seq", "reject_reason", "violations", "accepted"
-    )
+    """Required fields, defaults and constraints on every sighting: seq, reason, violations, accepted.
+
+    The whole rows are kept in two parts: ``accepted=true`` with defaults applied, and ``accepted=false``, the quarantine.
+    """
+    checked = validate.validate_sightings(_one_per_seq(spark, tables_dir))
+    return saved(checked, "validated_sightings", tables_dir, "accepted").select("seq", "reject_reason", "violations", "accepted")
 
 
 def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

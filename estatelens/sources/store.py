@@ -70,6 +70,24 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
+def write_next(df: DataFrame, table_dir: str, *partition_by: str) -> str:
+    """Write ``df`` as a new version and return its path; earlier versions stay for those who read them."""
+    numbers = [int(n[2:]) for n in list_children(df.sparkSession, table_dir) if n.startswith("v=") and n[2:].isdigit()]
+    path = f"{table_dir}/v={max(numbers, default=-1) + 1}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def saved(df: DataFrame, name: str, source: str, *partition_by: str) -> DataFrame:
+    """``df`` added to the store ``name`` as the newest version of what ``source`` gives, and read back.
+
+    Each source has its own part of a store. Readers take the newest version of each part
+    (:func:`latest_version`), so a job that runs again adds no duplicates.
+    """
+    path = write_next(df, state_dir(df.sparkSession, name, source), *partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     """Idempotent write of one micro-batch: a replay of the same id overwrites its own folder."""
     df.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")

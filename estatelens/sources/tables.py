@@ -31,12 +31,10 @@ def read_listing_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_store")
 
 
-def write_listing_snapshot(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
+def write_listing_snapshot(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of a listing snapshot table and return its path.
 
     Readers take the newest complete version (:func:`store.latest_version`), so a
     half-written version is never read.
     """
-    latest = store.latest_version(spark, table_dir)
-    version = 0 if latest is None else int(latest.rsplit("v=", 1)[1]) + 1
-    return store.write_version(df.select(*schemas.LISTING_STORE.fieldNames()), table_dir, version)
+    return store.write_next(df.select(*schemas.LISTING_STORE.fieldNames()), table_dir)

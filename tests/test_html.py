@@ -34,7 +34,7 @@ def test_nested_gallery_counts_each_image_once():
 
 def test_page_extractions(spark):
     pages = spark.createDataFrame([(1, "https://e.x/oferta/p-9", PAGE)], "seq bigint, url string, html string")
-    fields = ex.extract_fields(pages, ["features", "photos", "agency", "links", "price_text", "update_text"])
+    fields = ex.extract_fields(pages, ["features", "first_features", "photos", "agency", "links", "price_text", "update_text"])
     cleaned = ex.clean_text_fields(fields).first()
     assert cleaned["features"] == "Camere3, Balcon mare" and cleaned["first_feature"] == "camere3"
     media = ex.extract_media_agency(fields).first()

@@ -76,8 +76,8 @@ def test_export_round_trips_and_keeps_nulls(spark, odd_dir, scratch_dir):
 def test_snapshot_versions_advance(spark, odd_dir, scratch_dir):
     table = os.path.join(scratch_dir, "listings")
     listings = read_listing_store(spark, odd_dir)
-    first = write_listing_snapshot(spark, listings, table)
-    second = write_listing_snapshot(spark, listings.limit(3), table)
+    first = write_listing_snapshot(listings, table)
+    second = write_listing_snapshot(listings.limit(3), table)
     assert first.endswith("v=0") and second.endswith("v=1")
     latest = store.latest_version(spark, table)
     assert latest == second

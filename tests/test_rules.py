@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelens.operators import extract as ex
 from estatelens.operators import normalize as norm
 from estatelens.operators import status as st
-from estatelens.operators import validate
+from estatelens.operators import page_items, reports, validate
 from estatelens.operators.runs import price_bands
+from estatelens.sources import sitemaps
 
 
 def one_column(spark, values, kind="string"):
@@ -107,19 +109,70 @@ def test_status_cascade(spark):
             (2, "https://e.x/oferta/a-12345", "https://e.x/oferta/a-12345", 503, [], "<p>x</p>"),
             (3, "https://e.x/oferta/a-12345", "https://e.x/oferta/a-12345", 403, [], "<p>plain</p>"),
             (4, "https://e.x/search", "https://e.x/oferta/a-1", 200, ["https://e.x/search?q"], "<p>x</p>"),
-            (5, "https://e.x/oferta/a-12345", "https://e.x/oferta/a-12345", 200, [], '<b class="badge">under offer</b>'),
-            (6, "https://e.x/oferta/a-12345", "https://e.x/oferta/a-12345", 200, [], "<p>listing expired</p>"),
-            (7, "https://e.x/oferta/a-12345", "https://e.x/oferta/a-12345", 200, [], "<p>not found</p>"),
         ],
         "seq bigint, url string, request_url string, http_status int, redirect_urls array<string>, html string",
     )
     got = {
         r["seq"]: r["s"]
-        for r in pages.select("seq", F.coalesce(st.status_from_response(), st.status_from_content("classic"),
-                                               F.lit(st.ACTIVE)).alias("s")).collect()
+        for r in pages.select("seq", F.coalesce(st.status_from_response(), F.lit(st.ACTIVE)).alias("s")).collect()
     }
-    assert got == {1: "non_active", 2: "blocked", 3: "ad_active", 4: "non_active", 5: "rented", 6: "non_active",
-                   7: "ad_active"}
+    assert got == {1: "non_active", 2: "blocked", 3: "ad_active", 4: "non_active"}
+
+
+@pytest.mark.parametrize(
+    ("body", "status"),
+    [
+        ('<h1>Apartament</h1><span class="badge status">Închiriat</span>', "rented"),
+        ('<h1>Apartament</h1><span class="badge">De închiriat</span>', "ad_active"),
+        ('<h1>Apartament</h1><div class="alert alert-warning">Anunțul nu mai este disponibil</div>', "non_active"),
+        ('<h1>Apartament</h1><div class="alert">Anunț șters de proprietar</div>', "non_active"),
+        ('<h1>Apartament</h1><div class="badge">This flat is already rented</div>', "rented"),
+        ("<h1>Apartament</h1><p>Proprietarul a vândut mașina; locul de parcare nu mai este ocupat.</p>", "ad_active"),
+        ('<meta property="og:title" content="Apartament"><p>Două camere</p>', "ad_active"),
+        ("<p>Două camere</p>", "non_active"),
+    ],
+)
+def test_status_from_page_text(spark, body, status):
+    # Pages made up for the test.
+    page = [(1, "https://e.x/oferta/a-12345", body, "classic", "a-12345", None)]
+    pages = spark.createDataFrame(page, "seq bigint, url string, html string, profile string, external_id string, response_status string")
+    fields = ["title", "og_title", "status_banner", "notices", "removed_marker", "rented_marker"]
+    parsed = ex.extract_fields(pages, fields, keep=["profile", "external_id", "response_status"])
+    assert page_items.classify_status(parsed).first()["status"] == status
+
+
+def test_only_the_first_feature_list_counts(spark):
+    html = '<ul class="features"><li> Balcon </li><li></li><li>Lift</li></ul><ul class="features"><li>Similar</li></ul>'
+    pages = spark.createDataFrame([(1, "https://e.x/a", html)], "seq bigint, url string, html string")
+    row = ex.clean_text_fields(ex.extract_fields(pages, ["first_features"])).first()
+    assert (row["features"], row["first_feature"]) == ("Balcon, Lift", "balcon")
+
+
+@pytest.mark.parametrize(
+    ("price", "want"),
+    [("450", 450.0), ('"450.5"', 450.5), ('"450d"', None), ("true", None), ("null", None), ('"1e3"', 1000.0), ("[1]", None)],
+)
+def test_json_ld_price_is_a_number_or_numeric_text(spark, price, want):
+    html = '<script type="application/ld+json">{"offers": {"price": %s}}</script>' % price
+    pages = spark.createDataFrame([(1, html)], "seq bigint, html string")
+    assert ex.extract_json_ld(pages).first()["price"] == want
+
+
+def test_history_positions_count_every_element(spark):
+    text = '["x", {"date": "d1", "ron": 5, "eur": "7"}, null, {"date": "d2", "ron": true}]'
+    rows = reports.explode_price_history(spark.createDataFrame([("f", text), ("g", "no json"), ("h", None)], "fingerprint string, price_history string"))
+    assert [tuple(r) for r in rows.collect()] == [("f", 1, "d1", 5.0, None), ("f", 3, "d2", None, None)]
+
+
+def test_sitemap_root_with_a_prefix(spark):
+    namespace = "http://www.sitemaps.org/schemas/sitemap/0.9"
+    docs = [
+        ("a", f'<?xml version="1.0"?><sm:urlset xmlns:sm="{namespace}"><sm:url><sm:loc> u1 </sm:loc></sm:url></sm:urlset>'),
+        ("b", f'<urlset xmlns="{namespace}"><url><loc>u2</loc></url></urlset>'),
+        ("c", f'<x:urlset xmlns:x="http://other" xmlns:sm="{namespace}"><x:url><x:loc>u3</x:loc></x:url></x:urlset>'),
+    ]
+    rows = sitemaps.explode_sitemaps(spark.createDataFrame(docs, "url string, xml string")).collect()
+    assert sorted((r["parent_url"], r["doc_type"], r["position"], r["loc"]) for r in rows) == [("a", "urlset", 0, "u1"), ("b", "urlset", 0, "u2")]
 
 
 def test_price_band_edges(spark):

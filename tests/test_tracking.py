@@ -12,7 +12,7 @@ from estatelens import schemas
 from estatelens.operators import tracking
 from estatelens.operators.listings import upsert_listings
 from estatelens.operators.reports import trend_label
-from estatelens.operators.sequence import CHUNK, DAY_SECONDS, Prior, group_columns, with_chunks, with_prior
+from estatelens.operators.sequence import Prior, with_prior
 
 T0 = datetime(2026, 6, 1)
 ROW_FIELDS = ["fingerprint", "observed_at", "seq", "price_ron", "price_eur", "job_id"]
@@ -232,8 +232,8 @@ def prior_model(rows):
     return out
 
 
-@pytest.mark.parametrize("max_chunk_rows", [1, 3, 1_000_000])
-def test_with_prior_splits_hot_days_without_changing_results(spark, max_chunk_rows):
+@pytest.mark.parametrize("chunk_seconds", [1, 7, 3600, 86_400])
+def test_with_prior_equals_the_sequential_model_for_any_chunk(spark, chunk_seconds):
     rows = random_rows(11)
     # A burst: the hot key seen many times within one minute, and a null key.
     rows += [("hot", T0 + timedelta(days=3, seconds=s), 5000 + s, float(900 + s), None) for s in range(50)]
@@ -243,7 +243,7 @@ def test_with_prior_splits_hot_days_without_changing_results(spark, max_chunk_ro
         ["fingerprint"],
         {"old_ron": Prior("price_ron"), "prev_eur": Prior("price_eur", skip_nulls=False)},
         first_flag="first",
-        max_chunk_rows=max_chunk_rows,
+        chunk_seconds=chunk_seconds,
     ).collect()
     want = prior_model(rows)
     assert len(got) == len(want)
@@ -251,19 +251,12 @@ def test_with_prior_splits_hot_days_without_changing_results(spark, max_chunk_ro
         assert (r["old_ron"], r["prev_eur"], r["first"]) == want[r["seq"]], r["seq"]
 
 
-def test_dense_day_is_found_from_a_sample_and_sliced(spark):
-    # One key with 6,000 rows within one day, a second with 40; slices of ~2,000 rows.
+def test_a_listing_seen_every_few_seconds(spark):
     rows = [("dense", T0 + timedelta(seconds=10 * i), i, float(i % 97), None) for i in range(6000)]
     rows += [("sparse", T0 + timedelta(minutes=i), 10_000 + i, 5.0, None) for i in range(40)]
     frame = sightings_frame(spark, rows)
-    cols, group = group_columns(frame, ["fingerprint"])
-    chunked = with_chunks(frame.select("*", *cols), group, "observed_at", DAY_SECONDS, max_chunk_rows=2000)
-    per_key = {r["fingerprint"]: r["n"] for r in
-               chunked.groupBy("fingerprint").agg(F.countDistinct(CHUNK).alias("n")).collect()}
-    assert per_key["sparse"] == 1
-    assert 2 <= per_key["dense"] <= 5
     got = with_prior(frame, ["fingerprint"], {"old_ron": Prior("price_ron"), "prev_eur": Prior("price_eur", False)},
-                     first_flag="first", max_chunk_rows=2000).collect()
+                     first_flag="first").collect()
     want = prior_model(rows)
     assert len(got) == len(want)
     assert all((r["old_ron"], r["prev_eur"], r["first"]) == want[r["seq"]] for r in got)
