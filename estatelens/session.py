@@ -38,6 +38,8 @@ def local_session(app: str = "estatelens", cores: int = 8, checkpoint_dir: str |
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Pages run to ~40 KB: 512 rows keep an Arrow batch of them near 20 MB.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
