@@ -36,42 +36,52 @@ def signature(text: Column) -> Column:
     A text of fewer than :data:`KMER_WORDS` words is one k-mer; a text without words has an empty signature.
     """
 
+    top = lambda x: F.shiftright(x, 32)
+    bucket = lambda x: F.shiftright(x, 64 - BUCKET_BITS)
+    packed = lambda h, at: h.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(at.cast("long"))
+    place = lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF))
+
     def kmers(words: Column) -> Column:
-        at = lambda i, k: F.coalesce(F.get(words, i + k), F.lit(""))
+        """Each k-mer as one long, half hash and half place in the text, in order of the hashes."""
         last = F.greatest(F.size(words) - KMER_WORDS, F.lit(0))
-        found = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(F.xxhash64(*(at(i, k) for k in range(KMER_WORDS))).alias("h"), i.alias("at")))
+        found = F.transform(F.sequence(F.lit(0), last), lambda i: packed(F.xxhash64(*(F.get(words, i + k) for k in range(KMER_WORDS))), i))
         return F.when(F.size(words) > 0, F.sort_array(found)).otherwise(F.slice(found, 1, 0))
 
-    def numbered(sorted_: Column) -> Column:
-        """Equal k-mers lie side by side, so a k-mer's number is its distance from where their run starts."""
-        runs = F.filter(F.transform(sorted_, lambda x, i: F.when((i == 0) | (x.h != F.get(sorted_, i - 1).h), i)), lambda i: i.isNotNull())
+    def smallest(found: Column) -> Column:
+        return F.filter(found, lambda x, i: (i < 2) | (bucket(F.get(found, i - 2)) != bucket(x)))
+
+    def numbered(repeats: Column) -> Column:
+        """Equal k-mers lie side by side, so a repeat's number is its distance from where their run starts."""
+        runs = F.filter(F.transform(repeats, lambda x, i: F.when((i == 0) | (top(x) != top(F.get(repeats, i - 1))), i)), lambda i: i.isNotNull())
 
         def run(begins: Column) -> Column:
             def one(begin: Column, j: Column) -> Column:
-                end = F.coalesce(F.get(begins, j + 1), F.size(sorted_)) - 1
-                return F.transform(F.sequence(begin, end), lambda p: F.struct(F.xxhash64(F.get(sorted_, p).h, p - begin).alias("h"), F.get(sorted_, p).at.alias("at")))
+                end = F.coalesce(F.get(begins, j + 1), F.size(repeats)) - begin
+                return F.transform(F.slice(repeats, begin + 1, end), lambda x, n: packed(F.xxhash64(top(x), n), place(x)))
 
             return F.sort_array(F.flatten(F.transform(begins, one)))
 
         return let(runs, run)
 
-    bucket = lambda x: F.shiftright(x.h, 64 - BUCKET_BITS)
-
-    def smallest(found: Column) -> Column:
-        return F.filter(found, lambda x, i: (i < 2) | (bucket(F.get(found, i - 2)) != bucket(x)))
+    def kept(sorted_: Column) -> Column:
+        """The two smallest of each bucket. A k-mer's first occurrence keeps its hash; only repeats are hashed anew and sorted."""
+        again = lambda x, i: (i > 0) & (top(F.get(sorted_, i - 1)) == top(x))
+        firsts = F.filter(sorted_, lambda x, i: ~again(x, i))
+        repeats = let(F.filter(sorted_, again), numbered)
+        return let(F.sort_array(F.concat(let(firsts, smallest), let(repeats, smallest))), smallest)
 
-    def tuples(kept: Column) -> Column:
+    def tuples(found: Column) -> Column:
         def one(x: Column, i: Column) -> Column:
-            before, after = F.get(kept, i - 1), F.get(kept, i + 1)
-            pair = F.when(x.at < after.at, F.xxhash64(x.h, after.h)).otherwise(F.xxhash64(after.h, x.h))
-            joined = F.when(bucket(after) == bucket(x), pair).otherwise(F.xxhash64(x.h))
+            before, after = F.get(found, i - 1), F.get(found, i + 1)
+            pair = F.when(place(x) < place(after), F.xxhash64(top(x), top(after))).otherwise(F.xxhash64(top(after), top(x)))
+            joined = F.when(bucket(after) == bucket(x), pair).otherwise(F.xxhash64(top(x)))
             first = (i == 0) | (bucket(before) != bucket(x))
             return F.when(first, F.shiftleft(bucket(x), 32).bitwiseOR(joined.bitwiseAND(F.lit(0xFFFFFFFF))))
 
-        return F.filter(F.transform(kept, one), lambda h: h.isNotNull())
+        return F.filter(F.transform(found, one), lambda h: h.isNotNull())
 
     words = F.regexp_extract_all(text, F.lit(rf"[^\x20\x09-\x0D]{{1,{LONGEST_WORD}}}"), F.lit(0))
-    return let(let(let(let(words, kmers), numbered), smallest), tuples)
+    return let(let(let(words, kmers), kept), tuples)
 
 
 def likeness(a: Column, b: Column) -> Column:
