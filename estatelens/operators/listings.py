@@ -1,11 +1,15 @@
 """The listing table: schema evolution and merging sightings into current listings.
 
 ``upsert_listings`` folds sightings into the stored rows under per-column
-rules.  The stored row acts as the earliest observation of its key, so a
-merge over many batches equals one merge over all of them.  Every rule is a
-per-key aggregate (``max_by``/``min_by`` on the sighting order), so Spark
+rules.  The stored row acts as the earliest observation of its key.  Every rule
+is a per-key aggregate (``max_by``/``min_by`` on the sighting order), so Spark
 combines partial results map-side and a heavily re-sighted listing is reduced
 before the shuffle.
+
+A merged row no longer says when each of its values was seen, so a late
+sighting can't be placed by looking at it.  ``merge_batch`` therefore merges the
+listings that a batch touches again from their own sightings.  Any split into
+batches gives the same table as one merge.
 """
 
 from __future__ import annotations
@@ -119,7 +123,7 @@ def upsert_listings(
         F.max(F.when(~F.col("_stored"), F.col("seq").isNull().cast("int"))).alias("_null_seq"),
         F.max("id").alias("id"),
         F.max("owner_id").alias("owner_id"),
-        F.min(F.when(F.col("_stored"), F.col("created_at")).otherwise(F.col("observed_at"))).alias("created_at"),
+        F.coalesce(F.max("created_at"), F.min("observed_at")).alias("created_at"),
         F.max("updated_at").alias("_stored_updated"),
         F.max(F.col("_stored").cast("int")).alias("_was_stored"),
     ]
@@ -133,7 +137,7 @@ def upsert_listings(
         (F.col("_null_seq") == 1) & F.col("_hi_seq").isNotNull()
     )
     updated_at = (
-        F.when(was_stored & has_fresh, F.col("_latest.observed_at"))
+        F.when(was_stored & has_fresh, F.greatest("_stored_updated", "_latest.observed_at"))
         .when(was_stored, F.col("_stored_updated"))
         .when(several_fresh, F.col("_latest.observed_at"))
     )
@@ -166,6 +170,19 @@ def upsert_listings(
     return joined.select(*out_cols)
 
 
+def merge_batch(merged: DataFrame, listings: DataFrame, sightings: DataFrame, batch: DataFrame) -> DataFrame:
+    """``merged`` after a further ``batch`` of sightings.
+
+    ``listings`` is the table as it was before any sighting, ``sightings`` all sightings so far, the batch
+    included.  Only fingerprints in the batch are merged again; all other rows are taken over as they are.
+    """
+    touched = batch.select("fingerprint").distinct()
+    again = upsert_listings(
+        listings.join(touched, "fingerprint", "left_semi"), sightings.join(touched, "fingerprint", "left_semi")
+    )
+    return merged.join(touched, "fingerprint", "left_anti").select(*again.columns).unionByName(again)
+
+
 SEED_TIME = "1970-01-01 00:00:00"
 
 

@@ -17,7 +17,7 @@ from estatelens.operators import extract as ex
 from estatelens.operators import listings as lst
 from estatelens.operators import normalize as norm
 from estatelens.operators import page_items as items
-from estatelens.operators import pipeline
+from estatelens.operators import merge_history, pipeline
 from estatelens.operators import runs, tracking, validate
 from estatelens.operators import status as st
 from estatelens.operators.discover import url_external_id
@@ -175,9 +175,10 @@ def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh(listings: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The merged listing snapshot and both change logs for a set of sightings."""
+    """The merged listing snapshot and both change logs for a set of sightings. Listings without a sighting stay as they are."""
+    listings = lst.evolve_schema(listings)
     return (
-        lst.upsert_listings(listings, sightings),
+        lst.merge_batch(listings, listings, sightings, sightings),
         tracking.price_change_log(sightings),
         tracking.field_change_log(sightings),
     )
@@ -205,24 +206,33 @@ def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_listings(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Merge sightings batch after batch (by arrival order) into the stored listings.
 
-    Each batch's merge reads the previous batch's written snapshot, so lineage
-    stays one batch deep.
+    Each batch reads the snapshot that the batch before it wrote and merges only the listings it touches again,
+    so a sighting that arrives late changes what it would have changed on time.
     """
     work = store.state_dir(spark, "upsert_listings", tables_dir)
     sightings = accepted_sightings(spark, tables_dir)
     bounds = sightings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    current = read_listing_store(spark, tables_dir)
+    exported = lst.evolve_schema(read_listing_store(spark, tables_dir))
     if bounds["lo"] is None:
-        return lst.evolve_schema(current)
+        return exported
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     step = max(1, (hi - lo) // batches + 1)
+    current = exported
     for i in range(batches):
-        part = sightings.filter((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
-        path = store.write_next(lst.upsert_listings(current, part), f"{work}/listings")
+        so_far = sightings.filter(F.col("seq") < lo + (i + 1) * step)
+        batch = so_far.filter(F.col("seq") >= lo + i * step)
+        path = store.write_next(lst.merge_batch(current, exported, so_far, batch), f"{work}/listings")
         current = spark.read.schema(schemas.LISTING_STORE).parquet(path)
     return current
 
 
+def listing_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing and crawl run, the run (by rank) in which each tracked column last changed."""
+    return merge_history.last_changes(
+        read_listing_store(spark, tables_dir), accepted_sightings(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs")
+    )
+
+
 def latest_run(jobs: DataFrame) -> str | None:
     row = jobs.orderBy(F.col("started_at").desc(), F.col("job_id").desc()).select("job_id").first()
     return None if row is None else row["job_id"]

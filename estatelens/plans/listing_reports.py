@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import reports
+from estatelens.operators import asking_prices, removals, reports
 from estatelens.operators.listings import evolve_schema
 from estatelens.sources.export import export_records
 from estatelens.sources.store import saved
@@ -246,3 +246,18 @@ def stale_active_listings(spark: SparkSession, tables_dir: str, runs: int = 3) -
         read_table(spark, tables_dir, "scrape_jobs"),
         runs,
     )
+
+
+def appraise_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each priced listing with the price that comparable listings suggest, and its distance from it in percent."""
+    return asking_prices.appraise_listings(read_listing_store(spark, tables_dir))
+
+
+def mark_removed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active listings whose latest pages show that they are gone; the listing table is written with them set to non-active."""
+    listings = read_listing_store(spark, tables_dir)
+    # Written first: the pages are searched once, and only the verdicts are joined.
+    verdicts = saved(removals.page_verdicts(read_table(spark, tables_dir, "captured_pages")), "page_verdicts", tables_dir)
+    removed = saved(removals.removed_listings(listings, verdicts), "removed_listings", tables_dir)
+    saved(removals.with_removals(listings, removed), "listings_after_removals", tables_dir)
+    return removed

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import runs, tracking
+from estatelens.operators import run_diagnosis, runs, tracking
 from estatelens.sources.store import saved
 from estatelens.sources.tables import read_sightings, read_table
 
@@ -165,3 +165,56 @@ def recent_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and route: responses, approximate median and 95th-percentile response time, and the slowest (ms)."""
     return runs.route_latency_quantiles(read_table(spark, tables_dir, "fetch_log"))
+
+
+DETECT_EXTRACTION_DRIFT_SQL = f"""
+WITH texts AS (
+  SELECT seq, job_id AS run, COLUMNS(* EXCLUDE (seq, job_id, external_id, observed_at))::VARCHAR FROM {_ONE_PER_SEQ}
+),
+cells AS (
+  SELECT run, column_name, value FROM texts UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (seq, run)))
+),
+shares AS (
+  SELECT j.job_id, j.scraper_name, j.started_at, column_name, count(*) AS n, count(*) FILTER (WHERE regexp_matches(value, '[^\\s\\p{{Z}}]')) AS held
+  FROM cells JOIN scrape_jobs j ON j.job_id = run GROUP BY ALL
+),
+both_shares AS (
+  SELECT *, held / n AS filled, sum(held) OVER earlier / sum(n) OVER earlier AS usual FROM shares
+  WINDOW earlier AS (PARTITION BY scraper_name, column_name ORDER BY started_at, job_id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT job_id, column_name, n AS sightings, filled, usual, coalesce(n >= 30 AND filled < usual / 2, false) AS broken FROM both_shares
+"""
+
+
+def detect_extraction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and sightings column, how often it is filled, now and before; ``broken`` hints at a changed page layout."""
+    return run_diagnosis.extraction_drift(read_table(spark, tables_dir, "scrape_jobs"), read_sightings(spark, tables_dir))
+
+
+DIAGNOSE_CRAWL_TASKS_SQL = r"""
+WITH lines AS (
+  SELECT regexp_extract(stream, '[^/]*$') AS task_id, ts, seq, message, regexp_extract(message, '^\S*') AS level,
+         regexp_replace(regexp_replace(regexp_extract(message, '^[^\r\n]*'), 'https?://\S*', '<url>', 'g'), '[0-9]+', '<n>', 'g') AS pattern
+  FROM log_lines
+),
+ranked AS (
+  SELECT task_id, pattern, count(*) AS n, row_number() OVER (PARTITION BY task_id ORDER BY count(*) DESC, pattern) AS place
+  FROM lines WHERE level IN ('WARN', 'WARNING', 'ERROR', 'CRITICAL') GROUP BY task_id, pattern
+),
+totals AS (
+  SELECT task_id, count(*) AS lines, count(*) FILTER (WHERE level IN ('WARN', 'WARNING')) AS warnings,
+         count(*) FILTER (WHERE level IN ('ERROR', 'CRITICAL')) AS errors
+  FROM lines GROUP BY task_id
+),
+latest AS (SELECT DISTINCT ON (task_id) task_id, message FROM lines ORDER BY task_id, ts DESC, seq DESC)
+SELECT t.task_ref, t.task_id, t.status, t.stopped_reason, coalesce(lines, 0) AS lines, coalesce(warnings, 0) AS warnings,
+       coalesce(errors, 0) AS errors, pattern AS top_problem, coalesce(n, 0) AS top_problem_lines, message AS last_message
+FROM (SELECT *, regexp_extract(task_ref, '[^/]*$') AS task_id FROM task_runs) t
+LEFT JOIN totals USING (task_id) LEFT JOIN latest USING (task_id)
+LEFT JOIN ranked ON ranked.task_id = t.task_id AND place = 1
+"""
+
+
+def diagnose_crawl_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per crawl task: how it ended, warnings, errors, the most frequent problem and the last message."""
+    return run_diagnosis.crawl_task_diagnosis(read_table(spark, tables_dir, "task_runs"), read_table(spark, tables_dir, "log_lines"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import keys, market, normalize, validate, windows
+from estatelens.operators import asking_prices, keys, market, normalize, validate, windows
 from estatelens.sources.store import saved
 from estatelens.sources.tables import read_listing_store, read_sightings
 
@@ -255,3 +255,41 @@ def first_vs_latest_drops(spark: SparkSession, tables_dir: str, as_of: str = CRA
 def _one_per_seq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sightings with copies (rows equal in ``seq``) removed."""
     return read_sightings(spark, tables_dir).dropDuplicates(["seq"])
+
+
+# Every listing in every week, as the definition has it; the job itself keeps only weeks with a new price.
+ASKING_PRICE_INDEX_SQL = """
+WITH seen AS (
+  SELECT external_source AS s, external_id AS i, observed_at, seq, city, deal_type, price_ron, price_eur
+  FROM sightings WHERE external_source IS NOT NULL
+),
+listing AS (
+  SELECT s, i, bool_or(coalesce(price_ron > 0, false)) AS in_ron,
+         arg_max(lower(trim(city)), (observed_at, seq)) FILTER (WHERE trim(city) <> '') AS city,
+         arg_max(deal_type, (observed_at, seq)) FILTER (WHERE trim(deal_type) <> '') AS deal_type
+  FROM seen GROUP BY s, i
+),
+prices AS (
+  SELECT s, i, observed_at, seq, CASE WHEN in_ron THEN price_ron ELSE price_eur END AS price FROM seen JOIN listing USING (s, i)
+),
+weeks AS (
+  SELECT unnest(generate_series(min(date_trunc('week', observed_at)), max(date_trunc('week', observed_at)), INTERVAL 7 DAY)) AS week FROM sightings
+),
+weekly AS (
+  SELECT s, i, week, arg_max(price, (observed_at, seq)) AS price
+  FROM prices JOIN weeks ON observed_at < week + INTERVAL 7 DAY WHERE price > 0 GROUP BY s, i, week
+),
+moves AS (SELECT *, ln(price / lag(price) OVER (PARTITION BY s, i ORDER BY week)) AS move FROM weekly),
+changes AS (
+  SELECT city, deal_type, week, count(*) AS listings, coalesce(avg(move), 0) AS log_change
+  FROM moves JOIN listing USING (s, i) GROUP BY city, deal_type, week
+)
+SELECT city, deal_type, week::DATE AS week_start, listings, exp(log_change) AS change,
+       100 * exp(sum(log_change) OVER (PARTITION BY city, deal_type ORDER BY week)) AS index_value
+FROM changes
+"""
+
+
+def asking_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly index of asking prices per city and deal type, from price moves of the same listings only."""
+    return asking_prices.asking_price_index(read_sightings(spark, tables_dir))
