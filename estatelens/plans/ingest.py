@@ -196,7 +196,10 @@ def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     Outputs are new versions under the job's state folder; the written snapshot is returned.
     """
     work = store.state_dir(spark, "refresh_listings", tables_dir)
-    snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), accepted_sightings(spark, tables_dir))
+    # Written once: the merge and both logs read the sightings several times.
+    path = store.write_next(accepted_sightings(spark, tables_dir), f"{work}/accepted")
+    sightings = spark.read.schema(schemas.SIGHTINGS).parquet(path)
+    snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), sightings)
     store.write_next(price_log, f"{work}/price_changes")
     store.write_next(field_log, f"{work}/field_changes")
     path = store.write_next(snapshot, f"{work}/listings")
@@ -210,7 +213,9 @@ def upsert_listings(spark: SparkSession, tables_dir: str, batches: int = 4) -> D
     so a sighting that arrives late changes what it would have changed on time.
     """
     work = store.state_dir(spark, "upsert_listings", tables_dir)
-    sightings = accepted_sightings(spark, tables_dir)
+    # Written once: every batch reads the sightings so far.
+    path = store.write_next(accepted_sightings(spark, tables_dir), f"{work}/accepted")
+    sightings = spark.read.schema(schemas.SIGHTINGS).parquet(path)
     bounds = sightings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     exported = lst.evolve_schema(read_listing_store(spark, tables_dir))
     if bounds["lo"] is None:
