@@ -21,8 +21,11 @@ from estatelens.llm.common import table, whole_text
 #: Words of a k-mer. Longer runs without white space count as words of so many characters.
 KMER_WORDS = 3
 LONGEST_WORD = 16
-#: The top bits of a hash name its bucket.
-BUCKET_BITS = 5
+#: The top bits of a hash name its bucket. So many buckets that long texts with half their words in common agree in some.
+BUCKET_BITS = 7
+#: Buckets that agree in so many top bits are neighbours. A k-mer alone in its bucket is paired with one from a neighbour,
+#: since a k-mer by itself says nothing about order, and texts of a few hundred words have many such buckets.
+NEIGHBOUR_BITS = 5
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,11 +36,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def signature(text: Column) -> Column:
     """Up to 2 ** :data:`BUCKET_BITS` longs, each a bucket's number and the hash of its two smallest k-mers in text order.
 
+    A k-mer alone in its bucket is paired with the next kept one in a neighbouring bucket, or else with the one before.
     A text of fewer than :data:`KMER_WORDS` words is one k-mer; a text without words has an empty signature.
     """
 
     top = lambda x: F.shiftright(x, 32)
     bucket = lambda x: F.shiftright(x, 64 - BUCKET_BITS)
+    near = lambda x: F.shiftright(x, 64 - NEIGHBOUR_BITS)
     packed = lambda h, at: h.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(at.cast("long"))
     place = lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF))
 
@@ -70,11 +75,13 @@ def signature(text: Column) -> Column:
         repeats = let(F.filter(sorted_, again), numbered)
         return let(F.sort_array(F.concat(let(firsts, smallest), let(repeats, smallest))), smallest)
 
+    def pair(x: Column, y: Column) -> Column:
+        return F.when(place(x) < place(y), F.xxhash64(top(x), top(y))).otherwise(F.xxhash64(top(y), top(x)))
+
     def tuples(found: Column) -> Column:
         def one(x: Column, i: Column) -> Column:
             before, after = F.get(found, i - 1), F.get(found, i + 1)
-            pair = F.when(place(x) < place(after), F.xxhash64(top(x), top(after))).otherwise(F.xxhash64(top(after), top(x)))
-            joined = F.when(bucket(after) == bucket(x), pair).otherwise(F.xxhash64(top(x)))
+            joined = F.when(near(after) == near(x), pair(x, after)).when(near(before) == near(x), pair(before, x)).otherwise(F.xxhash64(top(x)))
             first = (i == 0) | (bucket(before) != bucket(x))
             return F.when(first, F.shiftleft(bucket(x), 32).bitwiseOR(joined.bitwiseAND(F.lit(0xFFFFFFFF))))
 

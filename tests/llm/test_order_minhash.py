@@ -41,3 +41,26 @@ def test_likeness_falls_with_edits_and_sees_order(spark):
     got = {r.name: r.near for r in frame.select("name", near.alias("near")).collect()}
     assert got["same"] == 1 and got["other"] == 0
     assert got["few"] > 0.6 > got["many"] and got["few"] > got["moved"] + 0.1
+
+
+def _likenesses(spark, pairs: list[tuple[list[str], list[str]]]) -> list[float]:
+    frame = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string").repartition(8)
+    near = order_minhash.likeness(order_minhash.signature(F.col("a")), order_minhash.signature(F.col("b")))
+    return [r.near for r in frame.select(near.alias("near")).collect()]
+
+
+def test_half_equal_long_texts_are_never_unlike(spark):
+    rng = random.Random(21)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    pairs = [(half + text(700), half + text(700)) for half in (text(700) for _ in range(400))]
+    assert min(_likenesses(spark, pairs)) > 0
+
+
+def test_moved_passages_show_in_short_texts_too(spark):
+    rng = random.Random(22)
+    pairs = []
+    for _ in range(100):
+        blocks = [[f"w{rng.randrange(10**6)}" for _ in range(20)] for _ in range(8)]
+        pairs.append((sum(blocks, []), sum(reversed(blocks), [])))
+    found = _likenesses(spark, pairs)
+    assert sum(found) / len(found) < 0.25
