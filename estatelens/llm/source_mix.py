@@ -85,11 +85,11 @@ def slots(sources: DataFrame, n_slots: int) -> DataFrame:
 
 
 def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as pieces of documents: ``at``, ``doc_id``, ``place``, ``first_word`` and ``n_words``, counted in the document.
+    """The mix as pieces of documents: ``at``, ``row``, ``place``, ``first_word`` and ``n_words``, counted in the document.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size`` (words), ``targets`` comes from :func:`source_targets`. Pieces with the
-    same ``at`` follow each other by ``place``, which also tells rows of one ``doc_id`` apart. The last slot of a source is
-    cut so that the source's words come to its target, rounded. Documents without words are in no piece.
+    ``sized`` comes from :func:`with_size`, written, and ``targets`` from :func:`source_targets`. Pieces with the same ``at``
+    follow each other by ``place``. The last slot of a source is cut so that the source's words come to its target, rounded.
+    Documents without words are in no piece.
     """
     totals = sized.agg(F.count("*").alias("n")).first()
     buckets = 1 << max(0, math.ceil(math.log2(math.sqrt(totals.n + 1))))
@@ -99,10 +99,11 @@ def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
     plan = written(plan.withColumn("n_slots", F.col("rounds") * F.col("blocks") + F.ceil(F.col("rest") / block_words)), "mix-plan")
     n_slots = plan.agg(F.coalesce(F.sum("n_slots"), F.lit(0)).alias("n")).first().n
 
-    key = F.xxhash64("doc_id", F.lit(SEED))
+    # Rows without an id are shuffled by their texts, or all of them would fall into one bucket.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text_hash", F.lit(SEED))).otherwise(F.xxhash64("doc_id", F.lit(SEED)))
     named = sized.where("size > 0").join(plan.select("source_no", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source")))
-    shuffled = named.select("doc_id", "size", "source_no", key.alias("key")).withColumn("bucket", F.pmod("key", F.lit(buckets)))
-    placed = running_total(shuffled, "source_no", "bucket", ["key", "doc_id", "size"], F.col("size"), "place")
+    shuffled = named.select("row", "doc_id", "size", "text_hash", "source_no", key.alias("key")).withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    placed = running_total(shuffled, "source_no", "bucket", ["key", "doc_id", "size", "text_hash", "row"], F.col("size"), "place")
     first, last = F.floor(F.col("place") / block_words), F.floor((F.col("place") + F.col("size") - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
 
@@ -113,12 +114,18 @@ def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
     found = pieces.join(turns, ["source_no", "block"])
     begin = F.greatest("place", F.col("block") * block_words)
     n_words = F.least(F.col("place") + F.col("size"), "end") - begin
-    return found.select("at", "doc_id", "place", (begin - F.col("place")).alias("first_word"), n_words.alias("n_words")).where("n_words > 0")
+    return found.select("at", "row", "place", (begin - F.col("place")).alias("first_word"), n_words.alias("n_words")).where("n_words > 0")
 
 
-def with_size(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words; a null text has none."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart even if they share an id or have none. It holds only once it is written."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def with_size(rows: DataFrame) -> DataFrame:
+    """``row``, ``doc_id``, ``source``, ``text_hash`` and ``size``, the number of words, of :func:`numbered` rows; a null text has none."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return rows.select(F.col("_row").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"), size.alias("size"))
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
@@ -126,19 +133,20 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 
     Repeats count, and no document is taken more than :data:`MOST_REPEATS` times over.
     """
-    sized = written(with_size(docs), "sizes")
+    sized = written(with_size(numbered(docs)), "sizes")
     targets = written(source_targets(sized), "targets")
-    taken = mix(sized, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = mix(sized, targets).groupBy("row").agg(F.sum("n_words").alias("taken"))
     known = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    result = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "doc_id", "left")
+    result = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "row", "left")
     return result.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes their first word: whole documents, up to three times or not at all."""
-    sized = written(with_size(docs), "sizes")
-    copies = mix(sized, written(source_targets(sized), "targets")).where("first_word = 0").groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    repeated = docs.join(written(copies, "copies"), "doc_id")
+    rows = written(numbered(docs), "rows")
+    sized = written(with_size(rows), "sizes")
+    copies = mix(sized, written(source_targets(sized), "targets")).where("first_word = 0").groupBy("row").agg(F.count("*").alias("_copies"))
+    repeated = rows.join(written(copies.withColumnRenamed("row", "_row"), "copies"), "_row")
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 

@@ -69,6 +69,15 @@ def test_whole_documents_repeat_by_the_mix(docs):
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
 
 
+def test_rows_without_an_id_or_with_a_shared_one_count_alone(spark):
+    rows = [(None, "one", "a"), (None, "one two", "a"), (7, "one two three", "a"), (7, "four", "a"), (8, "same", "a"), (8, "same", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    # A single source is its own target, so the mix takes every row once.
+    assert sorted(map(str, source_mix.mixed_documents(docs).collect())) == sorted(map(str, docs.collect()))
+    found = source_mix.mixed_words(docs).collect()
+    assert len(found) == len(rows) and all(r.taken == r["size"] for r in found)
+
+
 def test_no_documents_and_no_words(spark, no_documents):
     assert source_mix.mixed_words(no_documents).count() == 0
     blank = spark.createDataFrame([(1, None, None), (2, " ", "a")], "doc_id long, text string, source string")
