@@ -67,7 +67,7 @@ def map_texts(docs: DataFrame, keep: list[str], fields: str, open_worker: Callab
     def run(batches):
         import pyarrow as pa
 
-        arrow = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}
+        arrow = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "array<double>": pa.list_(pa.float64()), "array<bigint>": pa.list_(pa.int64())}
         work = None
         for batch in batches:
             work = work or open_worker()
