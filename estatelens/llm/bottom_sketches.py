@@ -6,8 +6,9 @@ values a text is listed under follows from one order of all values, rare ones fi
 share one among their first few. Thus passages that many documents quote make no long lists.
 
 In each list, the text that needs the fewest rarer values to get there is the centre, and all others are compared with it.
-For a group of copies of one text, that is the text itself. Only texts of one list that are still in different groups
-then meet in pairs. Every comparison estimates the similarity from the union of two sketches and, if that is near
+For a group of copies of one text, that is the text itself. Texts of one list that are still in different groups get
+larger sketches, which tell how many values they can share at most, and those that can share enough meet in pairs. Every
+comparison estimates the similarity from the union of two sketches and, if that is near
 enough, works it out from the full sets.
 """
 
@@ -26,6 +27,8 @@ SHINGLE_WORDS = 4
 #: Texts are linked from this share of common shingles on, in percent.
 PERCENT = 80
 SKETCH = 256
+#: The same for texts whose list holds several groups; it covers most texts whole.
+LARGE_SKETCH = 4096
 SEED = 42
 #: Standard deviations by which an estimate may fall short; a linked pair fails it about once in a million.
 DOUBT = 5
@@ -135,8 +138,8 @@ def _members(nodes: DataFrame) -> np.ndarray:
     return held.view(np.uint64)
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, shingle_words: int, size: int) -> DataFrame:
-    """``node``, ``sketch`` and ``text`` of the texts in ``nodes``, each once."""
+def _texts(docs: DataFrame, nodes: DataFrame, keep: list[str], shingle_words: int, size: int) -> DataFrame:
+    """The columns ``keep`` of ``node``, ``n``, ``sketch`` and ``text`` for the texts in ``nodes``, each once."""
     shared = docs.sparkSession.sparkContext.broadcast(_members(nodes))
 
     def pick(batches):
@@ -148,12 +151,13 @@ def _texts(docs: DataFrame, nodes: DataFrame, shingle_words: int, size: int) ->
             rows = np.flatnonzero(held[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
             chosen = batch.take(pa.array(rows))
             for at, texts in text_slices(chosen.column(1)):
-                sketches = [sketch(shingles(t, shingle_words), size).view(np.int64) for t in texts]
-                columns = [chosen.column(0).slice(at, len(texts)), pa.array(sketches, pa.list_(pa.int64())), chosen.column(1).slice(at, len(texts))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "sketch", "text"])
+                sets = [shingles(t, shingle_words) for t in texts]
+                sketches = pa.array([sketch(s, size).view(np.int64) for s in sets], pa.list_(pa.int64()))
+                columns = [chosen.column(0).slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int32()), sketches, chosen.column(1).slice(at, len(texts))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sketch", "text"])
 
-    found = docs.select(F.xxhash64("text").alias("node"), "text").mapInArrow(pick, "node long, sketch array<long>, text string")
-    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    found = docs.select(F.xxhash64("text").alias("node"), "text").mapInArrow(pick, "node long, n int, sketch array<long>, text string")
+    return found.select(*keep).join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def links(docs: DataFrame, pairs: DataFrame, percent: int, shingle_words: int, size: int) -> DataFrame:
@@ -162,7 +166,7 @@ def links(docs: DataFrame, pairs: DataFrame, percent: int, shingle_words: int, s
     A centre's texts are split over as many copies of it as they need, so that none gathers in one task.
     """
     pairs = written(pairs, "pairs")
-    texts = written(_texts(docs, pairs.select(F.explode(F.array("centre", "node")).alias("node")).distinct(), shingle_words, size), "texts")
+    texts = written(_texts(docs, pairs.select(F.explode(F.array("centre", "node")).alias("node")).distinct(), ["node", "sketch", "text"], shingle_words, size), "texts")
     copies = pairs.groupBy("centre").agg(F.ceil(F.count("*") / MEMBERS).alias("copies"))
     members = pairs.join(copies, "centre").select("centre", F.pmod(F.xxhash64("node"), "copies").alias("copy"), F.col("node"), F.lit(1).alias("role"))
     centres = copies.select("centre", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("centre").alias("node"), F.lit(0).alias("role"))
@@ -195,7 +199,7 @@ def links(docs: DataFrame, pairs: DataFrame, percent: int, shingle_words: int, s
     return written(grouped.mapInArrow(compare, "a long, b long"), "near-pairs")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS, size: int = SKETCH) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS, size: int = SKETCH, large_size: int = LARGE_SKETCH) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Rows are linked if they have at least ``percent`` of their distinct shingles in common; ``component_id`` is the smallest
@@ -224,12 +228,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     found = links(docs, first, percent, shingle_words, size)
     groups = connected(found)
 
-    placed = shared.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = placed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("value")
-    open_lists = written(placed.join(mixed, "value"), "open-lists")
-    a, b = (open_lists.select("value", F.col("node").alias(f"{s}_node"), F.col("n").alias(f"{s}_n"), F.col("place").alias(f"{s}_place"), F.col("group").alias(f"{s}_group")) for s in "ab")
+    # A list's centre has met all others. Similar texts have sizes of the same class or of neighbouring ones.
+    grouped = shared.where("centre.node != node").select("value", "node", F.floor(F.log(F.col("n")) / -math.log(percent / 100)).alias("class")).join(groups, "node", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    around = grouped.withColumn("class", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1))))).groupBy("value", "class")
+    mixed = around.agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("value", "class")
+    unsure = written(grouped.join(mixed, ["value", "class"], "left_semi").select("node", "group").distinct(), "unsure-texts")
+    marked_again = written(_texts(docs, unsure.select("node"), ["node", "n", "sketch"], shingle_words, large_size), "large-sketches")
+    open_lists = written(value_lists(marked_again, percent, large_size).join(unsure, "node"), "open-lists")
+    a, b = (open_lists.select("value", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "n", "place", "group"))) for s in "ab")
     apart = (F.col("a_group") != F.col("b_group")) & (F.struct("a_n", "a_node") < F.struct("b_n", "b_node"))
-    met = a.join(b, "value").where(apart & _may_link("a", "b", percent, size))
+    met = a.join(b, "value").where(apart & _may_link("a", "b", percent, large_size))
     rest = met.select(F.col("a_node").alias("centre"), F.col("b_node").alias("node")).distinct()
     tried = first.unionByName(first.select(F.col("node").alias("centre"), F.col("centre").alias("node")))
     more = links(docs, rest.join(tried, ["centre", "node"], "left_anti"), percent, shingle_words, size)
