@@ -34,8 +34,8 @@ BLOCK = 16
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-STRETCH = "doc_id long, anchor long, content long, lead int, first int, n int"
-STRETCH_BLOCK = "doc_id long, anchor long, core long, first int, n int, before binary, after binary"
+STRETCH = "row long, anchor long, content long, lead int, first int, n int"
+STRETCH_BLOCK = "row long, anchor long, core long, first int, n int, before binary, after binary"
 
 
 @lru_cache(1)
@@ -123,13 +123,13 @@ def _all_stretches(docs: DataFrame) -> DataFrame:
                 text, *rest = stretches(texts)
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
                 columns = [batch.column(0).take(pa.array(text + at)), *(pa.array(c, k) for c, k in zip(rest, kinds))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "content", "lead", "first", "n"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "anchor", "content", "lead", "first", "n"])
 
-    return docs.mapInArrow(find, STRETCH)
+    return docs.select("row", "text").mapInArrow(find, STRETCH)
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """``docs`` with compressed texts, which take less room on their way to other machines."""
+def _packed(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` of ``docs``, all long, with compressed texts, which take less room on their way to other machines."""
 
     def pack(batches):
         import pyarrow as pa
@@ -137,10 +137,11 @@ def _packed(docs: DataFrame) -> DataFrame:
 
         packer = zstandard.ZstdCompressor()
         for batch in batches:
-            for at, texts in text_slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array([packer.compress(t) for t in texts], pa.binary())], ["doc_id", "packed"])
+            for at, texts in text_slices(batch.column(len(keep))):
+                kept = [c.slice(at, len(texts)) for c in batch.columns[: len(keep)]]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array([packer.compress(t) for t in texts], pa.binary())], [*keep, "packed"])
 
-    return docs.mapInArrow(pack, "doc_id long, packed binary")
+    return docs.select(*keep, "text").mapInArrow(pack, ", ".join([f"{c} long" for c in keep] + ["packed binary"]))
 
 
 def blocks(text: bytes, lead: int, first: int, n: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
@@ -163,49 +164,49 @@ def _blocks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         import zstandard
 
         unpacker = zstandard.ZstdDecompressor()
-        schema = pa.schema([("doc_id", pa.int64()), ("anchor", pa.int64()), ("core", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
+        schema = pa.schema([("row", pa.int64()), ("anchor", pa.int64()), ("core", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
 
         def batch_of(rows):
-            doc_id, anchor, core, *rest = zip(*rows)
-            columns = [doc_id, anchor, np.array(core, np.uint64).view(np.int64), *rest]
+            row, anchor, core, *rest = zip(*rows)
+            columns = [row, anchor, np.array(core, np.uint64).view(np.int64), *rest]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         rows = []
         for batch in batches:
-            for doc_id, packed, wanted in zip(*batch.columns):
-                text, doc_id = unpacker.decompress(packed.as_py()), doc_id.as_py()
+            for row, packed, wanted in zip(*batch.columns):
+                text, row = unpacker.decompress(packed.as_py()), row.as_py()
                 for s in wanted.as_py():
-                    rows += [(doc_id, s["anchor"], *block) for block in blocks(text, s["lead"], s["first"], s["n"])]
+                    rows += [(row, s["anchor"], *block) for block in blocks(text, s["lead"], s["first"], s["n"])]
                     if len(rows) >= 20_000:
                         yield batch_of(rows)
                         rows = []
         if rows:
             yield batch_of(rows)
 
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "lead", "first", "n")).alias("wanted"))
-    return _packed(docs).join(lists, "doc_id").select("doc_id", "packed", "wanted").mapInArrow(cut, STRETCH_BLOCK)
+    lists = wanted.groupBy("row").agg(F.collect_set(F.struct("anchor", "lead", "first", "n")).alias("wanted"))
+    return _packed(docs, "row").join(lists, "row").select("row", "packed", "wanted").mapInArrow(cut, STRETCH_BLOCK)
 
 
 def _compared(rows: DataFrame, place: list[str], content: list[str], purpose: str) -> tuple[DataFrame, DataFrame]:
     """Rows that occur again whole, and one row for each content where a place has several."""
     own = [c for c in rows.columns if c not in place + content]
     contents = written(rows.groupBy(*place, *content).agg(F.count("*").alias("times"), F.min(F.struct(*own)).alias("one")), purpose)
-    whole = rows.join(contents.where("times > 1").select(*place, *content), [*place, *content], "left_semi").select("doc_id", "first", "n")
+    whole = rows.join(contents.where("times > 1").select(*place, *content), [*place, *content], "left_semi").select("row", "first", "n")
     several = contents.groupBy(*place).agg(F.count("*").alias("contents")).where("contents > 1")
     return whole, contents.join(several, place, "left_semi").select(*place, *content, "one.*")
 
 
 def _strings(wanted: DataFrame) -> DataFrame:
-    """``doc_id``, ``anchor``, ``first`` and ``content`` of every single string in the ``wanted`` blocks."""
+    """``row``, ``anchor``, ``first`` and ``content`` of every single string in the ``wanted`` blocks."""
     each = wanted.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
     reach = F.length("before") - F.col("i")  # bytes of the string that lie before the core
     before = F.substring("before", F.col("i") + 1, F.lit(BLOCK))
     after = F.substring("after", F.lit(1), BLOCK - 1 - reach)
-    return each.select("doc_id", "anchor", (F.col("first") + F.col("i")).alias("first"), F.xxhash64("core", reach, before, after).alias("content"))
+    return each.select("row", "anchor", (F.col("first") + F.col("i")).alias("first"), F.xxhash64("core", reach, before, after).alias("content"))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``n``: runs of string starts of which each string also starts somewhere else."""
+    """``row``, ``first`` and ``n``: runs of string starts of which each string also starts somewhere else."""
     often = written(_all_stretches(docs).groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchors")
     found = written(_all_stretches(docs).join(often, "anchor", "left_semi"), "stretches")
     whole, differing = _compared(found, ["anchor"], ["content"], "stretch-contents")
@@ -213,7 +214,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     whole_parts, differing = _compared(parts, ["anchor", "core"], ["before", "after"], "block-contents")
     strings = written(_strings(differing), "strings")
     again = strings.groupBy("anchor", "content").agg(F.count("*").alias("times")).where("times > 1")
-    single = strings.join(again, ["anchor", "content"], "left_semi").select("doc_id", "first", F.lit(1).alias("n"))
+    single = strings.join(again, ["anchor", "content"], "left_semi").select("row", "first", F.lit(1).alias("n"))
     return whole.unionByName(whole_parts).unionByName(single)
 
 
@@ -221,9 +222,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``kept`` (bytes left, joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed).
 
     A byte goes if a string of :data:`MATCH_BYTES` bytes over it also starts anywhere else, in the same text or another.
-    Texts are UTF-8 bytes, null as none; shorter texts stay whole. Rows with the same ``doc_id`` must have the same text.
+    Texts are UTF-8 bytes, null as none; shorter texts stay whole. Rows are told apart by a 64-bit hash of id and text,
+    so ids may be missing or shared; of a row that is there twice, every string is repeated.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
 
     def cut(batches):
         import pyarrow as pa
@@ -250,8 +252,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         if rows:
             yield batch_of(rows)
 
-    runs = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    return _packed(docs).join(runs, "doc_id", "left").select("doc_id", "packed", "runs").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    runs = repeated_strings(docs).groupBy("row").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
+    return _packed(docs, "row", "doc_id").join(runs, "row", "left").select("doc_id", "packed", "runs").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

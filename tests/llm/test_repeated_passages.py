@@ -41,6 +41,17 @@ def test_removes_what_counting_finds(spark, odd_documents):
         assert (bytes(got[i].kept), got[i].n_removed, got[i].n_spans) == want, i
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_told_apart(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefg ") for _ in range(n))
+    passage = text(300)
+    rows = [(None, text(50) + passage), (None, text(400)), (4, passage + text(90)), (4, text(500)), (5, text(450)), (6, text(260)), (6, None)]
+    rows += [rows[5]] * 2
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = _plain([(t or "").encode() for _, t in rows])
+    assert sorted(((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found), key=str) == sorted(((i, *w) for (i, _), w in zip(rows, want)), key=str)
+
+
 def test_long_texts_are_cut_into_pieces_without_loss(monkeypatch):
     rng = random.Random(7)
     text = bytes(rng.choice(b"abcdef") for _ in range(5000))
