@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import map_texts, table, text_slices
+from estatelens.llm.common import id_remainder, map_texts, table, text_slices
 
 BUCKET_BITS = 15
 #: N-grams of one, two and three characters.
@@ -39,20 +39,23 @@ class LanguageModel:
 
 
 def ngram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(orders, characters) buckets of the n-grams that start at each character, and where each text starts.
+    """(orders, starts) buckets of the n-grams that start at each character and at the end of each text, and where each text starts.
 
-    Blanks between the texts keep n-grams from reaching into the next one.
+    Texts are followed by blanks, so that no n-gram reaches into the next one.
     """
-    folded = [t.translate(_FOLD).decode("utf-8", "replace").lower() + " " * ORDERS for t in texts]
-    starts = np.concatenate([[0], np.cumsum([len(t) for t in folded])[:-1]])
-    characters = np.frombuffer("".join([*folded, " " * ORDERS]).encode("utf-32-le", "replace"), dtype=np.uint32)
-    n = len(characters) - ORDERS
+    folded = [t.translate(_FOLD).decode("utf-8", "replace").lower() for t in texts]
+    lengths = np.array([len(t) for t in folded])
+    characters = np.frombuffer((" " * ORDERS).join([*folded, " "]).encode("utf-32-le", "replace"), dtype=np.uint32)
+    n = len(characters) - 1
+    characters = np.append(characters, np.full(ORDERS, 32, dtype=np.uint32))
     buckets = np.empty((ORDERS, n), dtype=np.uint16)
     mixed = np.zeros(n, dtype=np.uint32)
     for order, multiplier in enumerate(MULTIPLIERS[:ORDERS]):
         mixed = (mixed ^ characters[order : order + n]) * np.uint32(multiplier)
         buckets[order] = mixed >> np.uint32(32 - BUCKET_BITS)
-    return buckets, starts
+    # Of the blanks behind a text, only the first starts n-grams that end before the next text.
+    others = np.cumsum(lengths + ORDERS)[:, None] - np.arange(1, ORDERS)
+    return np.delete(buckets, others.ravel(), axis=1), np.cumsum(lengths + 1) - lengths - 1
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -131,6 +134,6 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document, by a model that never sees the fifth of the documents that is held out."""
-    docs = table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    """Language of every document, by a model that never sees the fifth of the documents that is held out (rows without an id are)."""
+    docs = table(spark, tables_dir, "documents").withColumn("held_out", id_remainder(5) == 0)
     return identify(docs, fit(docs.where(~F.col("held_out"))), ["doc_id", "held_out"])
