@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import map_texts, table, written
+from estatelens.llm.common import id_remainder, map_texts, table, written
 
 #: The model is fitted on at most about this many labelled rows, drawn by a hash of their id.
 MOST_LABELLED = 20_000
@@ -127,23 +127,29 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
 
 @dataclass
 class ToxicityModel:
-    lexicon: frozenset[str]
-    trees: Model
-    calibration: Model
+    """Either a lexicon with trees and their calibration, or the one score that all texts get."""
+
+    lexicon: frozenset[str] = frozenset()
+    trees: Model | None = None
+    calibration: Model | None = None
+    constant: float = 0.0
 
 
 def fit(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with null are left out).
 
-    A fifth of the rows learns nothing but the calibration. Raises ``ValueError`` unless both labels occur.
+    A fifth of the rows learns nothing but the calibration. Unless the others have both labels and that fifth has rows, there
+    is nothing to tell texts apart by, and all get the share of toxic rows as their score, 0 if there are no rows.
     """
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = most_labelled / max(1, labelled.count())
     rows = written(labelled.where(draw < share * 1_000_000), "labelled")
-    if rows.select("toxic").distinct().count() < 2:
-        raise ValueError("both toxic and other texts are needed to learn from")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
+    labels = F.count_distinct(F.when(~calibrates, F.col("toxic")))
+    seen = rows.agg(F.avg("toxic").alias("share"), labels.alias("labels"), F.count_if(calibrates).alias("calibrating")).first()
+    if seen.labels < 2 or not seen.calibrating:
+        return ToxicityModel(constant=seen.share or 0.0)
     lexicon = learn_lexicon(rows.where(~calibrates))
     known = written(with_features(rows, ["doc_id", "toxic"], lexicon), "toxicity-features").withColumn("toxic", F.col("toxic").cast("double"))
     trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=4, stepSize=0.3, seed=7, cacheNodeIds=False).fit(known.where(~calibrates).coalesce(4))
@@ -154,6 +160,8 @@ def fit(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> ToxicityMode
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` with ``score`` (0 to 1) and ``predicted`` (1 from :data:`TOXIC_FROM`). Null counts as the empty text."""
+    if model.trees is None:
+        return docs.select(*keep, F.lit(model.constant).alias("score"), F.lit(int(model.constant >= TOXIC_FROM)).alias("predicted"))
     judged = model.calibration.transform(model.trees.transform(with_features(docs, keep, model.lexicon)))
     return judged.select(*keep, F.col("score"), (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -161,6 +169,6 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never sees the labels of the third that is held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1)
+    docs = docs.withColumn("held_out", id_remainder(3) == 1)
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(id_remainder(3) != 1)
     return score(docs, fit(docs.join(labels, "doc_id")), ["doc_id", "held_out"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
@@ -39,6 +40,20 @@ def test_odd_texts(odd_documents, no_documents, model):
     assert toxicity.score(no_documents, model, ["doc_id"]).count() == 0
 
 
-def test_one_label_is_not_enough(spark):
-    with pytest.raises(ValueError):
-        toxicity.fit(spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int"))
+@pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([0], 0.0), ([1] * 40, 1.0), ([None], 0.0)])
+def test_all_texts_get_one_score_if_labels_tell_nothing_apart(spark, labels, score):
+    labelled = spark.createDataFrame([(i, "a", v) for i, v in enumerate(labels)], "doc_id long, text string, toxic int")
+    found = toxicity.score(spark.createDataFrame([(1, "b"), (None, None)], "doc_id long, text string"), toxicity.fit(labelled), ["doc_id"]).collect()
+    assert [(r.score, r.predicted) for r in found] == [(score, int(score))] * 2
+
+
+def test_registered_job_holds_out_a_third_and_never_learns_from_it(spark, tmp_path):
+    rows = [(i, "zwaxto zwaxti" if i % 2 else "la la mo") for i in range(600)] + [(None, "la")]
+    held = {i: i is not None and zlib.crc32(str(i).encode()) % 3 == 1 for i, _ in rows}
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    # Made up for the test: the labels of the held-out third are wrong, and would turn the scores round.
+    labels = [(i, i % 2 ^ held[i], 1) for i, _ in rows if i is not None]
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.held_out for r in found} == held
+    assert all(r.predicted == (r.doc_id or 0) % 2 for r in found)
