@@ -84,6 +84,17 @@ def slots(sources: DataFrame, n_slots: int) -> DataFrame:
     return ranked.where("rank < n_slots").select("at", "source_no", "rank").unionByName(missing.select((F.lit(n_slots) + F.col("rank")).alias("at"), "source_no", "rank"))
 
 
+def shuffle_buckets(sized: DataFrame) -> int:
+    """Buckets in which the documents are shuffled: about as many as each of them then holds."""
+    return 1 << max(0, math.ceil(math.log2(math.sqrt(sized.count() + 1))))
+
+
+def shuffled_turn(buckets: int, text_hash: Column) -> Column:
+    """When a document's turn comes in the stream of its source. Rows without an id go by their texts, or they would share a bucket."""
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(text_hash, F.lit(SEED))).otherwise(F.xxhash64("doc_id", F.lit(SEED)))
+    return F.struct(F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+
+
 def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as pieces of documents: ``at``, ``row``, ``place``, ``first_word`` and ``n_words``, counted in the document.
 
@@ -91,19 +102,15 @@ def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
     follow each other by ``place``. The last slot of a source is cut so that the source's words come to its target, rounded.
     Documents without words are in no piece.
     """
-    totals = sized.agg(F.count("*").alias("n")).first()
-    buckets = 1 << max(0, math.ceil(math.log2(math.sqrt(totals.n + 1))))
     plan = targets.withColumn("words", F.round("target").cast("long")).withColumn("blocks", F.ceil(F.col("source_size") / block_words))
     plan = plan.withColumn("rounds", F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(F.lit(0)))
     plan = plan.withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
     plan = written(plan.withColumn("n_slots", F.col("rounds") * F.col("blocks") + F.ceil(F.col("rest") / block_words)), "mix-plan")
     n_slots = plan.agg(F.coalesce(F.sum("n_slots"), F.lit(0)).alias("n")).first().n
 
-    # Rows without an id are shuffled by their texts, or all of them would fall into one bucket.
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text_hash", F.lit(SEED))).otherwise(F.xxhash64("doc_id", F.lit(SEED)))
     named = sized.where("size > 0").join(plan.select("source_no", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source")))
-    shuffled = named.select("row", "doc_id", "size", "text_hash", "source_no", key.alias("key")).withColumn("bucket", F.pmod("key", F.lit(buckets)))
-    placed = running_total(shuffled, "source_no", "bucket", ["key", "doc_id", "size", "text_hash", "row"], F.col("size"), "place")
+    shuffled = named.select("row", "size", "source_no", shuffled_turn(shuffle_buckets(sized), F.col("text_hash")).alias("turn")).withColumn("bucket", F.col("turn.bucket"))
+    placed = running_total(shuffled, "source_no", "bucket", ["turn", "row"], F.col("size"), "place")
     first, last = F.floor(F.col("place") / block_words), F.floor((F.col("place") + F.col("size") - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
 
@@ -142,12 +149,23 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes their first word: whole documents, up to three times or not at all."""
-    rows = written(numbered(docs), "rows")
-    sized = written(with_size(rows), "sizes")
-    copies = mix(sized, written(source_targets(sized), "targets")).where("first_word = 0").groupBy("row").agg(F.count("*").alias("_copies"))
-    repeated = rows.join(written(copies.withColumnRenamed("row", "_row"), "copies"), "_row")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    """The rows of ``docs`` as often as the mix takes their first word: whole documents, up to three times or not at all.
+
+    The mix takes a source's stream in turn, so its documents up to a certain one come once more than the others. That
+    document is all that the texts need to be told, so they stay where they are. Rows with the same id and text are taken alike.
+    """
+    sized = written(with_size(numbered(docs)), "sizes")
+    buckets = shuffle_buckets(sized)
+    taken = mix(sized, written(source_targets(sized), "targets")).where("first_word = 0").groupBy("row").agg(F.count("*").alias("copies"))
+    counted = sized.where("size > 0").join(taken, "row", "left").select("source", F.coalesce("copies", F.lit(0)).alias("copies"), shuffled_turn(buckets, F.col("text_hash")).alias("turn"))
+    # Per source and number of copies, of which there are two at most.
+    steps = counted.groupBy("source", "copies").agg(F.max("turn").alias("last"))
+    plan = steps.groupBy("source").agg(F.min("copies").alias("_least"), F.max("copies").alias("_most"), F.max_by("last", "copies").alias("_last"))
+    plan = written(plan.withColumnRenamed("source", "_source"), "copies")
+    known = docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).where(F.col("text").rlike(WORD))
+    once_more = (F.col("_most") > F.col("_least")) & (shuffled_turn(buckets, F.xxhash64("text")) <= F.col("_last"))
+    copies = (F.col("_least") + once_more.cast("int")).cast("int")
+    return known.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

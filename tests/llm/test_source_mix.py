@@ -66,7 +66,11 @@ def test_every_stretch_of_the_mix_keeps_the_shares(spark):
 def test_whole_documents_repeat_by_the_mix(docs):
     mixed = source_mix.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
+    sized = source_mix.written(source_mix.with_size(source_mix.numbered(docs)), "sizes")
+    pieces = source_mix.mix(sized, source_mix.source_targets(sized)).where("first_word = 0").join(sized, "row")
+    want = {r.doc_id: r["count"] for r in pieces.groupBy("doc_id").count().collect()}
+    assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == want
+    assert set(want.values()) == {1, 3} and len(want) < docs.count() - 10
 
 
 def test_rows_without_an_id_or_with_a_shared_one_count_alone(spark):
