@@ -174,9 +174,10 @@ def _find_part(docs: DataFrame, items: Items) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no item is found."""
-    found = written(find_items(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` in which no item is found. Each is judged by its text, so ids may be missing or shared."""
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = written(find_items(keyed, items).select(F.col("doc_id").alias("_key")).distinct(), "contaminated")
+    return docs.withColumn("_key", F.xxhash64("text")).join(found, "_key", "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,20 +141,37 @@ def link_fingerprints(values: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     return shards.mapInArrow(search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``fingerprint`` (long) and ``component_id``.
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per row of ``docs``: the columns ``keep``, ``doc_id`` among them, ``fingerprint`` (long), ``group`` and ``component_id``.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked; ``component_id`` is the smallest
-    ``doc_id`` that links lead to, the document's own included. Texts without words share fingerprint 0 and a group.
+    ``doc_id`` that links lead to, the document's own included, and null in a group without ids. ``group`` is one of the
+    group's fingerprints. Texts without words share fingerprint 0 and a group.
     """
-    marked = written(fingerprints(docs, ["doc_id"], shingle_words), "fingerprints")
+    marked = written(fingerprints(docs, list(keep), shingle_words), "fingerprints")
     distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected(link_fingerprints(distinct, radius))
     joined = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     joined = joined.withColumn("group", F.coalesce("group", "fingerprint"))
     smallest = joined.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(smallest, "group").select("fingerprint", "component_id")
-    return marked.join(written(named, "fingerprint-groups"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = joined.join(smallest, "group").select("fingerprint", "group", "component_id")
+    return marked.join(written(named, "fingerprint-groups"), "fingerprint").select(*keep, "fingerprint", "group", "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the smallest id, rows without one last, then by the text's hash.
+
+    Rows are told apart by id and text, so ids may be missing or shared. Of rows that agree in both, any one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    grouped = written(near_duplicates(docs.select("doc_id", "text", row.alias("_row")), keep=("doc_id", "_row")).select("_row", "group"), "grouped")
+    first = grouped.groupBy("group").agg(F.min("_row").alias("first"))
+    marked = grouped.join(first, "group")
+    others = written(marked.where("_row != first").select("_row").distinct(), "near-duplicates")
+    again = written(marked.where("_row = first").groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    left = docs.withColumn("_row", row).join(others, "_row", "left_anti")
+    single, repeated = left.join(again, "_row", "left_anti"), left.join(again, "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
