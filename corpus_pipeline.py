@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on all that the stage
 before it kept. All but the last return rows with the columns of ``docs``.
 Nulls, empty texts, extra columns and an empty table pass through every stage.
+Rows are judged by their texts: ids may be missing or shared.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ from estatelens.llm.common import table, written
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the documents' own labels teach; texts without letters go."""
-    found = language_id.identify(docs, language_id.fit(docs), ["doc_id"]).where(F.col("lang_pred") == language_id.UNDETERMINED)
-    return docs.join(written(found.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    texts = docs.select("text", F.xxhash64("text").alias("_key"))
+    found = language_id.identify(texts, language_id.fit(docs), ["_key"]).where(F.col("lang_pred") == language_id.UNDETERMINED)
+    rejected = written(found.select("_key").distinct(), "rejected")
+    return docs.withColumn("_key", F.xxhash64("text")).join(rejected, "_key", "left_anti").select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id. Rows that share an id go or stay together."""
-    groups = simhash.near_duplicates(docs)
-    others = written(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, the document with the smallest id."""
+    return simhash.one_of_each_group(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
