@@ -6,14 +6,19 @@ selector subset is what listing pages need: tag, ``.class``, ``#id``,
 ``[attr]``, ``[attr=value]``, ``[attr*=value]`` and the descendant combinator.
 Unclosed ``li``/``p``/``dt``/``dd``/table cells are closed the way browsers do,
 and script bodies stay raw text.
+
+The parse lists every element under its tag and its attribute names as it goes,
+so a selector looks only at elements that can match its last step, and no
+selector walks the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # A start tag of the key closes an open element of any listed tag (up to a boundary).
@@ -32,16 +37,13 @@ BLOCKS_CLOSING_P = {
 }
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Node:
     tag: str
     attrs: dict[str, str]
     parent: Node | None = None
     children: list = field(default_factory=list)
-
-    @property
-    def classes(self) -> list[str]:
-        return self.attrs.get("class", "").split()
+    classes: frozenset[str] = frozenset()
 
     def text(self) -> str:
         """All descendant text, tags removed."""
@@ -51,15 +53,6 @@ class Node:
         """Direct text children only."""
         return [c for c in self.children if isinstance(c, str)]
 
-    def iter(self):
-        """Descendants in document order (pre-order)."""
-        stack = list(reversed(self.children))
-        while stack:
-            node = stack.pop()
-            if isinstance(node, Node):
-                yield node
-                stack.extend(reversed(node.children))
-
 
 def _ordered_text(node: Node) -> list[str]:
     out: list[str] = []
@@ -73,11 +66,30 @@ def _ordered_text(node: Node) -> list[str]:
     return out
 
 
+@dataclass
+class Page:
+    """The elements of a page in document order: all, by tag and by attribute name.
+
+    ``error`` says why the page could not be read to its end; the lists then hold what came before.
+    """
+
+    elements: list[Node] = field(default_factory=list)
+    by_tag: dict[str, list[Node]] = field(default_factory=lambda: defaultdict(list))
+    by_attr: dict[str, list[Node]] = field(default_factory=lambda: defaultdict(list))
+    error: str | None = None
+
+    def add(self, node: Node) -> None:
+        self.elements.append(node)
+        self.by_tag[node.tag].append(node)
+        for name in node.attrs:
+            self.by_attr[name].append(node)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {})
-        self.stack = [self.root]
+        self.page = Page()
+        self.stack = [Node("#document", {})]
 
     def _open(self, tag: str) -> None:
         rule = IMPLIED_END.get(tag)
@@ -99,17 +111,22 @@ class _TreeBuilder(HTMLParser):
                 if t in BLOCKS_CLOSING_P or t in {"li", "td", "th", "dd", "dt"}:
                     break
 
-    def handle_starttag(self, tag, attrs):
+    def _add(self, tag: str, attrs) -> Node:
         self._open(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        if "class" in node.attrs:
+            node.classes = frozenset(node.attrs["class"].split())
         self.stack[-1].children.append(node)
+        self.page.add(node)
+        return node
+
+    def handle_starttag(self, tag, attrs):
+        node = self._add(tag, attrs)
         if tag not in VOID:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag)
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -121,16 +138,15 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def parse(html: str | None) -> Node:
+def parse(html: str | None) -> Page:
     builder = _TreeBuilder()
     if html:
         try:
             builder.feed(html)
             builder.close()
-        except Exception:
-            # A page the parser cannot finish keeps what was read so far.
-            pass
-    return builder.root
+        except (AssertionError, ValueError) as broken:
+            builder.page.error = str(broken) or type(broken).__name__
+    return builder.page
 
 
 _STEP = re.compile(r"([a-zA-Z0-9_-]+|\*)?((?:[.#][\w-]+|\[[^\]]+\])*)")
@@ -140,7 +156,7 @@ _PART = re.compile(r"([.#])([\w-]+)|\[\s*([\w:-]+)\s*(?:([*^$]?=)\s*[\"']?([^\"'
 @dataclass(frozen=True)
 class Step:
     tag: str | None
-    classes: tuple[str, ...]
+    classes: frozenset[str]
     ident: str | None
     attrs: tuple[tuple[str, str | None, str | None], ...]
 
@@ -149,10 +165,8 @@ class Step:
             return False
         if self.ident is not None and node.attrs.get("id") != self.ident:
             return False
-        if self.classes:
-            have = node.classes
-            if any(c not in have for c in self.classes):
-                return False
+        if not self.classes <= node.classes:
+            return False
         for name, op, value in self.attrs:
             if name not in node.attrs:
                 return False
@@ -182,26 +196,35 @@ def compile_selector(selector: str) -> list[Step]:
                 ident = part.group(2)
             else:
                 attrs.append((part.group(3), part.group(4), part.group(5)))
-        steps.append(Step(m.group(1), tuple(classes), ident, tuple(attrs)))
+        steps.append(Step(m.group(1), frozenset(classes), ident, tuple(attrs)))
     return steps
 
 
-def select(root: Node, steps: list[Step]) -> list[Node]:
-    """Nodes matching the descendant chain, in document order, each once."""
-    current = [root]
-    for step in steps:
-        found: list[Node] = []
-        seen: set[int] = set()
-        for base in current:
-            for node in base.iter():
-                if id(node) not in seen and step.matches(node):
-                    seen.add(id(node))
-                    found.append(node)
-        if len(current) > 1:
-            order = {id(n): i for i, n in enumerate(root.iter())}
-            found.sort(key=lambda n: order[id(n)])
-        current = found
-    return current
+def _candidates(page: Page, step: Step) -> list[Node]:
+    """The shortest list at hand that holds every element the step can match."""
+    names = [name for name, _, _ in step.attrs]
+    names += ["class"] * bool(step.classes) + ["id"] * (step.ident is not None)
+    lists = [page.by_attr.get(name, []) for name in names]
+    if step.tag and step.tag != "*":
+        lists.append(page.by_tag.get(step.tag, []))
+    return min(lists, key=len, default=page.elements)
+
+
+def _under(node: Node, outer: list[Step], top: Node | None) -> bool:
+    """Whether elements around ``node``, inside ``top`` if given, match the outer steps in their order."""
+    left = len(outer)
+    around = node.parent
+    while around is not None and around is not top:
+        if left and outer[left - 1].matches(around):
+            left -= 1
+        around = around.parent
+    return left == 0 and around is top
+
+
+def select(page: Page, steps: list[Step], top: Node | None = None) -> list[Node]:
+    """Elements matching the descendant chain, in document order, each once; only those inside ``top`` if given."""
+    *outer, last = steps
+    return [n for n in _candidates(page, last) if last.matches(n) and ((not outer and top is None) or _under(n, outer, top))]
 
 
 @dataclass(frozen=True)
@@ -226,22 +249,27 @@ class FieldSpec:
     inside_first: bool = False
 
 
+_ABSOLUTE = re.compile(r"[a-zA-Z][a-zA-Z0-9+.-]*://")
+
+
 def _absolute(page_url: str, href: str) -> str | None:
-    """The absolute form of a link, or None for one that is no URL at all."""
+    """The absolute form of a link, or None for one that is no URL at all; an absolute link stays as it is written."""
     try:
+        if _ABSOLUTE.match(href) and urlsplit(href):
+            return href
         return urljoin(page_url, href)
     except ValueError:
         return None
 
 
-def run_field(root: Node, spec: FieldSpec, compiled: list[list[Step]], page_url: str | None) -> list[str]:
+def run_field(page: Page, spec: FieldSpec, compiled: list[list[Step]], page_url: str | None) -> list[str]:
     results: list[str] = []
     for steps in compiled:
         values: list[str] = []
         if spec.inside_first:
-            nodes = [n for outer in select(root, steps[:1])[:1] for n in select(outer, steps[1:])]
+            nodes = [n for outer in select(page, steps[:1])[:1] for n in select(page, steps[1:], outer)]
         else:
-            nodes = select(root, steps)
+            nodes = select(page, steps)
         for node in nodes:
             if spec.take == "text":
                 values.append(node.text())
@@ -258,8 +286,8 @@ def run_field(root: Node, spec: FieldSpec, compiled: list[list[Step]], page_url:
         if spec.resolve and page_url:
             values = [link for v in values if (link := _absolute(page_url, v)) is not None]
         if spec.first_hit:
-            if any(v.strip() for v in values):
-                results = values
+            results = [v for v in values if v.strip()]
+            if results:
                 break
         else:
             results.extend(values)
@@ -268,6 +296,9 @@ def run_field(root: Node, spec: FieldSpec, compiled: list[list[Step]], page_url:
     return results
 
 
-def extract_page(html: str | None, url: str | None, specs: dict[str, FieldSpec], compiled: dict) -> dict:
-    root = parse(html)
-    return {name: run_field(root, spec, compiled[name], url) for name, spec in specs.items()}
+def extract_page(html: str | None, url: str | None, specs: dict[str, FieldSpec], compiled: dict) -> tuple[dict, str | None]:
+    """Every field's values, and why the page could not be read to its end; such a page gives no values."""
+    page = parse(html)
+    if page.error:
+        return {name: [] for name in specs}, page.error
+    return {name: run_field(page, spec, compiled[name], url) for name, spec in specs.items()}, None

@@ -3,8 +3,8 @@
 ``extract_fields`` is the only step that runs Python on executors: one
 ``mapInArrow`` pass parses each page once and returns, per field, the selected
 texts as ``array<string>``.  Only ``seq``, ``url`` and ``html`` cross into
-Python, and the HTML is dropped right after, before any shuffle.  Everything
-else (JSON-LD through variants, price carriers in scripts, dates, prices, URL
+Python, and the HTML is dropped right after, before any shuffle.  A page with a
+``profile`` is read by the selectors of its layout.  Everything else (JSON-LD through variants, price carriers in scripts, dates, prices, URL
 rules) is native Spark expressions over those arrays or over the raw HTML.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from estatelens.functions.html import FieldSpec, compile_selector, extract_page
 from estatelens.functions.text import last_path_segment, strip_unicode
+from estatelens.operators.layouts import DEFAULT_LAYOUT, LAYOUTS
 from estatelens.operators.normalize import numeric_suffix_key
 
 # Selections the page jobs use; each job asks only for the fields it needs.
@@ -27,14 +28,21 @@ PAGE_FIELDS: dict[str, FieldSpec] = {
     "links": FieldSpec(("a[href]",), "attr:href", first_hit=False, resolve=True, contains="/oferta/"),
     "photos": FieldSpec(("div.galerie img[src]",), "attr:src", first_hit=False),
     "agency": FieldSpec(("div.contact-agentie h3",), "text", first_hit=False, limit=1),
+    "markup_price": FieldSpec((".price",), "text", limit=1),
+    "price_unit": FieldSpec(("div.pret span.moneda",), "text", limit=1),
+    "meta_price": FieldSpec(("meta[property=og:price:amount]", "meta[property=product:price:amount]"), "attr:content", limit=1),
     "title": FieldSpec(("h1", ".titlu-anunt", "[class*=title]"), "text", limit=1),
     "og_title": FieldSpec(("meta[property=og:title]",), "attr:content", limit=1),
+    "twitter_title": FieldSpec(("meta[name=twitter:title]",), "attr:content", limit=1),
     "title_tag": FieldSpec(("title",), "text", limit=1),
+    "og_description": FieldSpec(("meta[property=og:description]",), "attr:content", limit=1),
     "meta_description": FieldSpec(("meta[name=description]",), "attr:content", limit=1),
     "description": FieldSpec(("div.description p", "[class*=description]"), "text", first_hit=True),
     "og_price_currency": FieldSpec(("meta[property=og:price:currency]",), "attr:content", limit=1),
     "breadcrumb": FieldSpec(("nav.breadcrumb a",), "text", first_hit=False),
-    "address": FieldSpec(("span.address", ".location .address"), "text", limit=1),
+    "address": FieldSpec(("span.address", ".location .address", "span.adresa", "div.localizare"), "text", limit=1),
+    "meta_address": FieldSpec(("meta[property=og:street-address]",), "attr:content", limit=1),
+    "meta_city": FieldSpec(("meta[property=og:locality]", "meta[name=geo.placename]"), "attr:content", limit=1),
     "city_text": FieldSpec(("span.city",), "text", limit=1),
     "county_text": FieldSpec(("span.county", "span.judet"), "text", limit=1),
     "neighborhood_text": FieldSpec(("span.neighborhood", "span.zona", "span.cartier"), "text", limit=1),
@@ -59,38 +67,50 @@ def extract_fields(
     specs: dict[str, FieldSpec] | None = None,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Parse each page once and return ``seq``, the ``keep`` columns and one text array per field.
+    """Parse each page once and return ``seq``, the ``keep`` columns, one text array per field and ``parse_error``.
 
     Columns derived natively from the raw HTML should be computed before this
     step and listed in ``keep``, so the HTML itself is dropped here.
+    ``parse_error`` says why a page could not be read to its end, and is null for all others; such a page has no values.
     """
     specs = specs or PAGE_FIELDS
     fields = fields or list(specs)
     keep = [c for c in (keep or []) if c not in ("seq",)]
-    chosen = {f: specs[f] for f in fields}
+    by_layout = "profile" in pages.columns
+    layouts = {name: layout.fields for name, layout in LAYOUTS.items()} if by_layout else {DEFAULT_LAYOUT: {}}
+    chosen = {name: {f: own.get(f, specs[f]) for f in fields} for name, own in layouts.items()}
     kept_fields = [pages.schema[c] for c in keep]
     schema = StructType(
-        [StructField("seq", LongType())] + kept_fields + [StructField(f, ArrayType(StringType())) for f in fields]
+        [StructField("seq", LongType())]
+        + kept_fields
+        + [StructField(f, ArrayType(StringType())) for f in fields]
+        + [StructField("parse_error", StringType())]
     )
 
     def run(batches):
         import pyarrow as pa
 
-        compiled = {name: [compile_selector(s) for s in spec.selectors] for name, spec in chosen.items()}
+        compiled = {
+            name: {f: [compile_selector(s) for s in spec.selectors] for f, spec in own.items()} for name, own in chosen.items()
+        }
         for batch in batches:
-            seqs = batch.column("seq")
             htmls = batch.column("html").to_pylist()
             urls = batch.column("url").to_pylist()
+            profiles = batch.column("profile").to_pylist() if by_layout else [DEFAULT_LAYOUT] * len(urls)
             out: dict[str, list] = {f: [] for f in fields}
-            for html, url in zip(htmls, urls):
-                found = extract_page(html, url, chosen, compiled)
+            errors = []
+            for html, url, profile in zip(htmls, urls, profiles):
+                name = profile if profile in chosen else DEFAULT_LAYOUT
+                found, error = extract_page(html, url, chosen[name], compiled[name])
+                errors.append(error)
                 for f in fields:
                     out[f].append(found[f])
-            arrays = [seqs] + [batch.column(c) for c in keep]
-            arrays += [pa.array(out[f], type=pa.list_(pa.string())) for f in fields]
-            yield pa.RecordBatch.from_arrays(arrays, names=["seq", *keep, *fields])
+            arrays = [batch.column("seq")] + [batch.column(c) for c in keep]
+            arrays += [pa.array(out[f], type=pa.list_(pa.string())) for f in fields] + [pa.array(errors, type=pa.string())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["seq", *keep, *fields, "parse_error"])
 
-    inputs = ["seq", "url", "html"] + [c for c in keep if c not in ("url", "html")]
+    needed = ["url", "html"] + ["profile"] * by_layout
+    inputs = ["seq", *needed, *[c for c in keep if c not in needed]]
     return pages.select(*inputs).mapInArrow(run, schema)
 
 
@@ -116,17 +136,16 @@ def number_at(doc: Column, path: str) -> Column:
     return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") | written_out, F.trim(text).try_cast("double"))
 
 
-def extract_json_ld(pages: DataFrame) -> DataFrame:
-    """Name, description, offer price and currency, and address of the first JSON-LD object."""
-    doc = F.try_parse_json(json_ld_text(F.col("html")))
+def json_ld(html: Column) -> Column:
+    """``struct(name, description, price, currency, street, locality, country)`` of the first JSON-LD object."""
+    doc = F.try_parse_json(json_ld_text(html))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
 
-    def get(path: str, kind: str = "string") -> Column:
-        return F.when(is_object, F.try_variant_get(doc, path, kind))
+    def get(path: str) -> Column:
+        return F.when(is_object, F.try_variant_get(doc, path, "string"))
 
     price = F.when(is_object, number_at(doc, "$.offers.price"))
-    return pages.select(
-        "seq",
+    return F.struct(
         get("$.name").alias("name"),
         get("$.description").alias("description"),
         price.alias("price"),
@@ -137,6 +156,11 @@ def extract_json_ld(pages: DataFrame) -> DataFrame:
     )
 
 
+def extract_json_ld(pages: DataFrame) -> DataFrame:
+    """Name, description, offer price and currency, and address of the first JSON-LD object."""
+    return pages.select("seq", json_ld(F.col("html")).alias("ld")).select("seq", "ld.*")
+
+
 # --- prices carried in scripts -----------------------------------------------
 
 _DATA_LAYER = r"(?s)window\.dataLayer\.push\((.*?)\);"

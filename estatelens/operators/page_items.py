@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from estatelens.functions.text import strip_unicode
 from estatelens.operators import extract as ex
 from estatelens.operators import status as st
-
-# Amenity flags and the feature words (with and without diacritics) that set them.
-AMENITY_WORDS = {
-    "has_balcony": ["balcon"],
-    "has_terrace": ["terasa", "terasă"],
-    "has_garden": ["gradina", "grădină"],
-    "has_garage": ["garaj"],
-    "has_basement": ["subsol", "pivnita", "pivniță"],
-    "has_attic": ["mansarda", "mansardă", "pod"],
-    "has_air_conditioning": ["aer conditionat", "aer condiționat"],
-    "has_elevator": ["lift", "ascensor"],
-    "kitchen_equipped": ["bucatarie echipata", "bucătărie echipată", "bucatarie utilata", "bucătărie utilată"],
+from estatelens.operators.layouts import first_source
+
+# Whole words of a feature that say a home has the amenity, lower case and without diacritics.
+AMENITIES = {
+    "has_balcony": r"balco(n|nul|ane|anele)|logg?ia",
+    "has_terrace": r"teras(a|e|ele)",
+    "has_garden": r"gradin(a|ita|i)|curte (proprie|verde)",
+    "has_garage": r"garaj(ul|e)?",
+    "has_basement": r"subsol|pivnit[ae]|beci",
+    "has_attic": r"mansard(a|at|ata)|pod(ul)?",
+    "has_air_conditioning": r"aer conditionat|climatizare",
+    "has_elevator": r"(lift|ascensor)(ul|uri)?",
+    "kitchen_equipped": r"bucatarie (complet )?(echipata|utilata)",
 }
+DIACRITICS = ("ăâîșşțţ", "aaisstt")
 
 # Exact (lower-case, colon-free) specification labels per output column.
 SPEC_LABELS = {
@@ -64,11 +66,16 @@ LABEL_HINTS = {
     "partitioning": ["compartiment"],
 }
 
+TITLE_FIELDS = ["title", "og_title", "twitter_title", "title_tag"]
+DESCRIPTION_FIELDS = ["description", "og_description", "meta_description"]
+PRICE_FIELDS = ["markup_price", "price_unit", "meta_price", "og_price_currency"]
+LOCATION_FIELDS = [
+    "address", "meta_address", "city_text", "meta_city", "county_text", "neighborhood_text", "zip_text", "breadcrumb", "map_lat", "map_lng",
+]
+STATUS_FIELDS = ["title", "og_title", "status_banner", "notices", "removed_marker", "rented_marker"]
 PAGE_ITEM_FIELDS = [
-    "title", "og_title", "title_tag", "meta_description", "description", "price_text", "og_price_currency",
-    "features", "feature_labels", "feature_values", "spec_terms", "spec_values", "breadcrumb", "address",
-    "city_text", "county_text", "neighborhood_text", "zip_text", "map_lat", "map_lng", "photos", "agency",
-    "dates_text", "update_text", "status_banner", "notices", "removed_marker", "rented_marker",
+    *TITLE_FIELDS, *DESCRIPTION_FIELDS, *PRICE_FIELDS, *LOCATION_FIELDS, *[f for f in STATUS_FIELDS if f not in TITLE_FIELDS],
+    "features", "feature_labels", "feature_values", "spec_terms", "spec_values", "photos", "agency", "dates_text", "update_text",
 ]
 
 
@@ -80,32 +87,37 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def page_title(external_id: Column) -> Column:
+def page_title() -> Column:
+    """The title by the layout's order of sources, else ``Property <id>``."""
     tag = F.regexp_replace(_first("title_tag"), r"\s*\|[^|]*$", "")
-    return F.coalesce(
-        _nonempty(_first("title")),
-        _nonempty(_first("og_title")),
-        _nonempty(tag),
-        F.concat(F.lit("Property "), external_id),
-    )
+    sources = {
+        "heading": _nonempty(_first("title")),
+        "og_title": _nonempty(_first("og_title")),
+        "twitter_title": _nonempty(_first("twitter_title")),
+        "title_tag": _nonempty(tag),
+        "json_ld": _nonempty(strip_unicode(F.col("ld.name"))),
+    }
+    return F.coalesce(first_source("title", sources, F.col("profile")), F.concat(F.lit("Property "), F.col("external_id")))
 
 
-def page_description(json_ld_description: Column) -> Column:
-    body = F.array_join(ex.clean_values(F.col("description")), " ")
-    return F.coalesce(_nonempty(json_ld_description), _nonempty(_first("meta_description")), _nonempty(body))
+def page_description() -> Column:
+    """The description by the layout's order of sources."""
+    sources = {
+        "json_ld": _nonempty(F.col("ld.description")),
+        "og_description": _nonempty(_first("og_description")),
+        "meta_description": _nonempty(_first("meta_description")),
+        "body": _nonempty(F.array_join(ex.clean_values(F.col("description")), " ")),
+    }
+    return first_source("description", sources, F.col("profile"))
 
 
 def extract_text(fields: DataFrame) -> DataFrame:
-    """Title and description through the ordered fallbacks.
+    """Title and description of each page.
 
-    ``fields`` carries the parsed arrays plus ``external_id`` and
-    ``ld_description`` computed natively before parsing.
+    ``fields`` carries the parsed arrays plus ``profile``, ``external_id`` and
+    ``ld`` computed natively before parsing.
     """
-    return fields.select(
-        "seq",
-        page_title(F.col("external_id")).alias("title"),
-        page_description(F.col("ld_description")).alias("description"),
-    )
+    return fields.select("seq", page_title().alias("title"), page_description().alias("description"))
 
 
 def _candidate(amount: Column, currency: Column, origin: str) -> Column:
@@ -115,24 +127,24 @@ def _candidate(amount: Column, currency: Column, origin: str) -> Column:
     )
 
 
-def resolve_price(json_ld_price: Column, json_ld_currency: Column, embedded: Column, profile: Column) -> Column:
-    """One price per page by precedence (JSON-LD, data layer, snapshot, markup); a 0 falls through.
+def resolve_price() -> Column:
+    """One price per page, ``struct(amount, currency, origin)``, by the layout's order of sources; a 0 falls through.
 
-    Markup currency: the og:price:currency tag, else EUR when the text shows
-    '€' or 'EUR' (only '€' for the rendered profile), else RON.
+    Markup currency: the og:price:currency tag, else EUR when the price text or
+    the unit beside it shows '€' or 'EUR', else RON.
     """
-    text = _first("price_text")
-    amount = ex.parse_price_text(text, "locale")
-    euro_mark = F.when(profile == "rendered", text.contains("€")).otherwise(text.contains("€") | text.contains("EUR"))
-    markup_currency = F.coalesce(_nonempty(_first("og_price_currency")), F.when(euro_mark, "EUR"), F.lit("RON"))
-    layer = F.when(embedded["origin"] == "data_layer", embedded)
-    snap = F.when(embedded["origin"] == "snapshot", embedded)
-    return F.coalesce(
-        _candidate(json_ld_price, F.coalesce(json_ld_currency, F.lit("RON")), "json_ld"),
-        _candidate(layer["amount"], layer["currency"], "data_layer"),
-        _candidate(snap["amount"], snap["currency"], "snapshot"),
-        _candidate(amount, markup_currency, "markup"),
-    )
+    shown = F.concat_ws(" ", _first("markup_price"), _first("price_unit"))
+    tagged = _nonempty(_first("og_price_currency"))
+    currency = F.coalesce(tagged, F.when(shown.contains("€") | shown.contains("EUR"), "EUR"), F.lit("RON"))
+    script = F.col("embedded")
+    sources = {
+        "json_ld": _candidate(F.col("ld.price"), F.coalesce(F.col("ld.currency"), F.lit("RON")), "json_ld"),
+        "data_layer": F.when(script["origin"] == "data_layer", _candidate(script["amount"], script["currency"], "data_layer")),
+        "snapshot": F.when(script["origin"] == "snapshot", _candidate(script["amount"], script["currency"], "snapshot")),
+        "markup": _candidate(ex.parse_price_text(_first("markup_price"), "locale"), currency, "markup"),
+        "meta": _candidate(_first("meta_price").try_cast("double"), F.coalesce(tagged, F.lit("RON")), "meta"),
+    }
+    return first_source("price", sources, F.col("profile"))
 
 
 def spec_map() -> Column:
@@ -244,22 +256,20 @@ def extract_labelled_features(fields: DataFrame) -> DataFrame:
 
 
 def amenity_columns(items: Column | None = None) -> dict[str, Column]:
-    """Nine amenity flags from feature and description text; balcony count; parking spaces.
+    """Nine amenity flags from the feature list; balcony count; parking spaces.
 
-    Parking is the number stated on a parking item, else 1 if parking is
-    mentioned, else 0.
+    A feature that a home is said to lack ("fara lift") sets no flag.  Parking is
+    the number stated on a parking item, else 1 if parking is mentioned, else 0.
     """
     items = ex.clean_values(F.col("features")) if items is None else items
-    text = F.lower(F.concat_ws(" ", F.array_join(items, " "), F.array_join(F.col("description"), " ")))
+    text = F.translate(F.lower(F.array_join(items, "\n")), *DIACRITICS)
     balcony_item = F.try_element_at(F.filter(items, lambda x: F.lower(x).contains("balcoane")), F.lit(1))
     parking_item = F.try_element_at(F.filter(items, lambda x: F.lower(x).contains("parcare")), F.lit(1))
-    flags = {name: _contains_any(text, words) for name, words in AMENITY_WORDS.items()}
+    flags = {name: F.coalesce(text.rlike(rf"(?<!\bfara )\b({words})\b"), F.lit(False)) for name, words in AMENITIES.items()}
     return {
         **flags,
         "balcony_count": _first_int(balcony_item),
-        "parking_spaces": F.when(parking_item.isNotNull(), F.coalesce(_first_int(parking_item), F.lit(1)))
-        .when(text.contains("parcare"), F.lit(1))
-        .otherwise(F.lit(0)),
+        "parking_spaces": F.when(parking_item.isNotNull(), F.coalesce(_first_int(parking_item), F.lit(1))).otherwise(F.lit(0)),
     }
 
 
@@ -268,18 +278,24 @@ def flag_amenities(fields: DataFrame) -> DataFrame:
 
 
 def location_columns() -> dict[str, Column]:
-    """Address, city (own element, else the last breadcrumb), county (else city), state, area, postcode.
+    """Address, city by the layout's order of sources, county (else city), state, area, postcode.
 
     Coordinates are kept only as a pair.
     """
     crumbs = F.filter(ex.clean_values(F.col("breadcrumb")), lambda c: F.lower(c) != "acasa")
-    city = F.coalesce(_nonempty(_first("city_text")), F.try_element_at(crumbs, F.lit(-1)))
+    sources = {
+        "element": _nonempty(_first("city_text")),
+        "breadcrumb": F.try_element_at(crumbs, F.lit(-1)),
+        "meta": _nonempty(_first("meta_city")),
+        "json_ld": _nonempty(strip_unicode(F.col("ld.locality"))),
+    }
+    city = first_source("city", sources, F.col("profile"))
     county = F.coalesce(_nonempty(_first("county_text")), city)
     lat = _first("map_lat").try_cast("double")
     lng = _first("map_lng").try_cast("double")
     pair = lat.isNotNull() & lng.isNotNull()
     return {
-        "address": _nonempty(_first("address")),
+        "address": F.coalesce(_nonempty(_first("address")), _nonempty(_first("meta_address")), _nonempty(strip_unicode(F.col("ld.street")))),
         "city": city,
         "county": county,
         "state": county,
@@ -307,9 +323,10 @@ def status_columns() -> dict[str, Column]:
     selector_status = F.when(F.get(F.col("removed_marker"), 0).isNotNull(), F.lit(st.NON_ACTIVE)).when(
         F.get(F.col("rented_marker"), 0).isNotNull(), F.lit(st.RENTED)
     )
-    content = F.when(
-        F.col("profile") == "sitemap", st.status_from_banner(_first("status_banner"))
-    ).otherwise(F.coalesce(selector_status, st.status_from_notices(F.col("notices"))))
+    # Pages of the sitemap layout say it in their banner only.
+    content = F.when(F.col("profile") == "sitemap", st.status_from_notices(F.col("status_banner"))).otherwise(
+        F.coalesce(selector_status, st.status_from_notices(F.col("notices")))
+    )
     title = F.coalesce(_nonempty(_first("title")), _nonempty(_first("og_title")))
     incomplete = (F.coalesce(F.col("external_id"), F.lit("")) == "") | title.isNull()
     record = F.when(incomplete, F.lit(st.NON_ACTIVE))

@@ -106,6 +106,11 @@ def check_constraints(sightings: DataFrame) -> DataFrame:
     return sightings.select("seq", violations(constraint_checks()).alias("violations"))
 
 
+def broken_constraints(sightings: DataFrame) -> Column:
+    """The names of the constraints and length limits that each sighting breaks, in a fixed order."""
+    return violations(constraint_checks() + [("length", length_check(sightings))])
+
+
 def validate_sightings(sightings: DataFrame) -> DataFrame:
     """Required fields, then defaults, then constraints and text lengths on every sighting.
 
@@ -113,8 +118,7 @@ def validate_sightings(sightings: DataFrame) -> DataFrame:
     ``violations`` and ``accepted``.
     """
     checked = with_defaults(sightings.withColumn("reject_reason", reject_reason()))
-    checks = constraint_checks() + [("length", length_check(sightings))]
-    checked = checked.withColumn("violations", violations(checks))
+    checked = checked.withColumn("violations", broken_constraints(sightings))
     return checked.withColumn(
         "accepted", F.col("reject_reason").isNull() & (F.size("violations") == 0)
     )

@@ -17,17 +17,19 @@ from estatelens.operators import extract as ex
 from estatelens.operators import listings as lst
 from estatelens.operators import normalize as norm
 from estatelens.operators import page_items as items
-from estatelens.operators import merge_history, pipeline
+from estatelens.operators import merge_history
 from estatelens.operators import runs, tracking, validate
 from estatelens.operators import status as st
 from estatelens.operators.discover import url_external_id
+from estatelens.operators.pipeline import Stage, funnel, run_pipeline, stage_counts
 from estatelens.sources import store
 from estatelens.sources.pages import with_profile
 from estatelens.sources.tables import read_listing_store, read_sightings, read_table
 
 SOURCE = "casalist"
 
-PAGE_SIGHTING_FIELDS = sorted(set(items.PAGE_ITEM_FIELDS))
+# What is known of a page without reading its HTML.
+PAGE_COLUMNS = ["url", "fetched_at", "job_id", "profile", "external_id", "response_status", "type_hint"]
 
 
 def _slug_type(url: Column) -> Column:
@@ -37,37 +39,43 @@ def _slug_type(url: Column) -> Column:
 
 
 def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE) -> DataFrame:
-    """Captured pages to typed sightings, validated, with the page's gate result and status.
+    """Captured pages to typed sightings, each with the ``stage`` and ``reason`` that stopped it, if any.
 
-    Pages are gated per profile; status is classified on every page (so a
-    removed listing is seen even when its page is not a 200).  Only ``seq``,
-    ``url`` and the natively derived columns travel with the parsed fields.
+    Stages: ``gate`` (bad status, challenge, too short), ``parse`` (HTML that can't be read to its end), ``required``
+    fields, and table ``constraints`` after defaults.  A page that the first two stop has no values of a listing.
+    ``violations`` lists all constraints that a sighting breaks.
     """
-    profiled = with_profile(pages, jobs)
-    ld = F.try_parse_json(ex.json_ld_text(F.col("html")))
-    gate = F.coalesce(
-        F.when(F.col("profile") == "sitemap", st.gate_reason("sitemap"))
-        .when(F.col("profile") == "structured", st.gate_reason("structured"))
-        .when(F.col("profile") == "rendered", st.gate_reason("rendered"))
-        .otherwise(st.gate_reason("classic")),
-        F.lit(None).cast("string"),
+    known = items.native_status_columns(with_profile(pages, jobs)).withColumns(
+        {"external_id": last_path_segment(F.col("url")), "type_hint": _slug_type(F.col("url"))}
     )
-    native = items.native_status_columns(profiled).withColumns(
-        {
-            "gate_reason": gate,
-            "external_id": last_path_segment(F.col("url")),
-            "ld_description": F.try_variant_get(ld, "$.description", "string"),
-            "ld_price": ex.number_at(ld, "$.offers.price"),
-            "ld_currency": F.try_variant_get(ld, "$.offers.priceCurrency", "string"),
-            "embedded": ex.embedded_price(F.col("html")),
-            "type_hint": _slug_type(F.col("url")),
-        }
-    )
-    keep = [
-        "url", "request_url", "http_status", "fetched_at", "job_id", "profile", "gate_reason", "external_id",
-        "response_status", "ld_description", "ld_price", "ld_currency", "embedded", "type_hint",
-    ]
-    parsed = ex.extract_fields(native, PAGE_SIGHTING_FIELDS, keep=keep)
+    return run_pipeline(
+        known,
+        [
+            Stage("gate", st.gate_reason()),
+            Stage("parse", F.col("parse_error"), _read_pages),
+            Stage("required", validate.reject_reason(), lambda read: _typed(read, source)),
+            Stage("constraints", F.get(F.col("violations"), 0), _with_violations),
+        ],
+    ).withColumn("accepted", F.col("stage").isNull())
+
+
+def _with_violations(sightings: DataFrame) -> DataFrame:
+    columns = sightings.select(*schemas.SIGHTINGS.fieldNames())
+    return validate.with_defaults(sightings).withColumn("violations", validate.broken_constraints(columns))
+
+
+def _read_pages(pages: DataFrame) -> DataFrame:
+    """Every page item of the pages that passed the gate; the HTML of the others isn't read."""
+    html = F.when(F.col("stage").isNull(), F.col("html"))
+    pages = pages.withColumn("html", html)
+    pages = pages.withColumns({"ld": ex.json_ld(F.col("html")), "embedded": ex.embedded_price(F.col("html"))})
+    read = ex.extract_fields(pages, items.PAGE_ITEM_FIELDS, keep=[*PAGE_COLUMNS, "ld", "embedded", "stage", "reason"])
+    whole = F.col("parse_error").isNull()
+    return read.withColumns({c: F.when(whole, F.col(c)) for c in ["ld", "embedded"]})
+
+
+def _typed(parsed: DataFrame, source: str) -> DataFrame:
+    """Parsed page items as sightings."""
     # Build the shared intermediate values once per page in their own projection.
     fields = parsed.withColumns(
         {
@@ -75,10 +83,10 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
             "_items": ex.clean_values(F.col("features")),
             "_type_hint": F.nullif(F.col("type_hint"), F.lit("")),
             "_type_text": norm.type_text(F.nullif(F.col("type_hint"), F.lit(""))),
+            "_price": items.resolve_price(),
         }
     )
 
-    price = items.resolve_price(F.col("ld_price"), F.col("ld_currency"), F.col("embedded"), F.col("profile"))
     dates_text = F.get(F.col("dates_text"), 0)
     parts: dict[str, Column] = {
         **items.spec_columns(F.col("_spec")),
@@ -86,15 +94,15 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
         **items.amenity_columns(F.col("_items")),
         **items.location_columns(),
         "_status": items.status_columns()["status"],
-        "_amount": price["amount"],
-        "currency": price["currency"],
+        "_amount": F.col("_price.amount"),
+        "currency": F.col("_price.currency"),
         "_updated": _update_date(),
         "external_source": F.lit(source),
         "external_id": F.coalesce(url_external_id(F.col("url")), F.col("external_id")),
         "external_url": F.col("url"),
         "fingerprint": norm.numeric_suffix_key(F.lit(source), F.col("external_id")),
-        "title": items.page_title(F.col("external_id")),
-        "description": items.page_description(F.col("ld_description")),
+        "title": items.page_title(),
+        "description": items.page_description(),
         "property_type": norm.class_of_type_text(F.col("_type_text"), F.col("_type_hint")),
         "deal_type": ex.url_deal_type(F.col("url")),
         "listing_date": ex.parse_numeric_date(F.regexp_extract(dates_text, r"Publicat:\s*([0-9.]+)", 1)),
@@ -106,10 +114,8 @@ def sightings_from_pages(pages: DataFrame, jobs: DataFrame, source: str = SOURCE
         "observed_at": F.col("fetched_at"),
     }
     # One projection over the parsed pages: no joins, no second parse.
-    staged = fields.select("seq", "job_id", *[v.alias(f"_p_{k}") for k, v in parts.items()], "gate_reason", "profile")
-    typed = staged.select(*_sighting_columns(), "gate_reason", "profile")
-    # A page that the gate turns away has no listing's text or price on it.
-    return validate.validate_sightings(typed).withColumn("accepted", F.col("accepted") & F.col("gate_reason").isNull())
+    staged = fields.select("seq", "job_id", *[v.alias(f"_p_{k}") for k, v in parts.items()], "profile", "stage", "reason")
+    return staged.select(*_sighting_columns(), "profile", "stage", "reason")
 
 
 def _update_date() -> Column:
@@ -149,7 +155,7 @@ def _sighting_columns() -> list[Column]:
         "address", "city", "county", "state", "neighborhood", "zip_code", "latitude", "longitude",
         "lot_size", "total_floors", "utilities_cost", "construction_type", "thermal_insulation",
         "orientation", "energy_certificate", "heating_type", "furnished",
-        *items.AMENITY_WORDS,
+        *items.AMENITIES,
     }
     out = []
     for field in schemas.SIGHTINGS.fields:
@@ -163,15 +169,38 @@ def _sighting_columns() -> list[Column]:
     return out
 
 
+def store_sightings(traced: DataFrame, work: str, part: str) -> DataFrame:
+    """Keep what a run of the ingest stages gave and return it as stored.
+
+    Accepted sightings are added to ``observations``, stopped pages with their stage and reason to ``quarantine``, and the
+    counts per run and stage to ``stage_counts``.  Each ``part`` (one input, such as a run) has its own versions there.
+    """
+    # Written once: the page parse is the dear part, and three tables come from it.
+    traced = traced.sparkSession.read.schema(traced.schema).parquet(store.write_next(traced, f"{work}/traced/{part}"))
+    accepted = traced.where("accepted").select(*schemas.SIGHTINGS.fieldNames())
+    store.write_next(accepted, f"{work}/observations/{part}")
+    store.write_next(traced.where("not accepted").drop("accepted"), f"{work}/quarantine/{part}")
+    store.write_next(stage_counts(traced, "job_id"), f"{work}/stage_counts/{part}")
+    return traced
+
+
 def pages_to_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sightings extracted from every captured page, with validation results."""
-    pages = read_table(spark, tables_dir, "captured_pages")
-    return sightings_from_pages(pages, read_table(spark, tables_dir, "scrape_jobs"))
+    """Sightings read from every captured page, with the stage and reason that stopped a page; the accepted ones are stored."""
+    pages, jobs = read_table(spark, tables_dir, "captured_pages"), read_table(spark, tables_dir, "scrape_jobs")
+    work = store.state_dir(spark, "pages_to_sightings", tables_dir)
+    return store_sightings(sightings_from_pages(pages, jobs), work, "all")
+
+
+def trace_page_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per captured page, the ingest stage that stopped it and why, beside the values that its constraints judge."""
+    columns = ["seq", "fingerprint", "price_ron", "square_meters", "latitude", "longitude", "stage", "reason"]
+    return pages_to_sightings(spark, tables_dir).select(*columns)
 
 
 def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per crawl run, how captured pages fare through the ingest stages: gated, rejected, quarantined, accepted."""
-    return pipeline.funnel(pages_to_sightings(spark, tables_dir))
+    """Per crawl run, how captured pages fare through the ingest stages: stopped at which stage, or accepted."""
+    pages, jobs = read_table(spark, tables_dir, "captured_pages"), read_table(spark, tables_dir, "scrape_jobs")
+    return funnel(sightings_from_pages(pages, jobs))
 
 
 def refresh(listings: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -259,12 +288,7 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
     work = store.state_dir(spark, "crawl_run_ingest", tables_dir)
     run_jobs = jobs.filter(F.col("job_id") == job_id)
     pages = read_table(spark, tables_dir, "captured_pages").filter(F.col("job_id") == job_id)
-    # The page parse runs once: its output is written, and every later step
-    # (observations, quarantine, ledger) reads the written rows.
-    validated = spark.read.parquet(store.write_next(sightings_from_pages(pages, jobs), f"{work}/validated/job_id={job_id}"))
-    accepted, quarantined = validate.split_validated(validated)
-    store.write_next(accepted.select(*schemas.SIGHTINGS.fieldNames()), f"{work}/observations/job_id={job_id}")
-    store.write_next(quarantined, f"{work}/quarantine/job_id={job_id}")
+    validated = store_sightings(sightings_from_pages(pages, jobs), work, f"job_id={job_id}")
     logged = [store.latest_version(spark, f"{work}/observations/{run}") for run in store.list_children(spark, f"{work}/observations")]
     observations = spark.read.schema(schemas.SIGHTINGS).parquet(*[path for path in logged if path])
     snapshot, price_log, _ = refresh(read_listing_store(spark, tables_dir), observations)
@@ -273,7 +297,7 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
     price_log = spark.read.schema(price_log.schema).parquet(store.write_next(price_log, f"{work}/price_changes/job_id={job_id}"))
     run_sightings = observations.filter(F.col("job_id") == job_id)
     fetches = read_table(spark, tables_dir, "fetch_log").filter(F.col("job_id") == job_id)
-    ledger = runs.job_ledger(run_jobs, validated.drop("reject_reason", "violations", "accepted"), price_log)
+    ledger = runs.job_ledger(run_jobs, validated, price_log)
     metrics = runs.run_metrics(run_jobs, fetches, run_sightings)
     store.write_next(ledger, f"{work}/job_ledger/job_id={job_id}")
     store.write_next(metrics, f"{work}/run_metrics/job_id={job_id}")

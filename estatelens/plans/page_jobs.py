@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from estatelens.functions.text import last_path_segment
 from estatelens.operators import extract as ex
 from estatelens.operators import page_items as items
+from estatelens.operators import price_sources
 from estatelens.operators import status as st
 from estatelens.sources.pages import scan_pages as scan_pages_at
 from estatelens.sources.pages import with_profile
@@ -165,39 +166,25 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fields(spark, tables_dir, list(ex.PAGE_FIELDS))
 
 
-def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse each page once and return ``seq``, the ``keep`` columns and one text array per field."""
-    pages = _pages(spark, tables_dir).withColumns(
-        {
-            "external_id": last_path_segment(F.col("url")),
-            "ld_description": F.try_variant_get(
-                F.try_parse_json(ex.json_ld_text(F.col("html"))), "$.description", "string"
-            ),
-        }
-    )
-    fields = ex.extract_fields(
-        pages, ["title", "og_title", "title_tag", "meta_description", "description"],
-        keep=["external_id", "ld_description"],
+def _by_layout(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
+    """Pages read by their own layout, with the prices and texts that their scripts carry."""
+    pages = with_profile(_pages(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs"))
+    html = F.col("html")
+    pages = pages.withColumns(
+        {"external_id": last_path_segment(F.col("url")), "ld": ex.json_ld(html), "embedded": ex.embedded_price(html)}
     )
-    return items.extract_text(fields)
+    return ex.extract_fields(pages, fields, keep=["profile", "external_id", "ld", "embedded"])
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and description of each page, from the first of its layout's sources that has one."""
+    return items.extract_text(_by_layout(spark, tables_dir, items.TITLE_FIELDS + items.DESCRIPTION_FIELDS))
 
 
 def resolve_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One price per page by the profile's precedence, routed to RON or EUR."""
-    pages = with_profile(_pages(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs"))
-    ld = F.try_parse_json(ex.json_ld_text(F.col("html")))
-    pages = pages.withColumns(
-        {
-            "ld_price": ex.number_at(ld, "$.offers.price"),
-            "ld_currency": F.try_variant_get(ld, "$.offers.priceCurrency", "string"),
-            "embedded": ex.embedded_price(F.col("html")),
-        }
-    )
-    fields = ex.extract_fields(
-        pages, ["price_text", "og_price_currency"], keep=["profile", "ld_price", "ld_currency", "embedded"]
-    )
-    chosen = items.resolve_price(F.col("ld_price"), F.col("ld_currency"), F.col("embedded"), F.col("profile"))
-    return fields.select("seq", "profile", chosen.alias("p")).select(
+    """One price per page by its layout's order of sources, routed to RON or EUR."""
+    fields = _by_layout(spark, tables_dir, items.PRICE_FIELDS)
+    return fields.select("seq", "profile", items.resolve_price().alias("p")).select(
         "seq",
         "profile",
         F.col("p.amount").alias("amount"),
@@ -208,6 +195,11 @@ def resolve_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_source_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, which source on the page its prices came from, and the share of pages of each."""
+    return price_sources.price_source_usage(_pages(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs"))
+
+
 def extract_spec_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Specification map, then typed rooms, baths, areas, floors, year, upkeep and text attributes."""
     fields = _fields(spark, tables_dir, ["feature_labels", "feature_values", "spec_terms", "spec_values"])
@@ -220,17 +212,13 @@ def extract_labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def flag_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nine amenity flags, balcony count and parking spaces from feature and description text."""
-    return items.flag_amenities(_fields(spark, tables_dir, ["features", "description"]))
+    """Nine amenity flags, balcony count and parking spaces from each page's feature list."""
+    return items.flag_amenities(_fields(spark, tables_dir, ["features"]))
 
 
 def extract_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Address, city, county, state, area and postcode of each page, with breadcrumb fallbacks."""
-    fields = _fields(
-        spark, tables_dir,
-        ["address", "city_text", "county_text", "neighborhood_text", "zip_text", "breadcrumb", "map_lat", "map_lng"],
-    )
-    return items.extract_location(fields)
+    """Address, city, county, state, area and postcode of each page; the city by its layout's order of sources."""
+    return items.extract_location(_by_layout(spark, tables_dir, items.LOCATION_FIELDS))
 
 
 def status_from_content(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,9 +236,5 @@ def classify_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = with_profile(_pages(spark, tables_dir), read_table(spark, tables_dir, "scrape_jobs"))
     pages = items.native_status_columns(pages).withColumn("external_id", last_path_segment(F.col("url")))
-    fields = ex.extract_fields(
-        pages,
-        ["title", "og_title", "status_banner", "notices", "removed_marker", "rented_marker"],
-        keep=["profile", "external_id", "response_status"],
-    )
+    fields = ex.extract_fields(pages, items.STATUS_FIELDS, keep=["profile", "external_id", "response_status"])
     return items.classify_status(fields)

@@ -17,7 +17,7 @@ def tables_dir() -> str:
 
 
 def test_gated_pages_are_not_accepted(spark, tables_dir):
-    rows = ingest.pages_to_sightings(spark, tables_dir).groupBy(F.col("gate_reason").isNotNull().alias("gated"), "accepted").count().collect()
+    rows = ingest.pages_to_sightings(spark, tables_dir).groupBy(F.col("stage").eqNullSafe("gate").alias("gated"), "accepted").count().collect()
     counts = {(r.gated, r.accepted): r["count"] for r in rows}
     assert counts.get((True, True), 0) == 0 and counts[False, True] > 0
 

@@ -29,7 +29,7 @@ def test_unclosed_items_and_script_text():
 def test_nested_gallery_counts_each_image_once():
     spec = {"photos": FieldSpec(("div.galerie img[src]",), "attr:src", first_hit=False)}
     compiled = {k: [compile_selector(s) for s in v.selectors] for k, v in spec.items()}
-    assert extract_page(PAGE, "https://e.x/p", spec, compiled)["photos"] == ["/a.jpg", "/b.jpg"]
+    assert extract_page(PAGE, "https://e.x/p", spec, compiled)[0]["photos"] == ["/a.jpg", "/b.jpg"]
 
 
 def test_page_extractions(spark):
@@ -57,7 +57,7 @@ def test_fields_match_direct_reading_on_real_pages(spark, sf_dir):
     spec = {"links": ex.PAGE_FIELDS["links"], "features": ex.PAGE_FIELDS["features"]}
     compiled = {k: [compile_selector(s) for s in v.selectors] for k, v in spec.items()}
     direct = {
-        r["seq"]: extract_page(r["html"], r["url"], spec, compiled) for r in pages.select("seq", "url", "html").collect()
+        r["seq"]: extract_page(r["html"], r["url"], spec, compiled)[0] for r in pages.select("seq", "url", "html").collect()
     }
     via_spark = {r["seq"]: {"links": list(r["links"]), "features": list(r["features"])}
                  for r in ex.extract_fields(pages, ["links", "features"]).collect()}

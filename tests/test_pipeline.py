@@ -1,53 +1,51 @@
-"""Staged pipeline counts, the ingest funnel, record export and snapshot versions."""
+"""Pipeline stages and their reject channel, the ingest funnel, record export and snapshot versions."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from estatelens import schemas
-from estatelens.operators.pipeline import Stage, funnel, run_pipeline, stage_counts
+from estatelens.operators.pipeline import Stage, run_pipeline, stage_counts
 from estatelens.plans import ingest, listing_reports
 from estatelens.sources import store
 from estatelens.sources.export import export_records, write_records
 from estatelens.sources.tables import read_listing_store, write_listing_snapshot
 
 
-def test_stage_counts_follow_each_stage(spark):
+def test_stages_change_and_stop_rows(spark):
     df = spark.createDataFrame([(i, None if i % 7 == 0 else i * 1.5) for i in range(100)], "id int, price double")
     stages = [
-        Stage("priced", lambda d: d.filter(F.col("price").isNotNull())),
-        Stage("doubled", lambda d: d.union(d)),
-        Stage("cheap", lambda d: d.filter(F.col("price") < 60)),
+        Stage("priced", F.when(F.col("price").isNull(), "no_price")),
+        Stage("cheap", F.when(F.col("price") > 60, "dear"), lambda d: d.withColumn("price", F.col("price") * 2)),
+        Stage("even", F.when(F.col("id") % 2 == 1, "odd")),
     ]
-    out, observed = run_pipeline(df, stages)
-    rows = out.collect()
-    counts = stage_counts(observed)
-    assert list(counts) == ["priced", "doubled", "cheap"]
-    assert counts == {"priced": 85, "doubled": 170, "cheap": len(rows)}
-
-
-def test_funnel_matches_row_by_row_counts(spark, odd_dir):
-    validated = ingest.pages_to_sightings(spark, odd_dir)
-    got = {r["job_id"]: r.asDict() for r in funnel(validated).collect()}
-    want: dict[str, Counter] = {}
-    for r in validated.select("job_id", "gate_reason", "reject_reason", "violations", "accepted", "status").collect():
-        c = want.setdefault(r["job_id"], Counter())
-        c["pages"] += 1
-        c["gated"] += r["gate_reason"] is not None
-        c["missing_required"] += r["reject_reason"] is not None
-        c["constraint_failures"] += r["reject_reason"] is None and len(r["violations"]) > 0
-        c["accepted"] += bool(r["accepted"])
-        c["quarantined"] += not r["accepted"]
-        c["accepted_not_active"] += bool(r["accepted"]) and r["status"] != "ad_active"
-    assert set(got) == set(want)
-    for job, c in want.items():
-        for k in ["pages", "gated", "missing_required", "constraint_failures", "accepted", "quarantined",
-                  "accepted_not_active"]:
-            assert got[job][k] == c[k], (job, k)
+    rows = run_pipeline(df, stages).collect()
+    want = {i: "no_price" if i % 7 == 0 else "dear" if i * 3.0 > 60 else "odd" if i % 2 else None for i in range(100)}
+    assert {r.id: r.reason for r in rows} == want
+    assert all(r.price == r.id * 3.0 for r in rows if r.reason != "no_price")
+
+
+def test_funnel_and_stage_counts_agree(spark, odd_dir):
+    traced = ingest.pages_to_sightings(spark, odd_dir)
+    got = {r["job_id"]: r.asDict() for r in ingest.ingest_funnel(spark, odd_dir).collect()}
+    counts = {(r.job_id, r.stage): r.rows for r in stage_counts(traced, "job_id").collect()}
+    names = {"gated": "gate", "unreadable": "parse", "missing_required": "required", "constraint_failures": "constraints", "accepted": None}
+    assert set(got) == {job for job, _ in counts}
+    for job, row in got.items():
+        assert {k: row[k] for k in names} == {k: counts.get((job, stage), 0) for k, stage in names.items()}
+        assert row["pages"] == row["accepted"] + row["quarantined"]
+
+
+def test_accepted_pages_are_stored_and_stopped_ones_quarantined(spark, odd_dir):
+    traced = ingest.pages_to_sightings(spark, odd_dir)
+    work = store.state_dir(spark, "pages_to_sightings", odd_dir)
+    seen = spark.read.schema(schemas.SIGHTINGS).parquet(store.latest_version(spark, f"{work}/observations/all"))
+    held = spark.read.parquet(store.latest_version(spark, f"{work}/quarantine/all"))
+    assert seen.count() == traced.where("accepted").count() > 0
+    assert held.count() == traced.where("not accepted").count() == held.where("stage is not null and reason is not null").count() > 0
 
 
 def test_export_round_trips_and_keeps_nulls(spark, odd_dir, scratch_dir):

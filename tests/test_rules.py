@@ -136,8 +136,7 @@ def test_status_from_page_text(spark, body, status):
     # Pages made up for the test.
     page = [(1, "https://e.x/oferta/a-12345", body, "classic", "a-12345", None)]
     pages = spark.createDataFrame(page, "seq bigint, url string, html string, profile string, external_id string, response_status string")
-    fields = ["title", "og_title", "status_banner", "notices", "removed_marker", "rented_marker"]
-    parsed = ex.extract_fields(pages, fields, keep=["profile", "external_id", "response_status"])
+    parsed = ex.extract_fields(pages, page_items.STATUS_FIELDS, keep=["profile", "external_id", "response_status"])
     assert page_items.classify_status(parsed).first()["status"] == status
 
 
