@@ -79,14 +79,16 @@ CATEGORIES = ["deal_type", "property_type", "city", "deal_city", "furnished", "c
 AMOUNTS = ["log_area", "no_area", "room_count", "bathrooms", "year_built"]
 HASHED_FEATURES = 1024
 FOLDS = 5
+# The estimate, in RON, for listings that have no others to learn from.
+UNKNOWN_PRICE = 2000.0
 
 
 def appraise_listings(listings: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each priced listing with the price expected of its attributes and how far, in percent, its own price is from that.
 
     A linear model of the log price is fitted ``folds`` times, each time without one part of the listings, and then
-    estimates that part. So no listing's price has a say in its own estimate. A part that has no other listings to
-    learn from gets no estimate.
+    estimates that part. So no listing's price has a say in its own estimate. Where there are no other listings to
+    learn from, the estimate is :data:`UNKNOWN_PRICE`.
     """
     area = F.col("square_meters") > 0
     rows = listings.withColumn("price", ron_equivalent()).where("price > 0").select(
@@ -108,10 +110,9 @@ def appraise_listings(listings: DataFrame, folds: int = FOLDS) -> DataFrame:
     model = LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="_log", regParam=0.001, solver="normal")
     parts = []
     for fold in range(folds):
-        others = hashed.where(F.col("_fold") != fold)
-        if not others.isEmpty():
-            parts.append(model.fit(others).transform(hashed.where(F.col("_fold") == fold)))
-    estimated = reduce(DataFrame.unionByName, parts) if parts else hashed.withColumn("_log", F.lit(None).cast("double"))
+        part, others = hashed.where(F.col("_fold") == fold), hashed.where(F.col("_fold") != fold)
+        parts.append(part.withColumn("_log", F.ln(F.lit(UNKNOWN_PRICE))) if others.isEmpty() else model.fit(others).transform(part))
+    estimated = reduce(DataFrame.unionByName, parts)
     return estimated.withColumn("estimate", F.exp("_log")).select(
         "id", "fingerprint", "price", "estimate", (100 * (F.col("price") - F.col("estimate")) / F.col("estimate")).alias("deviation_pct")
     )

@@ -9,12 +9,8 @@ skew handling is on.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from estatelens.functions.text import strip_unicode
 from estatelens.operators.sequence import drop_copies
@@ -137,29 +133,25 @@ def select_json_paths(replies: DataFrame) -> DataFrame:
     )
 
 
-def _mark_reviewed(text: str | None) -> str | None:
-    """Set ``status.reviewed = true`` in a JSON object text; anything unreadable is returned as is."""
-    if text is None:
-        return None
-    try:
-        doc = json.loads(text)
-    except ValueError:
-        return text
-    if not isinstance(doc, dict):
-        return text
-    status = doc.get("status")
-    if not isinstance(status, dict):
-        status = {}
-    status["reviewed"] = True
-    doc["status"] = status
-    return json.dumps(doc, ensure_ascii=False)
+def _members(value: Column) -> Column:
+    """The members of a JSON object by name; null for any other value."""
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value.cast("map<string,variant>"))
 
 
-@F.pandas_udf(StringType())
-def mark_reviewed(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_mark_reviewed)
+def _with_member(members: Column, name: str, value: Column) -> Column:
+    """A JSON object with one member set and all others as they were."""
+    others = F.map_filter(members, lambda key, _: key != name)
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), value)))
 
 
 def patch_json_fields(replies: DataFrame) -> DataFrame:
-    """Every reply body with ``status.reviewed`` set to true (other members unchanged)."""
-    return replies.select("cache_key", "fetched_at", mark_reviewed(F.col("body")).alias("body_out"))
+    """Every reply body with ``status.reviewed`` set to true (other members unchanged).
+
+    A ``status`` that is missing or no object is replaced by one.  A body that is no JSON object, or names a member
+    twice, stays as it is.
+    """
+    body = _members(F.try_parse_json("body"))
+    status = F.coalesce(_members(F.try_element_at(body, F.lit("status"))), F.create_map().cast("map<string,variant>"))
+    reviewed = _with_member(status, "reviewed", F.parse_json(F.lit("true")))
+    patched = F.when(body.isNotNull(), F.to_json(_with_member(body, "status", reviewed)))
+    return replies.select("cache_key", "fetched_at", F.coalesce(patched, F.col("body")).alias("body_out"))

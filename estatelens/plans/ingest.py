@@ -23,6 +23,7 @@ from estatelens.operators import status as st
 from estatelens.operators.discover import url_external_id
 from estatelens.operators.pipeline import Stage, funnel, run_pipeline, stage_counts
 from estatelens.sources import store
+from estatelens.sources.buckets import BucketedTable
 from estatelens.sources.pages import with_profile
 from estatelens.sources.tables import read_listing_store, read_sightings, read_table
 
@@ -235,29 +236,36 @@ def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LISTING_STORE).parquet(path)
 
 
+def merge_into(table: BucketedTable, base: str, sightings: DataFrame, batch: DataFrame) -> None:
+    """Merge a further ``batch`` of sightings into the stored listings; only the buckets of its listings are read and written.
+
+    ``base`` is the table's version from before any sighting, ``sightings`` all sightings so far, the batch included.
+    """
+    touched = table.touched(batch.select("fingerprint"))
+    if touched:
+        so_far = sightings.where(table.bucket().isin(touched))
+        table.replace(lst.merge_batch(table.read(touched), table.read(touched, base), so_far, batch), touched)
+
+
 def upsert_listings(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Merge sightings batch after batch (by arrival order) into the stored listings.
 
-    Each batch reads the snapshot that the batch before it wrote and merges only the listings it touches again,
-    so a sighting that arrives late changes what it would have changed on time.
+    Each batch works on the buckets of the listings it touches and merges those listings again from all their
+    sightings so far, so a sighting that arrives late changes what it would have changed on time.
     """
     work = store.state_dir(spark, "upsert_listings", tables_dir)
     # Written once: every batch reads the sightings so far.
     path = store.write_next(accepted_sightings(spark, tables_dir), f"{work}/accepted")
     sightings = spark.read.schema(schemas.SIGHTINGS).parquet(path)
+    table = BucketedTable(spark, f"{work}/listings", schemas.LISTING_STORE)
+    base = table.replace(lst.evolve_schema(read_listing_store(spark, tables_dir)))
     bounds = sightings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    exported = lst.evolve_schema(read_listing_store(spark, tables_dir))
-    if bounds["lo"] is None:
-        return exported
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
     step = max(1, (hi - lo) // batches + 1)
-    current = exported
     for i in range(batches):
         so_far = sightings.filter(F.col("seq") < lo + (i + 1) * step)
-        batch = so_far.filter(F.col("seq") >= lo + i * step)
-        path = store.write_next(lst.merge_batch(current, exported, so_far, batch), f"{work}/listings")
-        current = spark.read.schema(schemas.LISTING_STORE).parquet(path)
-    return current
+        merge_into(table, base, so_far, so_far.filter(F.col("seq") >= lo + i * step))
+    return table.read()
 
 
 def listing_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,8 +285,8 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
 
     1. its pages become validated sightings, appended to the observation log
        under ``job_id=<run>`` (accepted) and the quarantine (rejected);
-    2. the listing snapshot is refreshed from the stored table and every
-       accepted sighting logged so far;
+    2. the listings it saw are merged again, from the stored table and all their
+       accepted sightings logged so far; the buckets of other listings stay untouched;
     3. the run's price changes, its job-ledger row and its run-metrics row are written.
     Each step writes a new version of its own run's output, so the job can be rerun.
     Returns the run's ledger and metrics as one row.
@@ -291,11 +299,15 @@ def crawl_run_ingest(spark: SparkSession, tables_dir: str, job_id: str | None =
     validated = store_sightings(sightings_from_pages(pages, jobs), work, f"job_id={job_id}")
     logged = [store.latest_version(spark, f"{work}/observations/{run}") for run in store.list_children(spark, f"{work}/observations")]
     observations = spark.read.schema(schemas.SIGHTINGS).parquet(*[path for path in logged if path])
-    snapshot, price_log, _ = refresh(read_listing_store(spark, tables_dir), observations)
-    store.write_next(snapshot, f"{work}/listings")
-    price_log = price_log.filter(F.col("job_id") == job_id)
-    price_log = spark.read.schema(price_log.schema).parquet(store.write_next(price_log, f"{work}/price_changes/job_id={job_id}"))
     run_sightings = observations.filter(F.col("job_id") == job_id)
+    table = BucketedTable(spark, f"{work}/listing_table", schemas.LISTING_STORE)
+    # The stored table as it was before the first run that this job took in.
+    *_, base = [None, *store.versions(spark, f"{table.path}/manifest")]
+    base = base or table.replace(lst.evolve_schema(read_listing_store(spark, tables_dir)))
+    merge_into(table, base, observations, run_sightings)
+    seen = observations.join(run_sightings.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    price_log = tracking.price_change_log(seen).filter(F.col("job_id") == job_id)
+    price_log = spark.read.schema(price_log.schema).parquet(store.write_next(price_log, f"{work}/price_changes/job_id={job_id}"))
     fetches = read_table(spark, tables_dir, "fetch_log").filter(F.col("job_id") == job_id)
     ledger = runs.job_ledger(run_jobs, validated, price_log)
     metrics = runs.run_metrics(run_jobs, fetches, run_sightings)

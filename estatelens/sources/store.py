@@ -10,6 +10,7 @@ batch write idempotent.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,24 +51,18 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/estatelens/{job}/{tag}"
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete ``v=<n>`` version of a snapshot table, or None."""
-    versions = sorted(
-        (int(name[2:]) for name in list_children(spark, table_dir) if name.startswith("v=") and name[2:].isdigit()),
-        reverse=True,
-    )
-    for v in versions:
-        path = f"{table_dir}/v={v}"
+def versions(spark: SparkSession, table_dir: str) -> Iterator[str]:
+    """Paths of the complete ``v=<n>`` versions of a table, newest first."""
+    numbers = [int(name[2:]) for name in list_children(spark, table_dir) if name.startswith("v=") and name[2:].isdigit()]
+    for number in sorted(numbers, reverse=True):
+        path = f"{table_dir}/v={number}"
         if complete(spark, path):
-            return path
-    return None
+            yield path
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as version ``version`` (replacing a partial earlier attempt of the same version)."""
-    path = f"{table_dir}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete version of a snapshot table, or None."""
+    return next(versions(spark, table_dir), None)
 
 
 def write_next(df: DataFrame, table_dir: str, *partition_by: str) -> str:
@@ -88,9 +83,9 @@ def saved(df: DataFrame, name: str, source: str, *partition_by: str) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, log_dir: str, batch_id: int, *partition_by: str) -> None:
     """Idempotent write of one micro-batch: a replay of the same id overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{log_dir}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, log_dir: str, schema) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -28,6 +29,7 @@ from estatelens import schemas
 from estatelens.functions.numeric import round2
 from estatelens.operators import tracking
 from estatelens.sources import store
+from estatelens.sources.buckets import BucketedTable
 from estatelens.session import use_utc
 
 ALERT_EVENTS = StructType(
@@ -251,47 +253,44 @@ def stream_run_metrics(
 # --- listing upkeep ------------------------------------------------------------------
 
 
+def _tracked_table(spark: SparkSession, work_dir: str) -> BucketedTable:
+    tracked = tracking.track_prices(spark.createDataFrame([], schemas.SIGHTINGS)).schema
+    return BucketedTable(spark, f"{work_dir}/listings", tracked)
+
+
 def _upsert_batch(spark: SparkSession, work_dir: str):
     observations = f"{work_dir}/observations"
-    listings = f"{work_dir}/listings"
+    table = _tracked_table(spark, work_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # 1. Append the batch to the observation log (idempotent by batch id).
-        store.write_batch(batch, observations, batch_id)
-        done = f"{listings}/v={batch_id}"
-        if store.complete(spark, done):
+        # 1. Append the batch to the observation log (idempotent by batch id), in the buckets of the listing table.
+        known = batch.filter(F.col("fingerprint").isNotNull())
+        store.write_batch(known.withColumn("bucket", table.bucket()), observations, batch_id, "bucket")
+        logged = store.read_batches(spark, observations, _OBS_SCHEMA)
+        touched = known.select("fingerprint").distinct()
+        buckets = table.touched(touched)
+        if not buckets:
             return
-        # 2. Recompute tracking for the listings this batch touched, over all
-        #    their sightings (late rows fall into place by observed_at, seq).
-        all_obs = store.read_batches(spark, observations, _OBS_SCHEMA).drop("batch_id")
-        touched = batch.filter(F.col("fingerprint").isNotNull()).select("fingerprint").distinct()
-        affected = all_obs.join(touched, "fingerprint", "left_semi")
-        fresh = tracking.track_prices(affected)
-        previous = store.latest_version(spark, listings)
-        if previous is None:
-            snapshot = fresh
-        else:
-            kept = spark.read.parquet(previous).join(touched, "fingerprint", "left_anti")
-            snapshot = kept.unionByName(fresh)
-        # 3. Publish a new snapshot version; readers take the newest complete one.
-        store.write_version(snapshot, listings, batch_id)
+        # 2. Track the touched listings again over all their sightings (late rows fall into place by observed_at, seq).
+        #    Only their buckets are read.  A replayed batch gives the same rows again.
+        seen = logged.filter(F.col("bucket").isin(buckets)).join(touched, "fingerprint", "left_semi").drop("batch_id", "bucket")
+        others = table.read(buckets).join(touched, "fingerprint", "left_anti")
+        # 3. Publish the new content of these buckets.
+        table.replace(others.unionByName(tracking.track_prices(seen)), buckets)
 
     return write
 
 
-_OBS_SCHEMA = StructType(schemas.SIGHTINGS.fields + [StructField("batch_id", LongType())])
+_OBS_SCHEMA = StructType([*schemas.SIGHTINGS.fields, StructField("batch_id", LongType()), StructField("bucket", IntegerType())])
 
 
 def stream_upsert_listings(
     spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the price-tracking snapshot current as sightings arrive; returns the newest snapshot."""
+    """Keep the price-tracking snapshot current as sightings arrive; returns its newest content."""
     stream = read_stream(spark, source, schemas.SIGHTINGS, files_per_batch)
     writer = stream.writeStream.foreachBatch(_upsert_batch(spark, work_dir)).option(
         "checkpointLocation", f"{work_dir}/checkpoint"
     )
     _run(writer, trigger)
-    latest = store.latest_version(spark, f"{work_dir}/listings")
-    if latest is None:
-        return tracking.track_prices(spark.createDataFrame([], schemas.SIGHTINGS))
-    return spark.read.parquet(latest)
+    return _tracked_table(spark, work_dir).read()

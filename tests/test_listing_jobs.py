@@ -88,6 +88,13 @@ def test_estimates_beat_the_median_and_ignore_the_own_price(spark, sf_dir):
     assert asking_prices.appraise_listings(spark.createDataFrame([], schemas.LISTING_STORE)).count() == 0
 
 
+def test_few_listings_still_get_estimates(spark, sf_dir):
+    store = read_listing_store(spark, sf_dir).where("price_ron > 0").orderBy("id")
+    for count in [1, 2, 3]:
+        rows = asking_prices.appraise_listings(store.limit(count)).collect()
+        assert len(rows) == count and all(r.estimate > 0 for r in rows)
+
+
 def test_sql_reports_can_be_called(spark, sf_dir):
     sheet = sql_reports.publish_sql_reports(spark, sf_dir).collect()
     assert len(sheet) == spark.table("recent_price_drops").count() > 0
