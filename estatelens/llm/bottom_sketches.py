@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import map_texts, table, text_slices, written
+from estatelens.llm.common import in_map, map_texts, member_map, table, text_slices, written
 from estatelens.llm.groups import connected
 
 SHINGLE_WORDS = 4
@@ -34,8 +34,6 @@ SEED = 42
 DOUBT = 5
 #: Values are counted in so many classes to find out which ones are rare.
 CLASSES = 1 << 18
-#: Bits of the map of texts that take part in a comparison.
-MAP_BITS = 1 << 26
 #: Texts compared with one copy of their centre.
 MEMBERS = 512
 
@@ -129,26 +127,16 @@ def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
     return listed.distinct()
 
 
-def _members(nodes: DataFrame) -> np.ndarray:
-    """A bit map of fixed size that holds every ``node``; others may seem to be in it."""
-    bit = F.pmod("node", F.lit(MAP_BITS))
-    words = nodes.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {MAP_BITS}) % 64 as int))")).alias("bits")).toArrow()
-    held = np.zeros(MAP_BITS // 64, np.int64)
-    held[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return held.view(np.uint64)
-
-
 def _texts(docs: DataFrame, nodes: DataFrame, keep: list[str], shingle_words: int, size: int) -> DataFrame:
     """The columns ``keep`` of ``node``, ``n``, ``sketch`` and ``text`` for the texts in ``nodes``, each once."""
-    shared = docs.sparkSession.sparkContext.broadcast(_members(nodes))
+    shared = docs.sparkSession.sparkContext.broadcast(member_map(nodes))
 
     def pick(batches):
         import pyarrow as pa
 
         held = shared.value
         for batch in batches:
-            bit = (batch.column(0).to_numpy() % MAP_BITS).astype(np.uint64)
-            rows = np.flatnonzero(held[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+            rows = np.flatnonzero(in_map(held, batch.column(0).to_numpy()))
             chosen = batch.take(pa.array(rows))
             for at, texts in text_slices(chosen.column(1)):
                 sets = [shingles(t, shingle_words) for t in texts]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from estatelens.session import checkpoint_root
 
 #: Maximal runs of these characters are the words of a text: all but blank, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bits of a map of keys (8 MB).
+MAP_BITS = 1 << 26
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +85,18 @@ def map_texts(docs: DataFrame, keep: list[str], fields: str, open_worker: Callab
                 yield pa.RecordBatch.from_arrays([*kept, *found], schema.names)
 
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+
+
+def member_map(keys: DataFrame) -> np.ndarray:
+    """A bit map of fixed size that holds every ``node`` (64-bit hashes); others may seem to be in it."""
+    bit = F.pmod("node", F.lit(MAP_BITS))
+    words = keys.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {MAP_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    held = np.zeros(MAP_BITS // 64, np.int64)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return held.view(np.uint64)
+
+
+def in_map(held: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Which of the ``nodes`` may be in a :func:`member_map`; all that are, and few others while the map is sparse."""
+    bit = (nodes % MAP_BITS).astype(np.uint64)
+    return (held[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)

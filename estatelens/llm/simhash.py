@@ -12,10 +12,11 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import map_texts, table, written
+from estatelens.llm.common import in_map, map_texts, member_map, table, written
 from estatelens.llm.groups import connected
 
 SHINGLE_WORDS = 4
@@ -166,12 +167,18 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
     grouped = written(near_duplicates(docs.select("doc_id", "text", row.alias("_row")), keep=("doc_id", "_row")).select("_row", "group"), "grouped")
     first = grouped.groupBy("group").agg(F.min("_row").alias("first"))
-    marked = grouped.join(first, "group")
-    others = written(marked.where("_row != first").select("_row").distinct(), "near-duplicates")
-    again = written(marked.where("_row = first").groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
-    left = docs.withColumn("_row", row).join(others, "_row", "left_anti")
-    single, repeated = left.join(again, "_row", "left_anti"), left.join(again, "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(repeated).select(*docs.columns)
+    judged = grouped.join(first, "group").groupBy("_row").agg(F.first(F.col("_row") == F.col("first")).alias("_stays"), F.count("*").alias("n"))
+    judged = written(judged.where("not _stays or n > 1").select("_row", "_stays"), "judged-rows")
+    held = docs.sparkSession.sparkContext.broadcast(member_map(judged.select(F.xxhash64("_row").alias("node"))))
+
+    @F.pandas_udf("boolean")
+    def may_be_judged(keys: pd.Series) -> pd.Series:
+        return pd.Series(in_map(held.value, keys.to_numpy()))
+
+    # Most rows are alone in their group. Their texts stay where they are; only the others are joined with what was decided.
+    rows = docs.withColumn("_row", row).withColumn("_judged", may_be_judged(F.xxhash64("_row")))
+    left = rows.where("_judged").join(judged, "_row", "left").where("_stays is null or _stays").dropDuplicates(["_row"])
+    return rows.where("not _judged").select(*docs.columns).unionByName(left.select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
