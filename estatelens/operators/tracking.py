@@ -35,15 +35,15 @@ def _keyed(sightings: DataFrame, *cols: str) -> DataFrame:
     return sightings.filter(F.col("fingerprint").isNotNull()).select(*base, *extra)
 
 
-def price_steps(sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def price_steps(sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS, *keep: str) -> DataFrame:
     """Every sighting with the listing's last known RON and EUR prices and its change kind.
 
     Adds ``old_ron``, ``old_eur`` (last non-null earlier values), ``ron_change``,
     ``eur_change`` (a RON change wins; an EUR change needs no RON change) and the
-    unrounded ``pct`` of the change.
+    unrounded ``pct`` of the change.  ``keep`` names further columns to carry along.
     """
     rows = with_prior(
-        _keyed(sightings, "price_ron", "price_eur", "job_id"),
+        _keyed(sightings, "price_ron", "price_eur", "job_id", *keep),
         ["fingerprint"],
         {"old_ron": Prior("price_ron"), "old_eur": Prior("price_eur")},
         chunk_seconds=chunk_seconds,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import asking_prices, removals, reports
+from estatelens.operators import asking_prices, removals, rental_yields, reports
 from estatelens.operators.listings import evolve_schema
 from estatelens.sources.export import export_records
 from estatelens.sources.store import saved
@@ -261,3 +261,31 @@ def mark_removed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = saved(removals.removed_listings(listings, verdicts), "removed_listings", tables_dir)
     saved(removals.with_removals(listings, removed), "listings_after_removals", tables_dir)
     return removed
+
+
+ESTIMATE_RENTAL_YIELDS_SQL = """
+WITH homes AS (
+  SELECT id, deal_type, property_type, square_meters AS m2, coalesce(price_ron, price_eur * 5) AS price,
+         nullif(lower(trim(city)), '') AS town, radians(latitude) AS lat, radians(longitude) AS lon,
+         latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AS placed
+  FROM listing_store WHERE status = 'ad_active' AND square_meters > 0
+),
+sales AS (SELECT * FROM homes WHERE deal_type = 'buy' AND price > 0),
+lets AS (SELECT *, price / m2 AS rent FROM homes WHERE deal_type = 'rent' AND price > 0),
+nearby AS (
+  SELECT s.id, count(*) AS n, median(l.rent) AS rent
+  FROM sales s JOIN lets l ON s.property_type = l.property_type AND s.placed AND l.placed
+   AND 6371 * 2 * asin(sqrt(sin((s.lat - l.lat) / 2) ** 2 + cos(s.lat) * cos(l.lat) * sin((s.lon - l.lon) / 2) ** 2)) <= 2
+  GROUP BY s.id
+),
+in_town AS (SELECT property_type, town, count(*) AS n, median(rent) AS rent FROM lets GROUP BY property_type, town)
+SELECT s.id, s.price, CASE WHEN a.n > 0 THEN 'nearby' WHEN t.n > 0 THEN 'city' END AS basis,
+       coalesce(a.n, t.n, 0) AS comparables, coalesce(a.rent, t.rent) AS rent_per_m2,
+       100 * 12 * coalesce(a.rent, t.rent) * s.m2 / s.price AS yield_pct
+FROM sales s LEFT JOIN nearby a ON a.id = s.id LEFT JOIN in_town t ON t.property_type = s.property_type AND t.town = s.town
+"""
+
+
+def estimate_rental_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each home for sale with the yearly rent that comparable homes nearby suggest, as a percentage of its price."""
+    return rental_yields.estimate_rental_yields(read_listing_store(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import tracking
+from estatelens.operators import report_archive, tracking
 from estatelens.sources.store import saved
 from estatelens.sources.tables import read_sightings
 
@@ -113,3 +113,36 @@ def field_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each sighting's RON price against the previous sighting of its listing."""
     return tracking.price_deltas(read_sightings(spark, tables_dir))
+
+
+BACKFILL_PRICE_REPORTS_SQL = (
+    _ORDERED_STEPS
+    + """
+, reports AS (
+  SELECT unnest(generate_series(min(date_trunc('week', observed_at)), max(date_trunc('week', observed_at)), INTERVAL 7 DAY)) + INTERVAL 7 DAY AS report
+  FROM sightings
+),
+known AS (
+  SELECT report, fingerprint,
+    arg_max(price_ron, (epoch_us(observed_at), seq)) FILTER (WHERE price_ron IS NOT NULL) AS current_price,
+    round(arg_max(pct, (epoch_us(observed_at), seq)) FILTER (WHERE chg), 2) AS price_change_percentage,
+    max(observed_at) FILTER (WHERE chg) AS price_last_changed,
+    arg_max(coalesce(nullif(status, ''), 'ad_active'), (epoch_us(observed_at), seq)) AS status
+  FROM steps JOIN (SELECT DISTINCT seq, status FROM sightings) USING (seq) JOIN reports ON observed_at < report
+  GROUP BY report, fingerprint
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report ORDER BY price_change_percentage, fingerprint) AS position
+  FROM known
+  WHERE status = 'ad_active' AND price_change_percentage < 0 AND price_last_changed > report - INTERVAL 30 DAY
+)
+SELECT report::DATE AS report_date, position, fingerprint, current_price, price_change_percentage, price_last_changed
+FROM ranked WHERE position <= 100
+"""
+)
+
+
+def backfill_price_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price-drop report of every past Monday, each written to the report archive under its date."""
+    reports = report_archive.weekly_price_drops(read_sightings(spark, tables_dir))
+    return saved(reports, "price_report_archive", tables_dir, "report_date").select(*reports.columns)

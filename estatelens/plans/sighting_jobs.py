@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import asking_prices, keys, market, normalize, validate, windows
+from estatelens.operators import asking_prices, keys, market, normalize, time_on_market as market_time, validate, windows
 from estatelens.sources.store import saved
 from estatelens.sources.tables import read_listing_store, read_sightings
 
@@ -293,3 +293,37 @@ FROM changes
 def asking_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly index of asking prices per city and deal type, from price moves of the same listings only."""
     return asking_prices.asking_price_index(read_sightings(spark, tables_dir))
+
+
+TIME_ON_MARKET_SQL = """
+WITH seen AS (
+  SELECT external_source AS s, external_id AS i, (epoch_us(observed_at), seq) AS o, observed_at, city, deal_type,
+         status IN ('ad_active', 'pending_viewing') AS offered, status IN ('rented', 'non_active') AS gone
+  FROM sightings WHERE external_source IS NOT NULL AND external_id IS NOT NULL
+),
+offers AS (
+  SELECT s, i, min(observed_at) FILTER (WHERE offered) AS start, max(observed_at) FILTER (WHERE offered) AS last_offer,
+         max(o) FILTER (WHERE offered) AS last_o,
+         arg_max(lower(trim(city)), o) FILTER (WHERE trim(city) <> '') AS city,
+         arg_max(deal_type, o) FILTER (WHERE trim(deal_type) <> '') AS deal_type
+  FROM seen GROUP BY s, i
+),
+ends AS (SELECT s, i, min(observed_at) AS gone_at FROM seen JOIN offers USING (s, i) WHERE gone AND o > last_o GROUP BY s, i),
+spells AS (
+  SELECT city, deal_type, gone_at IS NOT NULL AS ended,
+         CAST((epoch_us(coalesce(gone_at, last_offer)) - epoch_us(start)) // 86400000000 AS INTEGER) AS days
+  FROM offers LEFT JOIN ends USING (s, i) WHERE start IS NOT NULL
+),
+per_day AS (
+  SELECT d.city, d.deal_type, d.days, count(*) AS at_risk, count(*) FILTER (WHERE l.ended AND l.days = d.days) AS ended
+  FROM (SELECT DISTINCT city, deal_type, days FROM spells WHERE ended) d
+  JOIN spells l ON l.city IS NOT DISTINCT FROM d.city AND l.deal_type IS NOT DISTINCT FROM d.deal_type AND l.days >= d.days
+  GROUP BY d.city, d.deal_type, d.days
+)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY city, deal_type ORDER BY days) AS still_listed FROM per_day
+"""
+
+
+def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days listings stay on offer per city and deal type, and which share is still listed after them."""
+    return market_time.time_on_market(read_sightings(spark, tables_dir))
