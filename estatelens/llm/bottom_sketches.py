@@ -29,11 +29,16 @@ PERCENT = 80
 SKETCH = 256
 #: The same for texts whose list holds several groups; it covers most texts whole.
 LARGE_SKETCH = 4096
+#: So many values of both sketches are compared before the texts themselves are moved.
+HEAD = 64
 SEED = 42
 #: Standard deviations by which an estimate may fall short; a linked pair fails it about once in a million.
 DOUBT = 5
-#: Values are counted in so many classes to find out which ones are rare.
-CLASSES = 1 << 18
+#: Values are counted in so many classes to find out which ones are rare. The fewer values share a class, the better
+#: do passages stand out that some dozens of texts have in common, and the fewer texts meet because of them.
+CLASSES = 1 << 21
+#: Classes that travel in one row.
+BLOCK = 1 << 12
 #: Texts compared with one copy of their centre.
 MEMBERS = 512
 
@@ -95,13 +100,26 @@ def value_counts(marked: DataFrame) -> np.ndarray:
         total = np.zeros(CLASSES, np.int64)
         for batch in batches:
             total += np.bincount(batch.column(0).flatten().to_numpy() & (CLASSES - 1), minlength=CLASSES)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["class", "n"])
+        # All low bytes come first, then the next ones: most counts are small, so the rest is zeros, which shuffle as nothing.
+        blocks = total.astype("<u4").view(np.uint8).reshape(-1, BLOCK, 4).transpose(0, 2, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks))), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
 
-    counts = marked.select("sketch").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CLASSES, np.int64)
-    total[counts["class"].to_numpy()] = counts["n"].to_numpy()
-    return total
+    def merge(batches):
+        import pyarrow as pa
+
+        total = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = np.ascontiguousarray(np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, BLOCK).T).view("<u4")[:, 0]
+                total[block] = total.get(block, 0) + found.astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["block", "counts"])
+
+    kind = "block long, counts binary"
+    merged = marked.select("sketch").mapInArrow(count, kind).repartition("block").mapInArrow(merge, kind).toArrow()
+    total = np.zeros((CLASSES // BLOCK, BLOCK), np.float32)
+    for block, counts in zip(merged["block"].to_pylist(), merged["counts"]):
+        total[block] = np.frombuffer(counts.as_buffer(), np.float32)
+    return total.ravel()
 
 
 def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
@@ -111,8 +129,10 @@ def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
     def places(batches):
         import pyarrow as pa
 
-        counts = shared.value
+        counts, seen = shared.value, set()
         for batch in batches:
+            # Copies of a text are listed once by each task, so that a large group of copies doesn't gather under its values.
+            batch = batch.filter(pa.array([not (n in seen or seen.add(n)) for n in batch.column(0).to_pylist()], pa.bool_()))
             nodes, sizes, sketches = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
             values, ends = sketches.flatten().to_numpy(), sketches.offsets.to_numpy() - sketches.offsets[0].as_py()
             row = np.repeat(np.arange(len(nodes)), np.diff(ends))
@@ -124,7 +144,8 @@ def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "node", "n", "place"])
 
     listed = marked.where("n > 0").select("node", "n", "sketch").mapInArrow(places, "value long, node long, n int, place int")
-    return listed.distinct()
+    # Dealt by value for the duplicates too: those who go through the lists need no second shuffle.
+    return listed.repartition("value").distinct()
 
 
 def _texts(docs: DataFrame, nodes: DataFrame, keep: list[str], shingle_words: int, size: int) -> DataFrame:
@@ -148,18 +169,39 @@ def _texts(docs: DataFrame, nodes: DataFrame, keep: list[str], shingle_words: in
     return found.select(*keep).join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def links(docs: DataFrame, pairs: DataFrame, percent: int, shingle_words: int, size: int) -> DataFrame:
+def _least_estimate(percent: int, size: int) -> float:
+    """The estimate that sketches of ``size`` give at least for similar texts."""
+    share = percent / 100
+    return share - DOUBT * math.sqrt(share * (1 - share) / size)
+
+
+def likely(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` that the first values of both sketches don't rule out."""
+
+    def union(x: Column, y: Column) -> Column:
+        # Hashes are unsigned: with the top bit turned over, they sort as signed numbers do.
+        flipped = F.transform(F.array_union(x, y), lambda v: v.bitwiseXOR(F.lit(-(1 << 63))))
+        return F.transform(F.slice(F.array_sort(flipped), 1, HEAD), lambda v: v.bitwiseXOR(F.lit(-(1 << 63))))
+
+    heads = marked.select("node", F.slice("sketch", 1, HEAD).alias("head")).dropDuplicates(["node"])
+    both = pairs.join(heads, "node").join(heads.toDF("centre", "centre_head"), "centre")
+    both = both.withColumn("union", union(F.col("head"), F.col("centre_head")))
+    common = F.size(F.array_intersect("union", F.array_intersect("head", "centre_head")))
+    return both.where(common / F.size("union") >= _least_estimate(percent, HEAD)).select("centre", "node")
+
+
+def links(docs: DataFrame, marked: DataFrame, pairs: DataFrame, percent: int, shingle_words: int, size: int) -> DataFrame:
     """Those of the ``pairs`` (``centre``, ``node``) of texts that are similar enough, as ``a`` and ``b``.
 
     A centre's texts are split over as many copies of it as they need, so that none gathers in one task.
     """
-    pairs = written(pairs, "pairs")
+    pairs = written(likely(pairs, marked, percent), "pairs")
     texts = written(_texts(docs, pairs.select(F.explode(F.array("centre", "node")).alias("node")).distinct(), ["node", "sketch", "text"], shingle_words, size), "texts")
     copies = pairs.groupBy("centre").agg(F.ceil(F.count("*") / MEMBERS).alias("copies"))
     members = pairs.join(copies, "centre").select("centre", F.pmod(F.xxhash64("node"), "copies").alias("copy"), F.col("node"), F.lit(1).alias("role"))
     centres = copies.select("centre", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("centre").alias("node"), F.lit(0).alias("role"))
     rows = members.unionByName(centres).join(texts, "node").select("centre", "copy", "role", "node", "sketch", "text")
-    least = percent / 100 - DOUBT * math.sqrt(percent / 100 * (1 - percent / 100) / size)
+    least = _least_estimate(percent, size)
 
     def compare(batches):
         import pyarrow as pa
@@ -213,7 +255,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     shared = written(shared.where("centre.node != node or next is not null").drop("next"), "value-lists")
     near = shared.where("centre.node != node").select("node", F.col("n").alias("b_n"), F.col("place").alias("b_place"), F.col("centre.node").alias("centre"), F.col("centre.n").alias("a_n"), F.col("centre.place").alias("a_place"))
     first = near.where(_may_link("a", "b", percent, size)).select("centre", "node").distinct()
-    found = links(docs, first, percent, shingle_words, size)
+    found = links(docs, marked, first, percent, shingle_words, size)
     groups = connected(found)
 
     # A list's centre has met all others. Similar texts have sizes of the same class or of neighbouring ones.
@@ -229,7 +271,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     met = a.join(b, "value").where(apart & _may_link("a", "b", percent, large_size))
     rest = met.select(F.col("a_node").alias("centre"), F.col("b_node").alias("node")).distinct()
     tried = first.unionByName(first.select(F.col("node").alias("centre"), F.col("centre").alias("node")))
-    more = links(docs, rest.join(tried, ["centre", "node"], "left_anti"), percent, shingle_words, size)
+    more = links(docs, marked, rest.join(tried, ["centre", "node"], "left_anti"), percent, shingle_words, size)
     groups = connected(found.unionByName(more))
 
     rows = marked.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "node").join(groups, "node", "left")

@@ -85,3 +85,9 @@ def test_sketches_estimate_the_similarity_of_small_sets_exactly():
     assert bottom_sketches.estimate(bottom_sketches.sketch(a), bottom_sketches.sketch(b)) == 80 / 120
     big, near = {b"%d" % i for i in range(9000)}, {b"%d" % i for i in range(900, 9900)}
     assert abs(bottom_sketches.estimate(bottom_sketches.sketch(big), bottom_sketches.sketch(near)) - 8100 / 9900) < 0.15
+
+
+def test_values_are_counted_by_class(spark):
+    held = [[1, 2, -1], [1, bottom_sketches.CLASSES + 1], []]
+    counts = bottom_sketches.value_counts(spark.createDataFrame([(s,) for s in held], "sketch array<long>").repartition(3))
+    assert (counts[1], counts[2], counts[-1], counts.sum()) == (3, 1, 1, 5)
