@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import in_map, map_texts, member_map, table, text_slices, written
+from estatelens.llm.common import in_map, map_texts, member_map, table, written
 from estatelens.llm.groups import connected
 
 SHINGLE_WORDS = 4
@@ -61,10 +61,13 @@ def sketch(found: set[bytes], size: int = SKETCH) -> np.ndarray:
     return np.sort(hashes)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, size: int = SKETCH) -> float:
-    """The Jaccard similarity of two sets by their sketches: the share of common values in the smallest of both together."""
-    both, counts = np.unique(np.concatenate([a, b]), return_counts=True)
-    return float((counts[:size] == 2).mean()) if len(both) else 0.0
+def estimate(a: str, b: str, size: int = SKETCH) -> Column:
+    """The Jaccard similarity of two sets by their sketches: the share of common values in the smallest ``size`` of both together."""
+    # Hashes are unsigned: with the top bit turned over, they sort as signed numbers do.
+    top_bit = F.lit(-(1 << 63))
+    both = F.slice(F.array_sort(F.transform(F.array_union(a, b), lambda v: v.bitwiseXOR(top_bit))), 1, size)
+    common = F.array_intersect(F.transform(both, lambda v: v.bitwiseXOR(top_bit)), F.array_intersect(a, b))
+    return F.coalesce(F.try_divide(F.size(common), F.size(both)), F.lit(0.0))
 
 
 def _sampled_share(percent: int, size: int) -> int:
@@ -148,25 +151,31 @@ def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
     return listed.repartition("value").distinct()
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, keep: list[str], shingle_words: int, size: int) -> DataFrame:
-    """The columns ``keep`` of ``node``, ``n``, ``sketch`` and ``text`` for the texts in ``nodes``, each once."""
+def _sketches(texts: DataFrame, keep: list[str], shingle_words: int, size: int) -> DataFrame:
+    """The columns ``keep`` of ``texts``, with the number of shingles ``n`` and the ``sketch`` of each text."""
+
+    def sketched():
+        def measure(texts):
+            sets = [shingles(t, shingle_words) for t in texts]
+            return [[len(s) for s in sets], [sketch(s, size).view(np.int64) for s in sets]]
+
+        return measure
+
+    return map_texts(texts, keep, "n int, sketch array<bigint>", sketched)
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the texts in ``nodes``, each once; the others are left where they are."""
     shared = docs.sparkSession.sparkContext.broadcast(member_map(nodes))
 
     def pick(batches):
         import pyarrow as pa
 
-        held = shared.value
         for batch in batches:
-            rows = np.flatnonzero(in_map(held, batch.column(0).to_numpy()))
-            chosen = batch.take(pa.array(rows))
-            for at, texts in text_slices(chosen.column(1)):
-                sets = [shingles(t, shingle_words) for t in texts]
-                sketches = pa.array([sketch(s, size).view(np.int64) for s in sets], pa.list_(pa.int64()))
-                columns = [chosen.column(0).slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int32()), sketches, chosen.column(1).slice(at, len(texts))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sketch", "text"])
+            yield batch.filter(pa.array(in_map(shared.value, batch.column(0).to_numpy())))
 
-    found = docs.select(F.xxhash64("text").alias("node"), "text").mapInArrow(pick, "node long, n int, sketch array<long>, text string")
-    return found.select(*keep).join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    found = docs.select(F.xxhash64("text").alias("node"), "text").mapInArrow(pick, "node long, text string")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _least_estimate(percent: int, size: int) -> float:
@@ -177,51 +186,37 @@ def _least_estimate(percent: int, size: int) -> float:
 
 def likely(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` that the first values of both sketches don't rule out."""
-
-    def union(x: Column, y: Column) -> Column:
-        # Hashes are unsigned: with the top bit turned over, they sort as signed numbers do.
-        flipped = F.transform(F.array_union(x, y), lambda v: v.bitwiseXOR(F.lit(-(1 << 63))))
-        return F.transform(F.slice(F.array_sort(flipped), 1, HEAD), lambda v: v.bitwiseXOR(F.lit(-(1 << 63))))
-
     heads = marked.select("node", F.slice("sketch", 1, HEAD).alias("head")).dropDuplicates(["node"])
     both = pairs.join(heads, "node").join(heads.toDF("centre", "centre_head"), "centre")
-    both = both.withColumn("union", union(F.col("head"), F.col("centre_head")))
-    common = F.size(F.array_intersect("union", F.array_intersect("head", "centre_head")))
-    return both.where(common / F.size("union") >= _least_estimate(percent, HEAD)).select("centre", "node")
+    return both.where(estimate("head", "centre_head", HEAD) >= _least_estimate(percent, HEAD)).select("centre", "node")
 
 
-def links(docs: DataFrame, marked: DataFrame, pairs: DataFrame, percent: int, shingle_words: int, size: int) -> DataFrame:
+def links(docs: DataFrame, marked: DataFrame, pairs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Those of the ``pairs`` (``centre``, ``node``) of texts that are similar enough, as ``a`` and ``b``.
 
     A centre's texts are split over as many copies of it as they need, so that none gathers in one task.
     """
     pairs = written(likely(pairs, marked, percent), "pairs")
-    texts = written(_texts(docs, pairs.select(F.explode(F.array("centre", "node")).alias("node")).distinct(), ["node", "sketch", "text"], shingle_words, size), "texts")
+    texts = written(_texts(docs, pairs.select(F.explode(F.array("centre", "node")).alias("node")).distinct()), "texts")
     copies = pairs.groupBy("centre").agg(F.ceil(F.count("*") / MEMBERS).alias("copies"))
     members = pairs.join(copies, "centre").select("centre", F.pmod(F.xxhash64("node"), "copies").alias("copy"), F.col("node"), F.lit(1).alias("role"))
     centres = copies.select("centre", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("centre").alias("node"), F.lit(0).alias("role"))
-    rows = members.unionByName(centres).join(texts, "node").select("centre", "copy", "role", "node", "sketch", "text")
-    least = _least_estimate(percent, size)
+    rows = members.unionByName(centres).join(texts, "node").select("centre", "copy", "role", "node", "text")
 
     def compare(batches):
         import pyarrow as pa
 
-        centre = own = full = None
+        centre = full = None
         for batch in batches:
             found = []
-            for i in range(batch.num_rows):
-                values = batch.column(4)[i].values.to_numpy().view(np.uint64)
-                if batch.column(2)[i].as_py() == 0:
-                    centre, own, full = batch.column(3)[i].as_py(), values, batch.column(5)[i].as_py().encode()
-                    continue
-                if estimate(own, values, size) < least:
+            for role, node, text in zip(*(batch.column(i) for i in (2, 3, 4))):
+                own = shingles(text.as_py().encode(), shingle_words)
+                if role.as_py() == 0:
+                    centre, full = node.as_py(), own
                     continue
-                if isinstance(full, bytes):
-                    full = shingles(full, shingle_words)
-                other = shingles(batch.column(5)[i].as_py().encode(), shingle_words)
-                common = len(full & other)
-                if 100 * common >= percent * (len(full) + len(other) - common):
-                    found.append((centre, batch.column(3)[i].as_py()))
+                common = len(full & own)
+                if 100 * common >= percent * (len(full) + len(own) - common):
+                    found.append((centre, node.as_py()))
             a, b = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -238,15 +233,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     unless the group has no other. Equal texts are known by a 64-bit hash.
     """
 
-    def sketched():
-        def measure(texts):
-            sets = [shingles(t, shingle_words) for t in texts]
-            return [[len(s) for s in sets], [sketch(s, size).view(np.int64) for s in sets]]
-
-        return measure
-
     keyed = docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
-    marked = written(map_texts(keyed, ["doc_id", "node"], "n int, sketch array<bigint>", sketched), "sketches")
+    marked = written(_sketches(keyed, ["doc_id", "node"], shingle_words, size), "sketches")
     lists = value_lists(marked, percent, size)
     by_value = Window.partitionBy("value")
     central = F.first(F.struct("node", "n", "place")).over(by_value.orderBy("place", "node").rowsBetween(Window.unboundedPreceding, 0))
@@ -255,7 +243,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     shared = written(shared.where("centre.node != node or next is not null").drop("next"), "value-lists")
     near = shared.where("centre.node != node").select("node", F.col("n").alias("b_n"), F.col("place").alias("b_place"), F.col("centre.node").alias("centre"), F.col("centre.n").alias("a_n"), F.col("centre.place").alias("a_place"))
     first = near.where(_may_link("a", "b", percent, size)).select("centre", "node").distinct()
-    found = links(docs, marked, first, percent, shingle_words, size)
+    found = links(docs, marked, first, percent, shingle_words)
     groups = connected(found)
 
     # A list's centre has met all others. Similar texts have sizes of the same class or of neighbouring ones.
@@ -264,14 +252,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     around = grouped.withColumn("class", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1))))).groupBy("value", "class")
     mixed = around.agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("value", "class")
     unsure = written(grouped.join(mixed, ["value", "class"], "left_semi").select("node", "group").distinct(), "unsure-texts")
-    marked_again = written(_texts(docs, unsure.select("node"), ["node", "n", "sketch"], shingle_words, large_size), "large-sketches")
+    marked_again = written(_sketches(_texts(docs, unsure.select("node")), ["node"], shingle_words, large_size), "large-sketches")
     open_lists = written(value_lists(marked_again, percent, large_size).join(unsure, "node"), "open-lists")
     a, b = (open_lists.select("value", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "n", "place", "group"))) for s in "ab")
     apart = (F.col("a_group") != F.col("b_group")) & (F.struct("a_n", "a_node") < F.struct("b_n", "b_node"))
     met = a.join(b, "value").where(apart & _may_link("a", "b", percent, large_size))
     rest = met.select(F.col("a_node").alias("centre"), F.col("b_node").alias("node")).distinct()
     tried = first.unionByName(first.select(F.col("node").alias("centre"), F.col("centre").alias("node")))
-    more = links(docs, marked, rest.join(tried, ["centre", "node"], "left_anti"), percent, shingle_words, size)
+    more = links(docs, marked, rest.join(tried, ["centre", "node"], "left_anti"), percent, shingle_words)
     groups = connected(found.unionByName(more))
 
     rows = marked.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "node").join(groups, "node", "left")

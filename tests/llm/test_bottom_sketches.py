@@ -80,11 +80,14 @@ def test_no_documents(spark, no_documents):
     assert bottom_sketches.near_duplicates(no_documents).count() == 0
 
 
-def test_sketches_estimate_the_similarity_of_small_sets_exactly():
-    a, b = {b"%d" % i for i in range(100)}, {b"%d" % i for i in range(20, 120)}
-    assert bottom_sketches.estimate(bottom_sketches.sketch(a), bottom_sketches.sketch(b)) == 80 / 120
+def test_sketches_estimate_the_similarity_of_small_sets_exactly(spark):
+    small, shifted = {b"%d" % i for i in range(100)}, {b"%d" % i for i in range(20, 120)}
     big, near = {b"%d" % i for i in range(9000)}, {b"%d" % i for i in range(900, 9900)}
-    assert abs(bottom_sketches.estimate(bottom_sketches.sketch(big), bottom_sketches.sketch(near)) - 8100 / 9900) < 0.15
+    rows = [[bottom_sketches.sketch(x).view("int64").tolist() for x in pair] for pair in ((small, shifted), (big, near), (set(), set()))]
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>").coalesce(1)
+    exact, estimated, empty = (r[0] for r in pairs.select(bottom_sketches.estimate("a", "b")).collect())
+    assert (exact, empty) == (80 / 120, 0.0)
+    assert abs(estimated - 8100 / 9900) < 0.15
 
 
 def test_values_are_counted_by_class(spark):
