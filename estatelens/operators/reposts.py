@@ -11,18 +11,29 @@ from pyspark.sql import functions as F
 SAME = ["property_type", "deal_type", "city", "room_count", "square_meters", "floor"]
 PRICES = ["price_ron", "price_eur"]
 RUN_WORDS = 3
-#: Under how many of its rarest word runs a repost is looked up.
+#: A run is a key alone and with the runs that start so many words later. Where adverts draw on few words, every run
+#: comes back in more and more of them, but two together hardly do. The larger gaps reach over a word left out.
+GAPS = (0, 1, 4, 5)
+#: Under how many of its rarest keys a repost is looked up.
 PROBES = 8
 #: Share of a repost's word runs that the other advert must hold. Leaving out every fifth word keeps half of them.
 LEAST_SHARED = 0.35
 PRICE_MOVE = 0.15
 
 
-def word_runs(text: str, words: int = RUN_WORDS) -> Column:
-    """Hashes of the distinct runs of ``words`` words of a text, case ignored; shorter and null texts have none."""
-    split = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
-    starts = F.when(F.size(split) >= words, F.sequence(F.lit(1), F.size(split) - words + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(split, i, words))))
+def with_runs(adverts: DataFrame, words: int = RUN_WORDS) -> DataFrame:
+    """``id``, ``facts`` and ``runs`` of adverts: hashes of the runs of ``words`` words in their order, case ignored; short and null texts have none."""
+    # In steps of their own, so that a text is split once and not for each of its runs.
+    split = F.filter(F.split(F.lower("description"), r"(?U)\s+"), lambda w: w != "")
+    found = adverts.select("id", F.struct(*SAME, *PRICES).alias("facts"), split.alias("split"))
+    starts = F.when(F.size("split") >= words, F.sequence(F.lit(1), F.size("split") - words + 1)).otherwise(F.array().cast("array<int>"))
+    return found.select("id", "facts", F.transform(starts, lambda i: F.xxhash64(F.slice("split", i, words))).alias("runs"))
+
+
+def lookup_keys(runs: str) -> Column:
+    """The distinct keys that a text with these runs is found under (:data:`GAPS`)."""
+    pairs = [F.zip_with(runs, F.slice(runs, gap + 1, F.greatest(F.size(runs), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))) for gap in GAPS]
+    return F.array_distinct(F.array_compact(F.concat(*pairs)))
 
 
 def _agree(a: str, b: str, price_move: float) -> Column:
@@ -36,23 +47,24 @@ def match_reposts(reposts: DataFrame, listings: DataFrame, probes: int = PROBES,
     """Per repost for which a listing is found: ``repost_id`` and ``listing_id``, the listing that shares most of its text.
 
     Both tables have ``id``, ``description`` and the columns in ``SAME`` and ``PRICES``. A listing is found through the
-    repost's rarest runs of words, so stock phrases that many adverts use make no candidates unless a text has
-    nothing else. Ties go to the smallest id. Adverts of fewer than three words are never matched.
+    repost's rarest runs of words and pairs of runs, so stock phrases that many adverts use make no candidates unless a
+    text has nothing else. Ties go to the smallest id. Adverts of fewer than three words are never matched.
     """
-    facts = ["id", F.struct(*SAME, *PRICES).alias("facts"), word_runs("description").alias("runs")]
-    new, old = reposts.select(*facts), listings.select(*facts)
-    held = old.select("id", F.explode("runs").alias("run"))
-    uses = held.groupBy("run").agg(F.count("*").alias("uses"))
+    new, old = with_runs(reposts), with_runs(listings)
+    # The planner takes arrays for short and would send these tables whole to every executor, so the joins say to merge.
+    held = old.select("id", F.explode_outer(lookup_keys("runs")).alias("key"))
+    uses = held.groupBy("key").agg(F.count("*").alias("uses")).hint("merge")
     rarest = (
-        new.select("id", F.explode("runs").alias("run"))
-        .join(uses, "run")
+        new.select("id", F.explode_outer(lookup_keys("runs")).alias("key"))
+        .join(uses, "key")
         .groupBy("id")
-        .agg(F.slice(F.array_sort(F.collect_list(F.struct("uses", "run"))), 1, probes).alias("rarest"))
-        .select(F.col("id").alias("repost_id"), F.explode("rarest.run").alias("run"))
+        .agg(F.slice(F.array_sort(F.collect_list(F.struct("uses", "key"))), 1, probes).alias("rarest"))
+        .select(F.col("id").alias("repost_id"), F.explode("rarest.key").alias("key"))
     )
-    pairs = rarest.join(held.withColumnRenamed("id", "listing_id"), "run").select("repost_id", "listing_id").distinct()
-    a = new.select(F.col("id").alias("repost_id"), F.col("facts").alias("a"), F.col("runs").alias("a_runs"))
-    b = old.select(F.col("id").alias("listing_id"), F.col("facts").alias("b"), F.col("runs").alias("b_runs"))
+    pairs = rarest.join(held.withColumnRenamed("id", "listing_id").hint("merge"), "key").select("repost_id", "listing_id").distinct()
+    distinct_runs = F.array_distinct("runs")
+    a = new.select(F.col("id").alias("repost_id"), F.col("facts").alias("a"), distinct_runs.alias("a_runs")).hint("merge")
+    b = old.select(F.col("id").alias("listing_id"), F.col("facts").alias("b"), distinct_runs.alias("b_runs")).hint("merge")
     shared = F.size(F.array_intersect("a_runs", "b_runs")) / F.size("a_runs")
     alike = pairs.join(a, "repost_id").join(b, "listing_id").where(_agree("a", "b", price_move)).withColumn("shared", shared)
     best = F.max_by("listing_id", F.struct("shared", -F.col("listing_id")))

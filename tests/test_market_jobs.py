@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from estatelens.operators import rental_yields, report_archive, reposts, time_on_market
 
@@ -73,3 +74,11 @@ def test_reposts_are_found_by_text_unless_a_stated_fact_differs(spark):
     new = [(10, shortened, "flat", "buy", None, 2, 60, None, 109.0, 21.0), (11, shortened, "flat", "buy", "Iasi", 3, 60, 3, 100.0, None), (12, None, *facts, None), (13, "too short", *facts, None)]
     found = reposts.match_reposts(spark.createDataFrame(new, ADVERT), spark.createDataFrame(listings, ADVERT))
     assert [tuple(r) for r in found.collect()] == [(10, 1)]
+
+
+def test_runs_of_words_are_never_sent_whole_to_every_executor(spark):
+    """Many runs come from each text, more than the planner reckons with."""
+    columns = [F.lit("unu doi trei patru cinci sase sapte opt").alias("description"), *(F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in ADVERT.split(", ")[2:]))]
+    adverts = spark.range(9).select("id", *columns)
+    plan = reposts.match_reposts(adverts, adverts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
