@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from estatelens.functions.html import FieldSpec, compile_selector, extract_page, parse, select
+import gc
+
+from estatelens.functions.html import FieldSpec, Node, compile_selector, extract_page, parse, select
 from estatelens.operators import extract as ex
 
 # A made-up listing page with unclosed items, markup inside a script and entities.
@@ -62,3 +64,17 @@ def test_fields_match_direct_reading_on_real_pages(spark, sf_dir):
     via_spark = {r["seq"]: {"links": list(r["links"]), "features": list(r["features"])}
                  for r in ex.extract_fields(pages, ["links", "features"]).collect()}
     assert via_spark == direct
+
+
+def test_read_pages_leave_no_elements_in_memory():
+    spec = {"items": FieldSpec((".features li",), "text", first_hit=False)}
+    compiled = {"items": [compile_selector(".features li")]}
+    gc.collect()
+    gc.disable()
+    try:
+        before = sum(isinstance(o, Node) for o in gc.get_objects())
+        found, error = extract_page(PAGE, "https://o.example", spec, compiled)
+        assert error is None and len(found["items"]) == 3
+        assert sum(isinstance(o, Node) for o in gc.get_objects()) == before
+    finally:
+        gc.enable()
