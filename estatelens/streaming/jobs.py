@@ -9,12 +9,8 @@ trigger to run continuously.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -26,8 +22,9 @@ from pyspark.sql.types import (
 )
 
 from estatelens import schemas
-from estatelens.functions.numeric import round2
+from estatelens.functions.numeric import is_set, percent_change, round2
 from estatelens.operators import tracking
+from estatelens.operators.sequence import Prior, with_prior
 from estatelens.sources import store
 from estatelens.sources.buckets import BucketedTable
 from estatelens.session import use_utc
@@ -44,9 +41,11 @@ ALERT_EVENTS = StructType(
 )
 ALERT_STATE = StructType(
     [
+        StructField("fingerprint", StringType()),
         StructField("observed_at", TimestampType()),
         StructField("seq", LongType()),
-        StructField("price", DoubleType()),
+        StructField("price_ron", DoubleType()),
+        StructField("batch_id", LongType()),
     ]
 )
 
@@ -73,68 +72,78 @@ def _run(writer, trigger: dict | None) -> None:
     query.awaitTermination()
 
 
-# --- price-drop alerts: keyed state per listing ----------------------------------
+# --- price-drop alerts: the last sighting and price of each listing ---------------
 
+#: Sightings whose ``seq`` lie in one span of this length are put in order together.
+ARRIVALS = 1 << 16
 
-def _alerts(key, chunks: Iterator[pd.DataFrame], state: GroupState, threshold: float) -> Iterator[pd.DataFrame]:
-    """Emit an event for each accepted sighting whose RON price falls by ``threshold`` percent or more.
 
-    State per listing: the (observed_at, seq) of the last accepted row and the
-    last non-null price.  Rows older than the state are ignored.
-    """
-    if state.exists:
-        last_at, last_seq, last_price = state.get
-        last = (pd.Timestamp(last_at), int(last_seq))
-    else:
-        last, last_price = None, None
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    events = []
-    for at, seq, price in zip(rows["observed_at"], rows["seq"], rows["price_ron"]):
-        position = (pd.Timestamp(at), int(seq))
-        if last is not None and position < last:
-            continue
-        has_new = price is not None and not pd.isna(price) and price != 0
-        has_old = last_price is not None and not pd.isna(last_price) and last_price != 0
-        if has_new and has_old:
-            pct = (price - last_price) / last_price * 100.0
-            if pct <= -threshold:
-                events.append((int(seq), key[0], float(last_price), float(price), pct, at))
-        last = position
-        if price is not None and not pd.isna(price):
-            last_price = float(price)
-    state.update((last[0].to_pydatetime(), last[1], last_price))
-    if events:
-        yield pd.DataFrame(events, columns=["seq", "fingerprint", "old_price", "new_price", "percent", "observed_at"])
-
-
-def price_alert_events(sightings_stream: DataFrame, threshold: float = tracking.ALERT_THRESHOLD) -> DataFrame:
-    """The streaming DataFrame of alert events (before rounding)."""
-    rows = sightings_stream.filter(F.col("fingerprint").isNotNull()).select(
-        "fingerprint", "observed_at", "seq", "price_ron"
-    )
-    return rows.groupBy("fingerprint").applyInPandasWithState(
-        lambda key, chunks, state: _alerts(key, chunks, state, threshold),
-        ALERT_EVENTS,
-        ALERT_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def _alert_state(spark: SparkSession, work_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{work_dir}/last_seen", ALERT_STATE)
+
+
+def _accepted(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The ``rows`` that are, in order of arrival, no older than any sighting of their listing before them."""
+    place, span = F.struct("observed_at", "seq"), ["fingerprint", "_span"]
+    rows = rows.withColumn("_span", F.floor(F.col("seq") / ARRIVALS)).repartition(*span).dropDuplicates([*span, "seq"])
+    newest = rows.groupBy(*span).agg(F.max(place).alias("_newest"))
+    # What is known from earlier batches comes before every span.
+    known = state.select("fingerprint", F.lit(None).cast("long").alias("_span"), place.alias("_newest"))
+    earlier = Window.partitionBy("fingerprint").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = known.unionByName(newest).select(*span, F.max("_newest").over(earlier).alias("_carried"))
+    before = Window.partitionBy(*span).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = rows.withColumn("_within", F.max(place).over(before)).join(carried, span)
+    return ordered.where(F.coalesce(place >= F.greatest("_within", "_carried"), F.lit(True))).select(*rows.columns[:-1])
+
+
+def _alert_batch(spark: SparkSession, work_dir: str, threshold: float):
+    table = _alert_state(spark, work_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        price = F.nanvl("price_ron", F.lit(None).cast("double")).alias("price_ron")
+        rows = batch.filter(F.col("fingerprint").isNotNull()).select("fingerprint", "observed_at", "seq", price)
+        buckets = table.touched(rows)
+        state = table.read(buckets)
+        # The state is published last: a replayed batch that is in it has written its events.
+        if not buckets or not state.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        state = state.drop("batch_id")
+        seen = state.withColumn("_new", F.lit(False)).unionByName(_accepted(rows, state).withColumn("_new", F.lit(True)))
+        steps = with_prior(seen, ["fingerprint"], {"old_price": Prior("price_ron")}, dedupe=False).where("_new")
+        events = steps.withColumn("percent", percent_change("price_ron", "old_price")).where(
+            is_set("old_price") & is_set("price_ron") & (F.col("percent") <= -threshold)
+        )
+        events = events.withColumnRenamed("price_ron", "new_price").select(*ALERT_EVENTS.fieldNames())
+        store.write_batch(events, f"{work_dir}/alerts", batch_id)
+        place = F.struct("observed_at", "seq")
+        last = seen.groupBy("fingerprint").agg(
+            F.max(place).alias("last"), F.max_by("price_ron", F.when(F.col("price_ron").isNotNull(), place)).alias("price_ron")
+        )
+        table.replace(last.select("fingerprint", "last.*", "price_ron", F.lit(batch_id).cast("long").alias("batch_id")), buckets)
+
+    return write
 
 
 def stream_price_alerts(
-    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+    threshold: float = tracking.ALERT_THRESHOLD,
 ) -> DataFrame:
-    """Run the alert stream over ``source`` into ``work_dir/events`` and return all events so far."""
-    events = price_alert_events(read_stream(spark, source, schemas.SIGHTINGS, files_per_batch))
-    writer = (
-        events.writeStream.format("parquet")
-        .option("path", f"{work_dir}/events")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .outputMode("append")
+    """An event for each accepted sighting whose RON price falls by ``threshold`` percent or more; returns all events so far.
+
+    The state of a listing is its last accepted sighting's (observed_at, seq) and its last non-null price. Sightings older
+    than the state are ignored.
+    """
+    stream = read_stream(spark, source, schemas.SIGHTINGS, files_per_batch)
+    writer = stream.writeStream.foreachBatch(_alert_batch(spark, work_dir, threshold)).option(
+        "checkpointLocation", f"{work_dir}/alerts_checkpoint"
     )
     _run(writer, trigger)
-    out = spark.read.schema(ALERT_EVENTS).parquet(f"{work_dir}/events")
-    return out.withColumn("percent", round2("percent"))
+    logged = StructType([*ALERT_EVENTS.fields, StructField("batch_id", LongType())])
+    return store.read_batches(spark, f"{work_dir}/alerts", logged).drop("batch_id").withColumn("percent", round2("percent"))
 
 
 # --- first sightings per day and per seven days -----------------------------------

@@ -77,3 +77,18 @@ def test_run_metrics_stream_equals_reference(spark, sf_dir, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     totals = _two_runs(spark, jobs.stream_run_metrics, staged, inbox, os.path.join(scratch_dir, "totals"))
     assert_same(totals, sf_dir, stream_jobs.STREAM_RUN_METRICS_SQL)
+
+
+def test_alerts_of_one_listing_that_spans_many_tasks(spark, scratch_dir, monkeypatch):
+    """One listing's sightings are put in order in small spans; late ones and copies give no alert, in the same batch or later."""
+    monkeypatch.setattr(jobs, "ARRIVALS", 2)
+    first = [(1, 1, 100.0), (2, 5, 90.0), (3, 3, 10.0), (4, 6, None), (5, 7, 80.0), (5, 7, 80.0), (6, 2, 1.0), (7, 8, 79.0)]
+    second = [(7, 8, 79.0), (8, 4, 1.0), (9, 9, 0.0), (10, 10, 50.0), (11, 11, 40.0)]
+    inbox, work = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "work")
+    for rows in (first, second):
+        sightings = spark.createDataFrame(rows, "seq long, minute int, price_ron double")
+        at = F.timestamp_seconds(F.col("minute") * 60)
+        sightings.select("seq", "price_ron", F.lit("a").alias("fingerprint"), at.alias("observed_at")).coalesce(1).write.mode("append").parquet(inbox)
+        events = jobs.stream_price_alerts(spark, inbox, work)
+    found = [(e.seq, e.old_price, e.new_price, e.percent) for e in events.orderBy("seq").collect()]
+    assert found == [(2, 100.0, 90.0, -10.0), (5, 90.0, 80.0, -11.11), (11, 50.0, 40.0, -20.0)]
