@@ -6,9 +6,9 @@ values a text is listed under follows from one order of all values, rare ones fi
 share one among their first few. Thus passages that many documents quote make no long lists.
 
 In each list, the text that needs the fewest rarer values to get there is the centre, and all others are compared with it.
-For a group of copies of one text, that is the text itself. Texts of one list that are still in different groups get
-larger sketches, which tell how many values they can share at most, and those that can share enough meet in pairs. Every
-comparison estimates the similarity from the union of two sketches and, if that is near
+For a group of copies of one text, that is the text itself. Texts are listed under a few more values than that takes, so
+similar ones meet several times. Those that meet texts of other groups as often as that get larger sketches, which tell how
+many values they can share at most, and those that can share enough meet in pairs. Every comparison estimates the similarity from the union of two sketches and, if that is near
 enough, works it out from the full sets.
 """
 
@@ -39,6 +39,9 @@ DOUBT = 5
 CLASSES = 1 << 21
 #: Classes that travel in one row.
 BLOCK = 1 << 12
+#: So many times more than once do similar texts meet in the lists, if they have that many values in common. A quoted
+#: passage makes fewer meetings, so the texts that only quote the same one are told from those that are similar.
+SPARE = 16
 #: Texts compared with one copy of their centre.
 MEMBERS = 512
 
@@ -76,12 +79,17 @@ def _sampled_share(percent: int, size: int) -> int:
     return max(1, math.floor(size * share - DOUBT * math.sqrt(size * share * (1 - share))))
 
 
-def _listed(n: int, percent: int, size: int) -> int:
-    """Under how many of its values a text of ``n`` shingles is listed, so that it meets every similar one."""
+def _listed(n: int, percent: int, size: int, spare: int = 0) -> int:
+    """Under how many of its values a text of ``n`` shingles is listed, so that it meets every similar one ``spare`` times more than once."""
     common = -(-n * percent // 100)
     if n * 100 > size * percent:
         common = min(common, _sampled_share(percent, size))
-    return min(n, size) - common + 1
+    return min(n, size) - common + 1 + min(spare, common - 1)
+
+
+def _meetings(n: Column, percent: int, size: int, spare: int) -> Column:
+    """How often a text of ``n`` shingles meets every similar one at least, if all are listed with ``spare``."""
+    return F.least(F.lit(spare + 1), F.ceil(n * percent / 100), F.lit(_sampled_share(percent, size)))
 
 
 def _may_link(a: str, b: str, percent: int, size: int) -> Column:
@@ -125,7 +133,7 @@ def value_counts(marked: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
+def value_lists(marked: DataFrame, percent: int, size: int, spare: int = 0) -> DataFrame:
     """The inverted lists: ``value``, ``node``, ``n`` and ``place``, the value's place among those of the text, rare ones first."""
     shared = marked.sparkSession.sparkContext.broadcast(value_counts(marked))
 
@@ -141,7 +149,7 @@ def value_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
             row = np.repeat(np.arange(len(nodes)), np.diff(ends))
             order = np.lexsort((values, counts[values & (CLASSES - 1)], row))
             place = np.arange(len(values)) - ends[row]
-            kept = place < np.array([_listed(n, percent, size) for n in sizes.tolist()], np.int64)[row]
+            kept = place < np.array([_listed(n, percent, size, spare) for n in sizes.tolist()], np.int64)[row]
             row = row[kept]
             columns = [values[order][kept], nodes[row], sizes[row], place[kept].astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "node", "n", "place"])
@@ -164,9 +172,9 @@ def _sketches(texts: DataFrame, keep: list[str], shingle_words: int, size: int)
     return map_texts(texts, keep, "n int, sketch array<bigint>", sketched)
 
 
-def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of the texts in ``nodes``, each once; the others are left where they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(member_map(nodes))
+def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows``, ``node`` first, of the texts in ``nodes``, and few others; no row is moved for it."""
+    shared = rows.sparkSession.sparkContext.broadcast(member_map(nodes))
 
     def pick(batches):
         import pyarrow as pa
@@ -174,7 +182,12 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(in_map(shared.value, batch.column(0).to_numpy())))
 
-    found = docs.select(F.xxhash64("text").alias("node"), "text").mapInArrow(pick, "node long, text string")
+    return rows.mapInArrow(pick, rows.schema)
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the texts in ``nodes``, each once; the others are left where they are."""
+    found = _among(docs.select(F.xxhash64("text").alias("node"), "text"), nodes)
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -186,7 +199,9 @@ def _least_estimate(percent: int, size: int) -> float:
 
 def likely(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` that the first values of both sketches don't rule out."""
-    heads = marked.select("node", F.slice("sketch", 1, HEAD).alias("head")).dropDuplicates(["node"])
+    pairs = written(pairs, "met-pairs")
+    nodes = pairs.select(F.explode(F.array("centre", "node")).alias("node"))
+    heads = _among(marked.select("node", F.slice("sketch", 1, HEAD).alias("head")), nodes).dropDuplicates(["node"])
     both = pairs.join(heads, "node").join(heads.toDF("centre", "centre_head"), "centre")
     return both.where(estimate("head", "centre_head", HEAD) >= _least_estimate(percent, HEAD)).select("centre", "node")
 
@@ -224,6 +239,34 @@ def links(docs: DataFrame, marked: DataFrame, pairs: DataFrame, percent: int, sh
     return written(grouped.mapInArrow(compare, "a long, b long"), "near-pairs")
 
 
+def shared_lists(marked: DataFrame, percent: int, size: int) -> DataFrame:
+    """The inverted lists that hold several texts, with the ``centre`` of each: its ``node``, ``n`` and ``place``."""
+    by_value = Window.partitionBy("value")
+    central = F.first(F.struct("node", "n", "place")).over(by_value.orderBy("place", "node").rowsBetween(Window.unboundedPreceding, 0))
+    # A value that one text alone holds lists nothing.
+    lists = value_lists(marked, percent, size, SPARE).withColumn("centre", central)
+    lists = lists.withColumn("next", F.lead("node").over(by_value.orderBy("place", "node")))
+    return lists.where("centre.node != node or next is not null").drop("next")
+
+
+def undecided(shared: DataFrame, groups: DataFrame, percent: int, size: int) -> DataFrame:
+    """``node`` and ``group`` of the texts that may be similar to one of another group that they were not compared with.
+
+    A list's centre has met all others. Similar texts have sizes of the same class or of neighbouring ones, and they share
+    several lists, whoever is the centre there.
+    """
+    size_class = F.floor(F.log(F.col("n")) / -math.log(percent / 100))
+    member = F.col("centre.node") != F.col("node")
+    grouped = shared.select("value", "node", "n", member.alias("member"), size_class.alias("class")).join(groups, "node", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    around = grouped.withColumn("class", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1))))).groupBy("value", "class")
+    members = F.when(F.col("member"), F.col("group"))
+    mixed = around.agg(F.min("group").alias("low"), F.max("group").alias("high"), (F.min(members) != F.max(members)).alias("untried"))
+    met = grouped.join(mixed.where("low != high").select("value", "class", "untried"), ["value", "class"])
+    often = met.groupBy("node", "group", "n").agg(F.count("*").alias("times"), F.max(F.col("member") & F.col("untried")).alias("untried"))
+    return often.where(F.col("untried") & (F.col("times") >= _meetings(F.col("n"), percent, size, SPARE))).select("node", "group")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS, size: int = SKETCH, large_size: int = LARGE_SKETCH) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -235,23 +278,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
     marked = written(_sketches(keyed, ["doc_id", "node"], shingle_words, size), "sketches")
-    lists = value_lists(marked, percent, size)
-    by_value = Window.partitionBy("value")
-    central = F.first(F.struct("node", "n", "place")).over(by_value.orderBy("place", "node").rowsBetween(Window.unboundedPreceding, 0))
-    # A value that one text alone holds lists nothing.
-    shared = lists.withColumn("centre", central).withColumn("next", F.lead("node").over(by_value.orderBy("place", "node")))
-    shared = written(shared.where("centre.node != node or next is not null").drop("next"), "value-lists")
+    shared = written(shared_lists(marked, percent, size), "value-lists")
     near = shared.where("centre.node != node").select("node", F.col("n").alias("b_n"), F.col("place").alias("b_place"), F.col("centre.node").alias("centre"), F.col("centre.n").alias("a_n"), F.col("centre.place").alias("a_place"))
     first = near.where(_may_link("a", "b", percent, size)).select("centre", "node").distinct()
     found = links(docs, marked, first, percent, shingle_words)
     groups = connected(found)
 
-    # A list's centre has met all others. Similar texts have sizes of the same class or of neighbouring ones.
-    grouped = shared.where("centre.node != node").select("value", "node", F.floor(F.log(F.col("n")) / -math.log(percent / 100)).alias("class")).join(groups, "node", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
-    around = grouped.withColumn("class", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1))))).groupBy("value", "class")
-    mixed = around.agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("value", "class")
-    unsure = written(grouped.join(mixed, ["value", "class"], "left_semi").select("node", "group").distinct(), "unsure-texts")
+    unsure = written(undecided(shared, groups, percent, size), "unsure-texts")
     marked_again = written(_sketches(_texts(docs, unsure.select("node")), ["node"], shingle_words, large_size), "large-sketches")
     open_lists = written(value_lists(marked_again, percent, large_size).join(unsure, "node"), "open-lists")
     a, b = (open_lists.select("value", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "n", "place", "group"))) for s in "ab")

@@ -69,6 +69,20 @@ def test_texts_linked_only_through_a_third_one_share_its_group(spark):
     assert got == want and {c for _, c in want.values()} == {5}
 
 
+def test_texts_that_only_quote_the_same_passage_are_not_compared_further(spark):
+    rng = random.Random(7)
+    passage = " ".join(f"q{i}" for i in range(12))
+    quoting = [" ".join([passage, *(f"w{rng.randrange(10**9)}" for _ in range(200))]) for _ in range(12)]
+    base = [f"b{i}" for i in range(200)]
+    similar = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in (20, 90, 160)]
+    docs = spark.createDataFrame([(t,) for t in quoting + similar], "text string").selectExpr("xxhash64(text) node", "text")
+    marked = bottom_sketches._sketches(docs, ["node"], 4, 256).localCheckpoint()
+    nodes = {r.text: r.node for r in docs.collect()}
+    shared = bottom_sketches.shared_lists(marked, 80, 256)
+    found = {r.node for r in bottom_sketches.undecided(shared, spark.createDataFrame([], "node long, group long"), 80, 256).collect()}
+    assert len(found) >= 2 and found <= {nodes[t] for t in similar}
+
+
 def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_texts(spark):
     rows = [(None, "a b c d e"), (4, "A b c d e"), (4, "other words than those"), (None, "alone in the world"), (2, None)]
     found = bottom_sketches.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
