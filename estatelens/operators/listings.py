@@ -67,7 +67,7 @@ def evolve_schema(listings: DataFrame) -> DataFrame:
 
 
 def upsert_listings(
-    listings: DataFrame, sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS
+    listings: DataFrame, sightings: DataFrame, chunk_seconds: int = CHUNK_SECONDS, only: DataFrame | None = None
 ) -> DataFrame:
     """The listing table after merging ``sightings`` (validated and defaulted) into ``listings``.
 
@@ -78,6 +78,8 @@ def upsert_listings(
     * on insert: currency defaults to RON, flags to false, state to county;
     * ``updated_at`` and ``job_id``: the latest sighting (``updated_at`` stays null until a second);
     * price tracking continues from the stored state (:func:`tracking.track_prices`).
+
+    With ``only``, a table of distinct fingerprints, the result holds just those listings.
     """
     listings = evolve_schema(listings)
     obs = with_defaults(sightings.filter(F.col("fingerprint").isNotNull()))
@@ -128,6 +130,11 @@ def upsert_listings(
         F.max(F.col("_stored").cast("int")).alias("_was_stored"),
     ]
     merged = rows.groupBy("fingerprint").agg(*aggs)
+    if only is not None:
+        # Chosen after the merge, when a listing is one row: a join before it would bring all
+        # sightings of a listing, whole rows, into one task. Spark moves it up front for a small ``only``.
+        merged = merged.join(only, "fingerprint", "left_semi")
+        listings, obs = (df.join(only, "fingerprint", "left_semi") for df in (listings, obs))
     first_pair_full = F.col("_first_pair.latitude").isNotNull() & F.col("_first_pair.longitude").isNotNull()
     pair = F.when(first_pair_full, F.col("_first_pair")).otherwise(F.coalesce(F.col("_full_pair"), F.col("_first_pair")))
     was_stored = F.col("_was_stored") == 1
@@ -177,9 +184,7 @@ def merge_batch(merged: DataFrame, listings: DataFrame, sightings: DataFrame, ba
     included.  Only fingerprints in the batch are merged again; all other rows are taken over as they are.
     """
     touched = batch.select("fingerprint").distinct()
-    again = upsert_listings(
-        listings.join(touched, "fingerprint", "left_semi"), sightings.join(touched, "fingerprint", "left_semi")
-    )
+    again = upsert_listings(listings, sightings, only=touched)
     return merged.join(touched, "fingerprint", "left_anti").select(*again.columns).unionByName(again)
 
 

@@ -22,6 +22,7 @@ from estatelens.operators import runs, tracking, validate
 from estatelens.operators import status as st
 from estatelens.operators.discover import url_external_id
 from estatelens.operators.pipeline import Stage, funnel, run_pipeline, stage_counts
+from estatelens.session import even_tasks
 from estatelens.sources import store
 from estatelens.sources.buckets import BucketedTable
 from estatelens.sources.pages import with_profile
@@ -226,13 +227,14 @@ def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     Outputs are new versions under the job's state folder; the written snapshot is returned.
     """
     work = store.state_dir(spark, "refresh_listings", tables_dir)
-    # Written once: the merge and both logs read the sightings several times.
-    path = store.write_next(accepted_sightings(spark, tables_dir), f"{work}/accepted")
-    sightings = spark.read.schema(schemas.SIGHTINGS).parquet(path)
-    snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), sightings)
-    store.write_next(price_log, f"{work}/price_changes")
-    store.write_next(field_log, f"{work}/field_changes")
-    path = store.write_next(snapshot, f"{work}/listings")
+    with even_tasks(spark, read_sightings(spark, tables_dir).count()):
+        # Written once: the merge and both logs read the sightings several times.
+        path = store.write_next(accepted_sightings(spark, tables_dir), f"{work}/accepted")
+        sightings = spark.read.schema(schemas.SIGHTINGS).parquet(path)
+        snapshot, price_log, field_log = refresh(read_listing_store(spark, tables_dir), sightings)
+        store.write_next(price_log, f"{work}/price_changes")
+        store.write_next(field_log, f"{work}/field_changes")
+        path = store.write_next(snapshot, f"{work}/listings")
     return spark.read.schema(schemas.LISTING_STORE).parquet(path)
 
 
